@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import invoice
+from tabulon.plans import invoice, transfusion
+from tabulon.session import scratch_path
 from tabulon.sources.tables import read_table
 
 
@@ -53,3 +54,69 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return invoice.customer_profile(_invoice_lines(spark, folder))
+
+
+# --- transfusion audit --------------------------------------------------------
+
+
+def _transfusions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "transfusions")
+
+
+def hospital_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.hospital_summary(_transfusions(spark, folder))
+
+
+def lab_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.lab_detail(_transfusions(spark, folder))
+
+
+def patient_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.patient_counts(_transfusions(spark, folder))
+
+
+def evidence_age(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.evidence_age(_transfusions(spark, folder))
+
+
+def red_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.red_cell_audit(_transfusions(spark, folder))
+
+
+def platelet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.platelet_audit(_transfusions(spark, folder))
+
+
+def plasma_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.plasma_audit(_transfusions(spark, folder))
+
+
+def off_indication_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.off_indication_rates(transfusion.hospital_summary(_transfusions(spark, folder)))
+
+
+def hospital_label(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.hospital_label(_transfusions(spark, folder))
+
+
+def hospital_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.hospital_month_summary(_transfusions(spark, folder))
+
+
+def stale_transfusions(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.stale_transfusions(_transfusions(spark, folder))
+
+
+def product_class_map(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.product_class_map(_transfusions(spark, folder))
+
+
+def transfusion_row_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return transfusion.transfusion_row_dedup(_transfusions(spark, folder))
+
+
+def issued_at_parse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The parse report; rows with an unreadable issue time go to a quarantine folder."""
+    rows = _transfusions(spark, folder)
+    transfusion.unreadable_issue_times(rows).write.parquet(scratch_path(spark, "issued-at-quarantine"))
+    return transfusion.issued_at_parse_report(rows)
