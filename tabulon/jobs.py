@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import invoice, transfusion
+from tabulon.plans import extracts, invoice, transfusion
 from tabulon.session import scratch_path
+from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
 
 
@@ -120,3 +121,48 @@ def issued_at_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = _transfusions(spark, folder)
     transfusion.unreadable_issue_times(rows).write.parquet(scratch_path(spark, "issued-at-quarantine"))
     return transfusion.issued_at_parse_report(rows)
+
+
+# --- price query and extracts -------------------------------------------------
+
+def _prices(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "prices")
+
+
+def date_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.date_filter(_prices(spark, folder))
+
+
+def prices_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the price query as a CSV extract and return the extract read back as text."""
+    path = scratch_path(spark, "prices-extract")
+    extracts.csv_extract(extracts.price_query(_prices(spark, folder)), path)
+    return read_csv_strings(spark, path)
+
+
+def extract_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of rows the price CSV extract wrote, observed during the write."""
+    path = scratch_path(spark, "prices-extract")
+    written = extracts.csv_extract(extracts.price_query(_prices(spark, folder)), path)
+    return spark.createDataFrame([(written,)], "row_count bigint")
+
+
+def paged_export(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.paged_export(_prices(spark, folder).select("price_id"), ["price_id"], page_rows=1000)
+
+
+def prices_page_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The price query written as sheet-sized CSV pages; returns the paged rows."""
+    path = scratch_path(spark, "prices-pages")
+    return extracts.write_pages(extracts.price_query(_prices(spark, folder)), ["price_id"], path)
+
+
+def global_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _invoice_lines(spark, folder).select("line_id", "extracted_at")
+    return extracts.global_row_index(rows, ["line_id", "extracted_at"]).select(
+        "row_index", "line_id", "extracted_at")
+
+
+def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    found = extracts.file_discovery(read_table(spark, folder, "workbook_files"))
+    return extracts.require_no_legacy_workbooks(found)
