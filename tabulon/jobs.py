@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import extracts, invoice, transfusion
+from tabulon.plans import extracts, invoice, invoice_reports, transfusion
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
+from tabulon.sources.versioned import VersionedTable
 
 
 def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,3 +167,66 @@ def global_row_index(spark: SparkSession, folder: str) -> DataFrame:
 def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
     found = extracts.file_discovery(read_table(spark, folder, "workbook_files"))
     return extracts.require_no_legacy_workbooks(found)
+
+
+# --- invoice reports ------------------------------------------------------------
+
+DASHBOARD_CHANGE_CUTOFF = "2024-07-01 00:00:00"
+
+
+def invoice_extract_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The check report; failing lines go to a quarantine folder."""
+    report, quarantine, _ = invoice_reports.invoice_extract_validation(_invoice_lines(spark, folder))
+    quarantine.write.parquet(scratch_path(spark, "invoice-quarantine"))
+    return report
+
+
+def invoice_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.invoice_line_dedup(_invoice_lines(spark, folder))
+
+
+def late_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.late_lines_by_month(_invoice_lines(spark, folder))
+
+
+def session_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.session_key_collisions(_invoice_lines(spark, folder))
+
+
+def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.customer_attribute_conflicts(_invoice_lines(spark, folder))
+
+
+def store_month_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.store_month_category_revenue(_invoice_lines(spark, folder))
+
+
+def seller_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.seller_category_revenue(_invoice_lines(spark, folder))
+
+
+def uncategorised_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.uncategorised_codes(_invoice_lines(spark, folder))
+
+
+def vanished_component_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.vanished_component_revenue(_invoice_lines(spark, folder))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.revenue_reconciliation(_invoice_lines(spark, folder))
+
+
+def bundle_uptake_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.bundle_uptake_by_store_month(_invoice_lines(spark, folder))
+
+
+def dashboard_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_reports.dashboard_changes_since(_invoice_lines(spark, folder), DASHBOARD_CHANGE_CUTOFF)
+
+
+def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every extracted line into a new current-lines table and read it back."""
+    table = VersionedTable(spark, scratch_path(spark, "current-lines"))
+    invoice_reports.merge_latest_lines(table, _invoice_lines(spark, folder))
+    return table.read()
