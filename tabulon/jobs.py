@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import extracts, invoice, invoice_reports, transfusion
+from tabulon.plans import estimates, extracts, invoice, invoice_reports, transfusion
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
@@ -230,3 +230,21 @@ def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, scratch_path(spark, "current-lines"))
     invoice_reports.merge_latest_lines(table, _invoice_lines(spark, folder))
     return table.read()
+
+
+# --- estimates --------------------------------------------------------------------
+
+def approx_patients_per_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_patients_per_hospital(_transfusions(spark, folder))
+
+
+def approx_customers_per_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_customers_per_store_month(_invoice_lines(spark, folder))
+
+
+def revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.revenue_quantiles_by_category(_invoice_lines(spark, folder))
+
+
+def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.lab_value_quantiles(_transfusions(spark, folder))
