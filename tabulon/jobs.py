@@ -7,9 +7,11 @@ put them under a fresh folder in the session's checkpoint root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import estimates, extracts, invoice, invoice_reports, transfusion
+from tabulon.plans import estimates, extracts, invoice, invoice_reports, pipelines, transfusion
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
@@ -248,3 +250,16 @@ def revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame
 
 def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.lab_value_quantiles(_transfusions(spark, folder))
+
+
+# --- publishing -------------------------------------------------------------------
+
+def dashboard_publish_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the published dashboard table (in a database of its own for this run)."""
+    database = f"publish_{uuid.uuid4().hex[:12]}"
+    root = scratch_path(spark, "published")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/{database}.db'")
+    table = f"{database}.{pipelines.DASHBOARD_TABLE}"
+    dashboard = invoice.customer_dashboard(_invoice_lines(spark, folder))
+    pipelines.publish_dashboard(dashboard, table, "create", root=f"{root}/{pipelines.DASHBOARD_TABLE}")
+    return spark.table(table)
