@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import estimates, extracts, invoice, invoice_reports, pipelines, transfusion
+from tabulon.plans import audit, estimates, extracts, invoice, invoice_reports, pipelines, transfusion
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
@@ -263,3 +263,22 @@ def dashboard_publish_create(spark: SparkSession, folder: str) -> DataFrame:
     dashboard = invoice.customer_dashboard(_invoice_lines(spark, folder))
     pipelines.publish_dashboard(dashboard, table, "create", root=f"{root}/{pipelines.DASHBOARD_TABLE}")
     return spark.table(table)
+
+
+# --- workbooks and audit outputs ---------------------------------------------------
+
+def grouped_export(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.grouped_export(_transfusions(spark, folder), scratch_path(spark, "grouped-export"))
+
+
+def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = audit.workbook_export(_transfusions(spark, folder), scratch_path(spark, "workbooks"))
+    return manifest.select("hospital", "page", "row_count")
+
+
+def transfusion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit over the listed workbooks, whose rows are the transfusions table."""
+    listed = extracts.require_no_legacy_workbooks(
+        extracts.file_discovery(read_table(spark, folder, "workbook_files")))
+    return audit.run_transfusion_audit(
+        _transfusions(spark, folder), listed.where("format = 'xlsx'"), scratch_path(spark, "transfusion-audit"))

@@ -59,3 +59,45 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def write_bytes(uri: str, data: bytes) -> None:
+    """Write a small file to a local or cluster file system path."""
+    from pyarrow import fs as pafs
+
+    if "://" in uri:
+        filesystem, path = pafs.FileSystem.from_uri(uri)
+    else:
+        filesystem, path = pafs.LocalFileSystem(), uri[len("file:"):] if uri.startswith("file:") else uri
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(data)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (workbook codecs, grouped Arrow
+    functions) call this once per session; the package is zipped into the
+    checkpoint root and added with ``addPyFile``.
+    """
+    import io
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = pathlib.Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, str(path.relative_to(package.parent)))
+    target = f"{checkpoint_root(spark)}/code-{uuid.uuid4().hex[:12]}/{package.name}.zip"
+    write_bytes(target, buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
