@@ -16,6 +16,9 @@ from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
 from tabulon.sources.versioned import VersionedTable
+from tabulon.streaming import invoices as invoice_streams
+from tabulon.streaming import transfusions as transfusion_streams
+from tabulon.streaming.common import table_stream
 
 
 def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +285,34 @@ def transfusion_audit(spark: SparkSession, folder: str) -> DataFrame:
         extracts.file_discovery(read_table(spark, folder, "workbook_files")))
     return audit.run_transfusion_audit(
         _transfusions(spark, folder), listed.where("format = 'xlsx'"), scratch_path(spark, "transfusion-audit"))
+
+
+# --- streams ------------------------------------------------------------------------
+
+def hospital_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the transfusions table through the audit and return the final summary."""
+    root = scratch_path(spark, "hospital-summary-stream")
+    rows = table_stream(spark, folder, "transfusions")
+    transfusion_streams.summary_stream(rows, f"{root}/state", f"{root}/checkpoint")
+    return transfusion_streams.summary_from_state(spark, f"{root}/state")
+
+
+def customer_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "dashboard-stream")
+    lines = table_stream(spark, folder, "invoice_lines")
+    invoice_streams.dashboard_stream(lines, f"{root}/state", f"{root}/checkpoint")
+    return invoice_streams.dashboard_from_state(spark, f"{root}/state")
+
+
+def invoice_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "upsert-stream")
+    table = VersionedTable(spark, f"{root}/current-lines")
+    invoice_streams.upsert_stream(table_stream(spark, folder, "invoice_lines"), table, f"{root}/checkpoint")
+    return table.read()
+
+
+def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "daily-revenue-stream")
+    lines = table_stream(spark, folder, "invoice_lines")
+    invoice_streams.daily_revenue_stream(lines, f"{root}/closed", f"{root}/snapshots", f"{root}/checkpoint")
+    return invoice_streams.daily_revenue_result(spark, f"{root}/snapshots")

@@ -126,14 +126,15 @@ def category_rules(raw: DataFrame) -> DataFrame:
     )
 
 
-def _customer_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
+def customer_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
     return with_line_flags(typed_lines(raw, operation).where(_c("customerno").isNotNull()))
 
 
-def _session_aggregates(lines: DataFrame) -> DataFrame:
-    """One row per session: bundle and component revenue, fee flags and, per
+def session_measures() -> list[Column]:
+    """Per-session aggregates: bundle and component revenue, fee flags and, per
     category, the eligible component revenue, eligible ordinary revenue and the
-    number of eligible lines."""
+    number of eligible lines. All are sums, counts or maxima, so partial
+    results merge in any order (batch partial aggregation, streaming state)."""
     rev = _c("revenue")
     bundle, comp, elig, cat = _c("is_bundle"), _c("is_component"), _c("is_eligible"), _c("category")
     aggs = [
@@ -151,14 +152,43 @@ def _session_aggregates(lines: DataFrame) -> DataFrame:
             money.exact_sum(F.when(in_cat & ~comp, F.coalesce(rev, F.lit(0.0)))).alias(f"eo_{c}"),
             F.count(F.when(in_cat, 1)).alias(f"en_{c}"),
         ]
-    return lines.groupBy("customerno", "date_tag").agg(*aggs).withColumn(
-        "ratio", money.ratio(_c("bundle_sum"), _c("component_sum"))
-    )
+    return aggs
+
+
+def session_profile() -> list[Column]:
+    """Per-session first known value of each profile attribute, kept with its
+    ordering key (session number, line id, value) so sessions merge by ``min``."""
+    order = [_c("session_no"), _c("line_id")]
+    return [
+        F.min(F.when(_c(a).isNotNull(), F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], _c(a).alias("v"))))
+        .alias(f"first_{a}")
+        for a in PROFILE_COLUMNS if a != "session_no"
+    ]
+
+
+def with_ratio(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("ratio", money.ratio(_c("bundle_sum"), _c("component_sum")))
+
+
+def session_aggregates(lines: DataFrame) -> DataFrame:
+    return with_ratio(lines.groupBy("customerno", "date_tag").agg(*session_measures()))
+
+
+def dashboard_from_sessions(sessions: DataFrame) -> DataFrame:
+    """The dashboard from per-session rows carrying ``session_measures`` and ``session_profile``."""
+    amounts = _session_category_amounts(with_ratio(sessions), extra=[f"first_{a}" for a in PROFILE_COLUMNS[1:]])
+    return amounts.groupBy("customerno").agg(
+        F.min(F.concat("customerno", "date_tag")).alias("session_no"),
+        *[F.min(f"first_{a}").getField("v").alias(a) for a in PROFILE_COLUMNS[1:]],
+        codes.yes_no(F.max("seller_fee")).alias("seller_fee_includes"),
+        codes.yes_no(F.max("depot_fee")).alias("depot_fee_includes"),
+        *[money.as_double(money.exact_sum(_c(c))).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
+    ).select(*DASHBOARD_COLUMNS)
 
 
 def session_bundle_ratio(raw: DataFrame) -> DataFrame:
     """Per session with a bundle or a ``P`` line: bundle revenue, component revenue, ratio."""
-    s = _session_aggregates(_customer_lines(raw))
+    s = session_aggregates(customer_lines(raw))
     return s.where(_c("bundle_lines") + _c("component_lines") > 0).select(
         "customerno", "date_tag",
         F.concat("customerno", "date_tag").alias("session_no"),
@@ -190,7 +220,7 @@ def unbundle_revenue(raw: DataFrame) -> DataFrame:
     shuffled. A component in a session without a bundle, or whose components
     sum to zero, gets null.
     """
-    lines = _customer_lines(raw)
+    lines = customer_lines(raw)
     cols = ["line_id", "customerno", "date_tag", "payment_tag", "revenue"]
     comp = lines.where(_c("is_component"))
     ratios = _session_ratios(lines)
@@ -203,10 +233,10 @@ def unbundle_revenue(raw: DataFrame) -> DataFrame:
     return allocated.unionByName(plain)
 
 
-def _session_category_amounts(sessions: DataFrame) -> DataFrame:
+def _session_category_amounts(sessions: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Per session and category: allocated eligible revenue (nulls as 0), or
     null when the session has no eligible line of that category."""
-    out = [_c("customerno"), _c("date_tag"), _c("seller_fee"), _c("depot_fee")]
+    out = [_c("customerno"), _c("date_tag"), _c("seller_fee"), _c("depot_fee"), *[_c(e) for e in extra or []]]
     for c in rules.CATEGORIES:
         allocated = F.coalesce(_c("ratio") * _c(f"ep_{c}").cast("double"), F.lit(0.0))
         ordinary = F.coalesce(_c(f"eo_{c}").cast("double"), F.lit(0.0))
@@ -215,7 +245,7 @@ def _session_category_amounts(sessions: DataFrame) -> DataFrame:
 
 
 def _customer_amounts(lines: DataFrame) -> DataFrame:
-    amounts = _session_category_amounts(_session_aggregates(lines))
+    amounts = _session_category_amounts(session_aggregates(lines))
     return amounts.groupBy("customerno").agg(
         F.max("seller_fee").alias("seller_fee"),
         F.max("depot_fee").alias("depot_fee"),
@@ -225,7 +255,7 @@ def _customer_amounts(lines: DataFrame) -> DataFrame:
 
 def category_revenue(raw: DataFrame) -> DataFrame:
     """Per customer, allocated revenue of eligible lines in each of the five categories."""
-    return _customer_amounts(_customer_lines(raw)).select(
+    return _customer_amounts(customer_lines(raw)).select(
         "customerno", *[CATEGORY_COLUMNS[c] for c in rules.CATEGORIES]
     )
 
@@ -257,7 +287,7 @@ def customer_profile(raw: DataFrame, operation: str = rules.OPERATION) -> DataFr
 
 def customer_dashboard(raw: DataFrame, operation: str = rules.OPERATION) -> DataFrame:
     """One row per customer: profile, fee flags and unbundled revenue per category."""
-    lines = _customer_lines(raw, operation)
+    lines = customer_lines(raw, operation)
     profile = _profile(lines)
     amounts = _customer_amounts(lines)
     return profile.join(amounts, "customerno", "left").select(

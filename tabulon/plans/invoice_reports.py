@@ -207,7 +207,7 @@ def uncategorised_codes(raw: DataFrame) -> DataFrame:
 
 def vanished_component_revenue(raw: DataFrame) -> DataFrame:
     """Sessions whose component revenue the allocation drops, and why."""
-    s = invoice._session_aggregates(invoice._customer_lines(raw))
+    s = invoice.session_aggregates(invoice.customer_lines(raw))
     return s.where(_c("ratio").isNull() & (_c("component_lines") > 0)).select(
         "customerno", "date_tag",
         F.when(_c("bundle_sum").isNull(), F.lit("no_bundle")).otherwise(F.lit("zero_components")).alias("reason"),

@@ -127,7 +127,7 @@ def class_count_aggs(classes=PRODUCT_CLASSES) -> list[Column]:
     return aggs
 
 
-def _with_totals(counts: DataFrame) -> DataFrame:
+def with_totals(counts: DataFrame) -> DataFrame:
     return counts.withColumns({
         f"all_{m}": sum((_c(f"{pc.name}_{m}") for pc in PRODUCT_CLASSES[1:]), _c(f"{PRODUCT_CLASSES[0].name}_{m}"))
         for m in MEASURES
@@ -138,7 +138,7 @@ def _summary(rows: DataFrame, keys: list[str]) -> DataFrame:
     counts = rows.groupBy(*keys).agg(
         *class_count_aggs(), F.count_distinct(_c("patient_id")).alias("patients")
     )
-    return _with_totals(counts).select(*keys, *SUMMARY_COLUMNS[1:])
+    return with_totals(counts).select(*keys, *SUMMARY_COLUMNS[1:])
 
 
 def hospital_summary(transfusions: DataFrame) -> DataFrame:
