@@ -11,7 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import audit, estimates, extracts, invoice, invoice_reports, pipelines, transfusion
+from tabulon.plans import (
+    audit,
+    estimates,
+    extracts,
+    invoice,
+    invoice_reports,
+    pipelines,
+    suggestion,
+    transfusion,
+)
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
@@ -316,3 +325,9 @@ def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
     lines = table_stream(spark, folder, "invoice_lines")
     invoice_streams.daily_revenue_stream(lines, f"{root}/closed", f"{root}/snapshots", f"{root}/checkpoint")
     return invoice_streams.daily_revenue_result(spark, f"{root}/snapshots")
+
+
+# --- suggestions ----------------------------------------------------------------------
+
+def code_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestion.suggest_categories(_invoice_lines(spark, folder))
