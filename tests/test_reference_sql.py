@@ -1,0 +1,27 @@
+"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+
+import pytest
+from conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
+
+from tabulon import jobs
+from tabulon.plans import reference_sql, reference_sql_names
+
+SCALES = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    got = rows_of_spark(getattr(jobs, name)(spark, folder))
+    want = rows_of_duck(duck_for(folder), reference_sql(name))
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["hospital_summary_stream", "customer_dashboard_stream", "invoice_upsert_stream"])
+def test_stream_matches_batch_sql(spark, name):
+    folder = data_dir("odd")
+    batch = {"hospital_summary_stream": "hospital_summary", "customer_dashboard_stream": "customer_dashboard",
+             "invoice_upsert_stream": "invoice_latest_version"}[name]
+    assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, folder)),
+                     rows_of_duck(duck_for(folder), reference_sql(batch)))
