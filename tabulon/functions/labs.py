@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulon.functions import rules
-from tabulon.functions.timeparse import parse_day_first
+from tabulon.functions.timeparse import parse_day_first, with_day_first
 
 
 def lab_value(history: Column, label: str) -> Column:
@@ -24,9 +24,9 @@ def lab_value(history: Column, label: str) -> Column:
     return F.nullif(F.regexp_extract(history, pattern, 1), F.lit("")).cast("double")
 
 
-def history_time(history: Column) -> Column:
-    """The first date and time written in ``history``, parsed day-first."""
-    return parse_day_first(F.nullif(F.regexp_extract(history, rules.HISTORY_TIME_PATTERN, 0), F.lit("")))
+def history_time_text(history: Column) -> Column:
+    """The first date and time written in ``history``, as text; null if there is none."""
+    return F.nullif(F.regexp_extract(history, rules.HISTORY_TIME_PATTERN, 0), F.lit(""))
 
 
 def mentions(text: Column, needle: str) -> Column:

@@ -1,18 +1,22 @@
 """Exact money arithmetic.
 
-Amounts are doubles, but sums are accumulated as ``DECIMAL(38,10)`` and turned
-back into doubles at the end. Decimal addition is associative, so a total does
-not depend on how rows are ordered or partitioned, and a set of components
-that cancels out sums to exactly zero.
+Amounts are doubles, but they are summed as whole micro-units (``bigint``,
+one millionth of the currency unit, rounded half to even) and turned back
+into doubles at the end. Integer addition is associative, so a total does not
+depend on how rows are ordered or partitioned, a set of components that
+cancels out sums to exactly zero, and the sums run on Spark's fixed-width hash
+aggregation. ANSI mode makes an overflow (beyond about 9.2 trillion units in
+one group) fail instead of wrapping.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import LongType
 
-MONEY = DecimalType(38, 10)
+MONEY = LongType()
+UNITS = 1_000_000
 
 
 def clean(amount: Column) -> Column:
@@ -21,8 +25,8 @@ def clean(amount: Column) -> Column:
 
 
 def exact(amount: Column) -> Column:
-    """The amount as a decimal, ready for an order-independent sum."""
-    return clean(amount).cast(MONEY)
+    """The amount in whole micro-units, ready for an order-independent sum."""
+    return F.rint(clean(amount) * F.lit(float(UNITS))).cast(MONEY)
 
 
 def exact_sum(amount: Column) -> Column:
@@ -36,9 +40,10 @@ def sum_or_zero(amount: Column) -> Column:
 
 
 def as_double(total: Column) -> Column:
-    return total.cast("double")
+    """A micro-unit total back as a double amount."""
+    return total.cast("double") / F.lit(float(UNITS))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, null when either is null or the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    """numerator / denominator of two totals, null when either is null or the denominator is 0."""
+    return F.try_divide(as_double(numerator), as_double(denominator))

@@ -76,7 +76,8 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _transfusions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "transfusions")
+    """Transfusion rows; their free-text parsing is worth spreading over every core."""
+    return read_table(spark, folder, "transfusions", spread=True)
 
 
 def hospital_summary(spark: SparkSession, folder: str) -> DataFrame:

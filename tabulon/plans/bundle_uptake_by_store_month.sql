@@ -18,12 +18,12 @@ WITH l AS (
            ELSE 'Other'
          END AS category,
          CAST(date_trunc('month', enter_date) AS DATE) AS month,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE)
-         / NULLIF(CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l WHERE customerno IS NOT NULL GROUP BY customerno, date_tag
 ), g AS (
   SELECT customerno, date_tag, store_code, month,
@@ -33,8 +33,8 @@ WITH l AS (
   HAVING COUNT(*) FILTER (WHERE is_bundle) > 0 OR COUNT(*) FILTER (WHERE is_p) > 0
 )
 SELECT store_code, month,
-       CAST(SUM(bl) AS BIGINT) AS bundle_lines, CAST(COALESCE(SUM(br), 0) AS DOUBLE) AS bundle_revenue,
-       CAST(SUM(pl) AS BIGINT) AS component_lines, CAST(COALESCE(SUM(pr), 0) AS DOUBLE) AS component_revenue,
-       CAST(SUM(CAST(COALESCE(s.ratio * CAST(pr AS DOUBLE), 0) AS DECIMAL(38,10))) AS DOUBLE) AS allocated_revenue
+       CAST(SUM(bl) AS BIGINT) AS bundle_lines, (CAST(COALESCE(SUM(br), 0) AS DOUBLE) / 1000000) AS bundle_revenue,
+       CAST(SUM(pl) AS BIGINT) AS component_lines, (CAST(COALESCE(SUM(pr), 0) AS DOUBLE) / 1000000) AS component_revenue,
+       (CAST(SUM(CAST(round_even((COALESCE(s.ratio * (CAST(pr AS DOUBLE) / 1000000), 0)) * 1000000, 0) AS BIGINT)) AS DOUBLE) / 1000000) AS allocated_revenue
 FROM g LEFT JOIN s USING (customerno, date_tag)
 GROUP BY store_code, month

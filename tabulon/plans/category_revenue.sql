@@ -18,12 +18,12 @@ WITH l AS (
            WHEN main_category_code = '04' AND price_tag BETWEEN 10 AND 60 THEN 'PROFESSIONAL'
            ELSE 'Other'
          END AS category,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines WHERE customerno IS NOT NULL
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE)
-         / NULLIF(CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l GROUP BY customerno, date_tag
 ), sc AS (
   SELECT customerno, date_tag, category,
@@ -33,14 +33,14 @@ WITH l AS (
   FROM l GROUP BY customerno, date_tag, category
 ), a AS (
   SELECT sc.customerno, sc.category,
-         CASE WHEN sc.en > 0 THEN COALESCE(s.ratio * CAST(sc.ep AS DOUBLE), 0)
-                                  + COALESCE(CAST(sc.eo AS DOUBLE), 0) END AS amount
+         CASE WHEN sc.en > 0 THEN COALESCE(s.ratio * (CAST(sc.ep AS DOUBLE) / 1000000), 0)
+                                  + COALESCE((CAST(sc.eo AS DOUBLE) / 1000000), 0) END AS amount
   FROM sc JOIN s USING (customerno, date_tag)
 )
 SELECT customerno,
-       CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE category = 'CONSUMABLES') AS DOUBLE) AS consumables,
-       CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE category = 'HOMEBUILD') AS DOUBLE) AS homebuild,
-       CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE category = 'Other') AS DOUBLE) AS other,
-       CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE category = 'PROFESSIONAL') AS DOUBLE) AS professional,
-       CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE category = 'SUPPLEMENT') AS DOUBLE) AS supplement
+       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'CONSUMABLES') AS DOUBLE) / 1000000) AS consumables,
+       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'HOMEBUILD') AS DOUBLE) / 1000000) AS homebuild,
+       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'Other') AS DOUBLE) / 1000000) AS other,
+       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'PROFESSIONAL') AS DOUBLE) / 1000000) AS professional,
+       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'SUPPLEMENT') AS DOUBLE) / 1000000) AS supplement
 FROM a GROUP BY customerno

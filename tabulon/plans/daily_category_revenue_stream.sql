@@ -13,10 +13,10 @@ WITH l AS (
            ELSE 'Other'
          END AS category,
          extracted_at < CAST(CAST(enter_date AS DATE) + INTERVAL 8 DAY AS TIMESTAMP) AS counted,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines
 )
 SELECT day, category, COUNT(*) FILTER (WHERE counted) AS lines,
-       CAST(COALESCE(SUM(rev) FILTER (WHERE counted), 0) AS DOUBLE) AS revenue,
+       (CAST(COALESCE(SUM(rev) FILTER (WHERE counted), 0) AS DOUBLE) / 1000000) AS revenue,
        COUNT(*) FILTER (WHERE NOT counted) AS late_dropped
 FROM l GROUP BY day, category HAVING COUNT(*) FILTER (WHERE counted) > 0

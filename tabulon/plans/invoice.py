@@ -238,8 +238,8 @@ def _session_category_amounts(sessions: DataFrame, extra: list[str] | None = Non
     null when the session has no eligible line of that category."""
     out = [_c("customerno"), _c("date_tag"), _c("seller_fee"), _c("depot_fee"), *[_c(e) for e in extra or []]]
     for c in rules.CATEGORIES:
-        allocated = F.coalesce(_c("ratio") * _c(f"ep_{c}").cast("double"), F.lit(0.0))
-        ordinary = F.coalesce(_c(f"eo_{c}").cast("double"), F.lit(0.0))
+        allocated = F.coalesce(_c("ratio") * money.as_double(_c(f"ep_{c}")), F.lit(0.0))
+        ordinary = F.coalesce(money.as_double(_c(f"eo_{c}")), F.lit(0.0))
         out.append(F.when(_c(f"en_{c}") > 0, allocated + ordinary).alias(c))
     return sessions.select(*out)
 

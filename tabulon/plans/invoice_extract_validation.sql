@@ -17,18 +17,18 @@ WITH l AS (
            ELSE 'Other'
          END AS category,
          CAST(date_trunc('month', enter_date) AS DATE) AS month,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE)
-         / NULLIF(CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l WHERE customerno IS NOT NULL GROUP BY customerno, date_tag
 )
-SELECT 'null_customer' AS check_name, COUNT(*) FILTER (WHERE customerno IS NULL) AS lines, CAST(COALESCE(SUM(rev) FILTER (WHERE customerno IS NULL), 0) AS DOUBLE) AS revenue FROM l
+SELECT 'null_customer' AS check_name, COUNT(*) FILTER (WHERE customerno IS NULL) AS lines, (CAST(COALESCE(SUM(rev) FILTER (WHERE customerno IS NULL), 0) AS DOUBLE) / 1000000) AS revenue FROM l
 UNION ALL
-SELECT 'null_revenue' AS check_name, COUNT(*) FILTER (WHERE revenue IS NULL) AS lines, CAST(COALESCE(SUM(rev) FILTER (WHERE revenue IS NULL), 0) AS DOUBLE) AS revenue FROM l
+SELECT 'null_revenue' AS check_name, COUNT(*) FILTER (WHERE revenue IS NULL) AS lines, (CAST(COALESCE(SUM(rev) FILTER (WHERE revenue IS NULL), 0) AS DOUBLE) / 1000000) AS revenue FROM l
 UNION ALL
-SELECT 'unknown_payment_tag' AS check_name, COUNT(*) FILTER (WHERE payment_tag IS NOT NULL AND payment_tag NOT IN ('N', 'P', 'M', 'S', 'X')) AS lines, CAST(COALESCE(SUM(rev) FILTER (WHERE payment_tag IS NOT NULL AND payment_tag NOT IN ('N', 'P', 'M', 'S', 'X')), 0) AS DOUBLE) AS revenue FROM l
+SELECT 'unknown_payment_tag' AS check_name, COUNT(*) FILTER (WHERE payment_tag IS NOT NULL AND payment_tag NOT IN ('N', 'P', 'M', 'S', 'X')) AS lines, (CAST(COALESCE(SUM(rev) FILTER (WHERE payment_tag IS NOT NULL AND payment_tag NOT IN ('N', 'P', 'M', 'S', 'X')), 0) AS DOUBLE) / 1000000) AS revenue FROM l
 UNION ALL
-SELECT 'unlisted_code' AS check_name, COUNT(*) FILTER (WHERE category = 'Other') AS lines, CAST(COALESCE(SUM(rev) FILTER (WHERE category = 'Other'), 0) AS DOUBLE) AS revenue FROM l
+SELECT 'unlisted_code' AS check_name, COUNT(*) FILTER (WHERE category = 'Other') AS lines, (CAST(COALESCE(SUM(rev) FILTER (WHERE category = 'Other'), 0) AS DOUBLE) / 1000000) AS revenue FROM l

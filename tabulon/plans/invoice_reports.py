@@ -64,10 +64,10 @@ def _allocated(lines: DataFrame, keys: Sequence[str], measures: dict[str, Column
         *[expr.alias(name) for name, expr in measures.items()],
     )
     joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
-    comp = _c("__ep").cast("double")
+    comp = money.as_double(_c("__ep"))
     return joined.withColumns({
         "allocated": money.exact(F.coalesce(_c("ratio") * comp, F.lit(0.0))
-                                 + F.coalesce(_c("__eo").cast("double"), F.lit(0.0))),
+                                 + F.coalesce(money.as_double(_c("__eo")), F.lit(0.0))),
         "lost": F.when(_c("ratio").isNull(), F.coalesce(_c("__ep"), _zero())).otherwise(_zero()),
     })
 
@@ -107,7 +107,7 @@ def invoice_extract_validation(raw: DataFrame) -> tuple[DataFrame, DataFrame, Da
     ])
     report = counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), _c(f"n_{name}").alias("lines"),
-                 _c(f"r_{name}").cast("double").alias("revenue"))
+                 money.as_double(_c(f"r_{name}")).alias("revenue"))
         for name in VALIDATION_CHECKS
     ])).alias("r")).select("r.*")
     quarantine = checked.where(F.size("failed_checks") > 0)
@@ -252,7 +252,7 @@ def bundle_uptake_by_store_month(raw: DataFrame) -> DataFrame:
         F.sum(F.when(_c("is_component"), rev)).alias("component_revenue"),
     ).where((_c("bundle_lines") > 0) | (_c("component_lines") > 0))
     joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
-    allocated = money.exact(F.coalesce(_c("ratio") * _c("component_revenue").cast("double"), F.lit(0.0)))
+    allocated = money.exact(F.coalesce(_c("ratio") * money.as_double(_c("component_revenue")), F.lit(0.0)))
     return joined.groupBy(*keys).agg(
         F.sum("bundle_lines").alias("bundle_lines"),
         money.as_double(F.coalesce(F.sum("bundle_revenue"), _zero())).alias("bundle_revenue"),

@@ -4,7 +4,7 @@ WITH l AS (
 )
 SELECT month, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE extracted_at >= CAST(month + INTERVAL 1 MONTH AS TIMESTAMP)) AS late_lines,
-       CAST(COALESCE(SUM(COALESCE(CAST(revenue AS DECIMAL(38,10)), 0))
-            FILTER (WHERE extracted_at >= CAST(month + INTERVAL 1 MONTH AS TIMESTAMP)), 0) AS DOUBLE) AS late_revenue,
+       (CAST(COALESCE(SUM(COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0))
+            FILTER (WHERE extracted_at >= CAST(month + INTERVAL 1 MONTH AS TIMESTAMP)), 0) AS DOUBLE) / 1000000) AS late_revenue,
        max(extracted_at) AS last_extracted_at
 FROM l GROUP BY month

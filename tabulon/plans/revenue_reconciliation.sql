@@ -18,12 +18,12 @@ WITH l AS (
            ELSE 'Other'
          END AS category,
          CAST(date_trunc('month', enter_date) AS DATE) AS month,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE)
-         / NULLIF(CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l WHERE customerno IS NOT NULL GROUP BY customerno, date_tag
 ), g AS (
   SELECT customerno, date_tag, month,
@@ -36,11 +36,11 @@ WITH l AS (
   FROM l GROUP BY ALL
 )
 SELECT month,
-       CAST(COALESCE(SUM(raw), 0) AS DOUBLE) AS raw_revenue,
-       CAST(COALESCE(SUM(dropped), 0) AS DOUBLE) AS dropped_revenue,
-       CAST(COALESCE(SUM(bundle), 0) AS DOUBLE) AS bundle_revenue,
-       CAST(COALESCE(SUM(excluded), 0) AS DOUBLE) AS excluded_revenue,
-       CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL AND s.ratio IS NULL THEN COALESCE(ep, 0) END), 0) AS DOUBLE) AS lost_revenue,
-       CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL THEN CAST(COALESCE(s.ratio * CAST(ep AS DOUBLE), 0) + COALESCE(CAST(eo AS DOUBLE), 0) AS DECIMAL(38,10)) END), 0) AS DOUBLE) AS dashboard_revenue
+       (CAST(COALESCE(SUM(raw), 0) AS DOUBLE) / 1000000) AS raw_revenue,
+       (CAST(COALESCE(SUM(dropped), 0) AS DOUBLE) / 1000000) AS dropped_revenue,
+       (CAST(COALESCE(SUM(bundle), 0) AS DOUBLE) / 1000000) AS bundle_revenue,
+       (CAST(COALESCE(SUM(excluded), 0) AS DOUBLE) / 1000000) AS excluded_revenue,
+       (CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL AND s.ratio IS NULL THEN COALESCE(ep, 0) END), 0) AS DOUBLE) / 1000000) AS lost_revenue,
+       (CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL THEN CAST(round_even((COALESCE(s.ratio * (CAST(ep AS DOUBLE) / 1000000), 0) + COALESCE((CAST(eo AS DOUBLE) / 1000000), 0)) * 1000000, 0) AS BIGINT) END), 0) AS DOUBLE) / 1000000) AS dashboard_revenue
 FROM g LEFT JOIN s USING (customerno, date_tag)
 GROUP BY month

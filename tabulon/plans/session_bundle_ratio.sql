@@ -4,7 +4,7 @@ WITH l AS (
          COALESCE(main_category_code IN ('115','129','147','161')
                   OR (main_category_code = '44' AND price_tag >= 25), FALSE) AS is_bundle,
          COALESCE(payment_tag = 'P', FALSE) AS is_p,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines WHERE customerno IS NOT NULL
 ), s AS (
   SELECT customerno, date_tag,
@@ -14,6 +14,6 @@ WITH l AS (
   HAVING bool_or(is_bundle) OR bool_or(is_p)
 )
 SELECT customerno, date_tag, customerno || date_tag AS session_no,
-       CAST(b AS DOUBLE) AS bundle_revenue, CAST(p AS DOUBLE) AS component_revenue,
-       CAST(b AS DOUBLE) / NULLIF(CAST(p AS DOUBLE), 0) AS ratio
+       (CAST(b AS DOUBLE) / 1000000) AS bundle_revenue, (CAST(p AS DOUBLE) / 1000000) AS component_revenue,
+       (CAST(b AS DOUBLE) / 1000000) / NULLIF((CAST(p AS DOUBLE) / 1000000), 0) AS ratio
 FROM s

@@ -95,10 +95,10 @@ def audit_rows(transfusions: DataFrame) -> DataFrame:
     """Lab detail plus parsed times, evidence age and per-class verdict flags."""
     detail = lab_detail(transfusions)
     history = _c("history")
-    out = detail.withColumns({
-        "issued": labs.parse_day_first(_c("issued_at")),
-        "history_time": labs.history_time(history),
-    }).withColumn("evidence_age", _c("issued") - _c("history_time"))
+    out = labs.with_day_first(detail, _c("issued_at"), "issued")
+    out = labs.with_day_first(out.withColumn("__history_text", labs.history_time_text(history)),
+                              _c("__history_text"), "history_time").drop("__history_text")
+    out = out.withColumn("evidence_age", _c("issued") - _c("history_time"))
     flags = {}
     for pc in PRODUCT_CLASSES:
         member = labs.matches_any(_c("product"), pc.product_texts)

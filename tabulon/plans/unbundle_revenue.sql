@@ -7,8 +7,8 @@ WITH l AS (
   FROM invoice_lines WHERE customerno IS NOT NULL
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(CASE WHEN is_bundle THEN COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) END) AS DOUBLE)
-         / NULLIF(CAST(SUM(CASE WHEN is_p THEN COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) END) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(CASE WHEN is_bundle THEN COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) END) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(CASE WHEN is_p THEN COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) END) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l GROUP BY customerno, date_tag
 )
 SELECT l.line_id, l.customerno, l.date_tag, l.payment_tag, l.revenue,

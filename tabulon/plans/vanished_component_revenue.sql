@@ -17,12 +17,12 @@ WITH l AS (
            ELSE 'Other'
          END AS category,
          CAST(date_trunc('month', enter_date) AS DATE) AS month,
-         COALESCE(CAST(revenue AS DECIMAL(38,10)), 0) AS rev
+         COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines
 ), s AS (
   SELECT customerno, date_tag,
-         CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE)
-         / NULLIF(CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE), 0) AS ratio
+         (CAST(SUM(rev) FILTER (WHERE is_bundle) AS DOUBLE) / 1000000)
+         / NULLIF((CAST(SUM(rev) FILTER (WHERE is_p) AS DOUBLE) / 1000000), 0) AS ratio
   FROM l WHERE customerno IS NOT NULL GROUP BY customerno, date_tag
 ), g AS (
   SELECT customerno, date_tag, SUM(rev) FILTER (WHERE is_bundle) AS b,
@@ -30,5 +30,5 @@ WITH l AS (
   FROM l WHERE customerno IS NOT NULL GROUP BY ALL
 )
 SELECT customerno, date_tag, CASE WHEN b IS NULL THEN 'no_bundle' ELSE 'zero_components' END AS reason,
-       pn AS p_lines, CAST(p AS DOUBLE) AS lost_revenue
-FROM g WHERE pn > 0 AND (b IS NULL OR CAST(p AS DOUBLE) = 0)
+       pn AS p_lines, (CAST(p AS DOUBLE) / 1000000) AS lost_revenue
+FROM g WHERE pn > 0 AND (b IS NULL OR (CAST(p AS DOUBLE) / 1000000) = 0)
