@@ -332,3 +332,11 @@ def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
 
 def code_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     return suggestion.suggest_categories(_invoice_lines(spark, folder))
+
+
+def dashboard_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dashboard delivered as sheet-sized spreadsheet pages; returns the manifest."""
+    dashboard = invoice.customer_dashboard(_invoice_lines(spark, folder))
+    manifest = audit.report_workbooks(dashboard, "customer_dashboard", ["customerno"],
+                                      scratch_path(spark, "dashboard-workbooks"))
+    return manifest.select("page", "row_count")

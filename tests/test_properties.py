@@ -1,7 +1,7 @@
 """Laws that hold for any input: order independence, conservation and plan shape."""
 
 import pytest
-from conftest import data_dir
+from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import estimates, invoice, invoice_reports, suggestion, transfusion

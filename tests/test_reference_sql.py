@@ -1,7 +1,7 @@
 """Every job with reference SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
+from frames import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
 from tabulon import jobs
 from tabulon.plans import reference_sql, reference_sql_names

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import invoice, invoice_reports, transfusion

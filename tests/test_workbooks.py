@@ -6,7 +6,7 @@ import tempfile
 import zipfile
 
 import pytest
-from conftest import data_dir
+from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import audit, transfusion
