@@ -7,13 +7,13 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
-    """Plain SQL that states what the job ``name`` returns, for checking it.
+def result_sql(name: str) -> str:
+    """Plain SQL that states what the job ``name`` returns, for checking the job.
 
     The SQL is written for DuckDB over views named after the input tables.
     """
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -1,20 +1,20 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job with result SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 from frames import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
 from tabulon import jobs
-from tabulon.plans import reference_sql, reference_sql_names
+from tabulon.plans import result_sql, result_sql_names
 
 SCALES = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", result_sql_names())
+def test_job_matches_result_sql(spark, name, scale):
     folder = data_dir(scale)
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
-    want = rows_of_duck(duck_for(folder), reference_sql(name))
+    want = rows_of_duck(duck_for(folder), result_sql(name))
     assert_same_rows(got, want)
 
 
@@ -24,4 +24,4 @@ def test_stream_matches_batch_sql(spark, name):
     batch = {"hospital_summary_stream": "hospital_summary", "customer_dashboard_stream": "customer_dashboard",
              "invoice_upsert_stream": "invoice_latest_version"}[name]
     assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, folder)),
-                     rows_of_duck(duck_for(folder), reference_sql(batch)))
+                     rows_of_duck(duck_for(folder), result_sql(batch)))
