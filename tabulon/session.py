@@ -64,16 +64,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[int] = set()
 
 
-def write_bytes(uri: str, data: bytes) -> None:
-    """Write a small file to a local or cluster file system path."""
+def filesystem(uri: str):
+    """The pyarrow file system and path for a local path or a cluster URI (``hdfs://``, ``s3://``...)."""
     from pyarrow import fs as pafs
 
     if "://" in uri:
-        filesystem, path = pafs.FileSystem.from_uri(uri)
-    else:
-        filesystem, path = pafs.LocalFileSystem(), uri[len("file:"):] if uri.startswith("file:") else uri
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+def write_bytes(uri: str, data: bytes) -> None:
+    """Write a small file to a local or cluster file system path."""
+    filesystem_, path = filesystem(uri)
+    filesystem_.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem_.open_output_stream(path) as out:
         out.write(data)
 
 

@@ -107,19 +107,14 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         conf.set("spark.sql.files.openCostInBytes", saved)
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
 def _writer(out_dir: str, group: str, header: Sequence[str]):
     def write(table: pa.Table) -> pa.Table:
-        from pyarrow import fs as pafs
+        from tabulon.session import filesystem as open_filesystem
 
         table = table.sort_by("row_index")
         key = table.column(group)[0].as_py()
         page = table.column("page")[0].as_py()
-        filesystem, root = pafs.FileSystem.from_uri(out_dir) if "://" in out_dir else (
-            pafs.LocalFileSystem(), _local_path(out_dir))
+        filesystem, root = open_filesystem(out_dir)
         folder = f"{root}/{str(key).replace('/', '_')}"
         filesystem.create_dir(folder, recursive=True)
         final = f"{folder}/{page}.xlsx"
