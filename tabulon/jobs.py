@@ -24,7 +24,6 @@ from tabulon.plans import (
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
-from tabulon.sources.versioned import VersionedTable
 from tabulon.streaming import invoices as invoice_streams
 from tabulon.streaming import transfusions as transfusion_streams
 from tabulon.streaming.common import table_stream
@@ -242,7 +241,7 @@ def dashboard_changes_since(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every extracted line into a new current-lines table and read it back."""
-    table = VersionedTable(spark, scratch_path(spark, "current-lines"))
+    table = invoice_reports.current_lines_table(spark, scratch_path(spark, "current-lines"))
     invoice_reports.merge_latest_lines(table, _invoice_lines(spark, folder))
     return table.read()
 
@@ -316,7 +315,7 @@ def customer_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "upsert-stream")
-    table = VersionedTable(spark, f"{root}/current-lines")
+    table = invoice_reports.current_lines_table(spark, f"{root}/current-lines")
     invoice_streams.upsert_stream(table_stream(spark, folder, "invoice_lines"), table, f"{root}/checkpoint")
     return table.read()
 

@@ -76,7 +76,7 @@ def typed_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
         _c("main_category_code").cast("string").alias("main_category_code"),
         _c("price_tag").cast("int").alias("price_tag"),
         _c("payment_tag").cast("string").alias("payment_tag"),
-        money.clean(_c("revenue")).alias("revenue"),
+        _c("revenue").cast("double").alias("revenue"),
         F.to_date(enter).alias("enter_date"),
         F.to_date(_c("leave_date").cast("timestamp_ntz")).alias("leave_date"),
         (F.year(enter) - F.year(birth)).cast("int").alias("age"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import codes, money, rules
 from tabulon.operators.latest import latest_per_key
 from tabulon.plans import invoice
-from tabulon.sources.versioned import VersionedTable
+from tabulon.sources.versioned import LatestRowsTable
 
 
 
@@ -300,12 +300,15 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["line_id"], "extracted_at")
 
 
-def merge_latest_lines(table: VersionedTable, batch: DataFrame) -> int:
+def current_lines_table(spark, root: str) -> LatestRowsTable:
+    """The table of current invoice lines: the latest extraction of each ``line_id``."""
+    return LatestRowsTable(spark, root, ["line_id"], "extracted_at")
+
+
+def merge_latest_lines(table: LatestRowsTable, batch: DataFrame, batch_id: int | None = None) -> int:
     """Upsert a batch of extracted lines into the current-lines table.
 
     A stored line is replaced only by a later extraction; re-applying a batch,
-    or an older one, leaves the same rows. Returns the new version number.
+    or an older one, leaves the same rows. The merge writes only the batch.
     """
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return table.write_next(latest_lines(combined))
+    return table.merge(batch, batch_id)

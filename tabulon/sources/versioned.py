@@ -50,3 +50,82 @@ class VersionedTable:
         version = (versions[-1] + 1) if versions else 1
         df.write.mode("overwrite").parquet(self.path_of(version))
         return version
+
+
+class LatestRowsTable:
+    """A table holding the latest row per key, cheap to merge into.
+
+    Layout under ``root``: ``deltas/id=<n>/`` holds merged batches (each already
+    reduced to its latest row per key) and ``base/upto=<n>/`` a compacted
+    snapshot of everything up to delta ``n``. Reading takes the newest
+    committed base plus the deltas after it and keeps the row with the greatest
+    ``version`` per key. A merge writes only its own batch, so its cost grows
+    with the batch, not the table; every ``compact_after`` deltas the table is
+    folded into a new base. Rows equal in key and version must be equal in all
+    columns, which makes re-applying a batch, or an older one, change nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: str, compact_after: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.version = version
+        self.compact_after = compact_after
+
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        listing = VersionedTable(self.spark, f"{self.root}/{folder}")
+        jvm, root, fs = listing._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and name[len(prefix):].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def _delta_path(self, n: int) -> str:
+        return f"{self.root}/deltas/id={n:010d}"
+
+    def _base_path(self, n: int) -> str:
+        return f"{self.root}/base/upto={n:010d}"
+
+    def _parts(self) -> tuple[int | None, list[int]]:
+        bases = self._committed("base", "upto=")
+        base = bases[-1] if bases else None
+        deltas = [d for d in self._committed("deltas", "id=") if base is None or d > base]
+        return base, deltas
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        from tabulon.operators.latest import latest_per_key
+
+        return latest_per_key(df, self.keys, self.version)
+
+    def read(self) -> DataFrame | None:
+        base, deltas = self._parts()
+        paths = ([self._base_path(base)] if base is not None else []) + [self._delta_path(d) for d in deltas]
+        if not paths:
+            return None
+        frames = [self.spark.read.parquet(p) for p in paths]
+        combined = frames[0]
+        for frame in frames[1:]:
+            combined = combined.unionByName(frame)
+        return self._latest(combined) if len(frames) > 1 else combined
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
+        """Merge ``batch``; ``batch_id`` (as from ``foreachBatch``) makes a replay overwrite itself."""
+        base, deltas = self._parts()
+        last = max([base or 0, *deltas])
+        n = last + 1 if batch_id is None else batch_id + 1
+        self._latest(batch).write.mode("overwrite").parquet(self._delta_path(n))
+        if len(deltas) + 1 > self.compact_after:
+            self.compact()
+        return n
+
+    def compact(self) -> None:
+        """Fold the base and all deltas into a new base."""
+        base, deltas = self._parts()
+        if not deltas:
+            return
+        self.read().write.mode("overwrite").parquet(self._base_path(deltas[-1]))

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tabulon.functions import codes, money
 from tabulon.plans import invoice
 from tabulon.plans.invoice_reports import merge_latest_lines
-from tabulon.sources.versioned import VersionedTable
+from tabulon.sources.versioned import LatestRowsTable
 from tabulon.streaming.common import latest_state, run_until_caught_up, write_by_batch
 
 # A visit day closes this many days after it ends.
 DAY_CLOSES_AFTER_DAYS = 7
 
 
-def upsert_stream(lines: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Merge each micro-batch of extracted lines into the current-lines table."""
-    writer = lines.writeStream.foreachBatch(lambda batch, _: merge_latest_lines(table, batch))
+def upsert_stream(lines: DataFrame, table: LatestRowsTable, checkpoint: str) -> None:
+    """Merge each micro-batch of extracted lines into the current-lines table.
+
+    The micro-batch id names the merged batch, so a batch replayed after a
+    stop overwrites its own earlier write.
+    """
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_lines(table, batch, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 

@@ -7,7 +7,6 @@ from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import invoice, invoice_reports, transfusion
-from tabulon.sources.versioned import VersionedTable
 from tabulon.streaming import invoices, transfusions
 from tabulon.streaming.common import table_stream
 
@@ -66,12 +65,15 @@ def test_upsert_stream_and_replayed_batches(spark):
     for i, name in enumerate(reversed(files)):
         os.link(f"{staged}/{name}", f"{inbox}/part-{i}.parquet")
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-    table = VersionedTable(spark, f"{work}/current")
+    table = invoice_reports.current_lines_table(spark, f"{work}/current")
+    table.compact_after = 2
     invoices.upsert_stream(stream, table, f"{work}/ck")
     latest = invoice_reports.latest_lines(rows)
     assert table.read().exceptAll(latest).count() == 0 and latest.exceptAll(table.read()).count() == 0
     invoice_reports.merge_latest_lines(table, rows.where(F.col("line_id") % 2 == 0))  # replay an old batch
     assert table.read().exceptAll(latest).count() == 0 and table.read().count() == latest.count()
+    table.compact()
+    assert table.read().exceptAll(latest).count() == 0 and table.read().count() == latest.count()
 
 
 def test_daily_revenue_counts_and_drops(spark):
