@@ -9,8 +9,9 @@ from tabulon.functions import codes, money
 from tabulon.plans import invoice
 from tabulon.plans.invoice_reports import merge_latest_lines
 from tabulon.sources.versioned import LatestRowsTable
-from tabulon.streaming.common import latest_state, run_until_caught_up, write_by_batch
+from tabulon.streaming.common import latest_state, run_until_caught_up, state_table, write_state
 
+SESSION_KEYS = ["customerno", "date_tag"]
 # A visit day closes this many days after it ends.
 DAY_CLOSES_AFTER_DAYS = 7
 
@@ -35,13 +36,14 @@ def dashboard_stream(lines: DataFrame, state_path: str, checkpoint: str, operati
     """
     sessions = invoice.customer_lines(lines, operation).groupBy("customerno", "date_tag").agg(
         *invoice.session_measures(), *invoice.session_profile())
-    writer = sessions.writeStream.outputMode("update").foreachBatch(write_by_batch(state_path))
+    table = state_table(lines.sparkSession, state_path, SESSION_KEYS)
+    writer = sessions.writeStream.outputMode("update").foreachBatch(write_state(table))
     run_until_caught_up(writer, checkpoint)
 
 
 def dashboard_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The customer dashboard from the latest state of every session."""
-    sessions = latest_state(spark, state_path, ["customerno", "date_tag"])
+    sessions = latest_state(state_table(spark, state_path, SESSION_KEYS))
     return invoice.dashboard_from_sessions(sessions)
 
 
