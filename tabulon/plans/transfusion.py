@@ -141,9 +141,14 @@ def _summary(rows: DataFrame, keys: list[str]) -> DataFrame:
     return with_totals(counts).select(*keys, *SUMMARY_COLUMNS[1:])
 
 
+def summary_of(rows: DataFrame) -> DataFrame:
+    """The hospital summary from rows already passed through ``audit_rows``."""
+    return _summary(rows, ["hospital"])
+
+
 def hospital_summary(transfusions: DataFrame) -> DataFrame:
     """Per hospital: 12 class counts, 4 cross-class totals and distinct patients."""
-    return _summary(audit_rows(transfusions), ["hospital"])
+    return summary_of(audit_rows(transfusions))
 
 
 def hospital_month_summary(transfusions: DataFrame) -> DataFrame:
