@@ -48,14 +48,22 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+def _strict_int(text: Column) -> Column:
+    """Text to int; text that is not an integer stops the job."""
+    value = text.try_cast("int")
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit("price_tag is not an integer: "), text))).otherwise(value)
+
+
 def typed_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
     """Cast an extract (typed or all-text) to the working schema.
 
-    Text input is cast with ANSI rules, so a ``price_tag`` such as ``'25.0'``
-    fails the job instead of being guessed; a null passes. ``operation`` is
-    taken from the input when present, else from the argument.
+    A ``price_tag`` given as text must be an integer: ``'25.0'`` fails the
+    job instead of being guessed, in any session; a null passes. ``operation``
+    is taken from the input when present, else from the argument.
     """
     cols = {c.lower() for c in raw.columns}
+    tag_type = {f.name.lower(): f.dataType.typeName() for f in raw.schema.fields}.get("price_tag")
     customer = _c("customerno").cast("string")
     date_tag = _c("date_tag").cast("string")
     enter = _c("enter_date").cast("timestamp_ntz")
@@ -74,7 +82,7 @@ def typed_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
         date_tag.alias("date_tag"),
         F.concat(customer, date_tag).alias("session_no"),
         _c("main_category_code").cast("string").alias("main_category_code"),
-        _c("price_tag").cast("int").alias("price_tag"),
+        (_strict_int(_c("price_tag")) if tag_type == "string" else _c("price_tag").cast("int")).alias("price_tag"),
         _c("payment_tag").cast("string").alias("payment_tag"),
         _c("revenue").cast("double").alias("revenue"),
         F.to_date(enter).alias("enter_date"),

@@ -110,7 +110,13 @@ def test_text_typed_extract_fails_on_non_integer_price_tag(spark):
         "LINE_ID string, CUSTOMERNO string, DATE_TAG string, MAIN_CATEGORY_CODE string, PRICE_TAG string, "
         "PAYMENT_TAG string, REVENUE string, ENTER_DATE string, LEAVE_DATE string, BIRTH_DATE string, STATE string, "
         "GENDER string, STORE_CODE string, STORE_NAME string, NAME_SURNAME string, SELLER_NAME string")
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT|cannot be cast|malformed"):
+    with pytest.raises(Exception, match="price_tag is not an integer"):
         invoice.customer_dashboard(staged).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="price_tag is not an integer"):
+            invoice.customer_dashboard(staged).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
     ok = staged.withColumn("PRICE_TAG", F.lit(None).cast("string"))
     assert invoice.customer_dashboard(ok).count() == 1
