@@ -35,8 +35,10 @@ def _build(tagged: Column, parts: Column) -> Column:
     day_first = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6))
     iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     kind = F.substring(tagged, 1, 1)
-    return F.when(kind == F.lit("d"), day_first).when(kind == F.lit("i"), iso).otherwise(
-        F.lit(None).cast("timestamp_ntz"))
+    # make_timestamp rolls second 60 into the next minute; such a time is not valid text.
+    valid_second = part(6) < F.lit(60)
+    return F.when((kind == F.lit("d")) & valid_second, day_first).when(
+        (kind == F.lit("i")) & valid_second, iso).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
 def parse_day_first(text: Column) -> Column:

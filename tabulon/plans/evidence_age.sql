@@ -17,8 +17,8 @@ WITH r AS (
          regexp_extract(history_text, '^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z', ['y', 'm', 'd', 'h', 'mi', 's']) AS h2
   FROM r
 ), t AS (
-  SELECT *, CASE WHEN i1.y <> '' THEN try(make_timestamp(CAST(i1.y AS BIGINT), CAST(i1.m AS BIGINT), CAST(i1.d AS BIGINT), CAST(COALESCE(NULLIF(i1.h, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(i1.mi, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(i1.s, ''), '0') AS DOUBLE))) WHEN i2.y <> '' THEN try(make_timestamp(CAST(i2.y AS BIGINT), CAST(i2.m AS BIGINT), CAST(i2.d AS BIGINT), CAST(i2.h AS BIGINT), CAST(i2.mi AS BIGINT), CAST(i2.s AS DOUBLE))) END AS issued,
-            CASE WHEN h1.y <> '' THEN try(make_timestamp(CAST(h1.y AS BIGINT), CAST(h1.m AS BIGINT), CAST(h1.d AS BIGINT), CAST(COALESCE(NULLIF(h1.h, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(h1.mi, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(h1.s, ''), '0') AS DOUBLE))) WHEN h2.y <> '' THEN try(make_timestamp(CAST(h2.y AS BIGINT), CAST(h2.m AS BIGINT), CAST(h2.d AS BIGINT), CAST(h2.h AS BIGINT), CAST(h2.mi AS BIGINT), CAST(h2.s AS DOUBLE))) END AS history_time
+  SELECT *, CASE WHEN i1.y <> '' AND TRY_CAST(COALESCE(NULLIF(i1.h, ''), '0') AS INT) < 24 AND TRY_CAST(COALESCE(NULLIF(i1.mi, ''), '0') AS INT) < 60 AND TRY_CAST(COALESCE(NULLIF(i1.s, ''), '0') AS INT) < 60 THEN try(make_timestamp(CAST(i1.y AS BIGINT), CAST(i1.m AS BIGINT), CAST(i1.d AS BIGINT), CAST(COALESCE(NULLIF(i1.h, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(i1.mi, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(i1.s, ''), '0') AS DOUBLE))) WHEN i2.y <> '' AND TRY_CAST(i2.h AS INT) < 24 AND TRY_CAST(i2.mi AS INT) < 60 AND TRY_CAST(i2.s AS INT) < 60 THEN try(make_timestamp(CAST(i2.y AS BIGINT), CAST(i2.m AS BIGINT), CAST(i2.d AS BIGINT), CAST(i2.h AS BIGINT), CAST(i2.mi AS BIGINT), CAST(i2.s AS DOUBLE))) END AS issued,
+            CASE WHEN h1.y <> '' AND TRY_CAST(COALESCE(NULLIF(h1.h, ''), '0') AS INT) < 24 AND TRY_CAST(COALESCE(NULLIF(h1.mi, ''), '0') AS INT) < 60 AND TRY_CAST(COALESCE(NULLIF(h1.s, ''), '0') AS INT) < 60 THEN try(make_timestamp(CAST(h1.y AS BIGINT), CAST(h1.m AS BIGINT), CAST(h1.d AS BIGINT), CAST(COALESCE(NULLIF(h1.h, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(h1.mi, ''), '0') AS BIGINT), CAST(COALESCE(NULLIF(h1.s, ''), '0') AS DOUBLE))) WHEN h2.y <> '' AND TRY_CAST(h2.h AS INT) < 24 AND TRY_CAST(h2.mi AS INT) < 60 AND TRY_CAST(h2.s AS INT) < 60 THEN try(make_timestamp(CAST(h2.y AS BIGINT), CAST(h2.m AS BIGINT), CAST(h2.d AS BIGINT), CAST(h2.h AS BIGINT), CAST(h2.mi AS BIGINT), CAST(h2.s AS DOUBLE))) END AS history_time
   FROM p
 ), a AS (
   SELECT *, issued - history_time AS evidence_age,
