@@ -339,3 +339,17 @@ def dashboard_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     manifest = audit.report_workbooks(dashboard, "customer_dashboard", ["customerno"],
                                       scratch_path(spark, "dashboard-workbooks"))
     return manifest.select("page", "row_count")
+
+
+def patient_counts_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient counts delivered as one workbook per hospital (and page); returns the manifest."""
+    manifest = audit.patient_counts_workbooks(_transfusions(spark, folder), scratch_path(spark, "patient-workbooks"))
+    return manifest.select("hospital", "page", "row_count")
+
+
+def hospital_summary_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit summary delivered as a workbook, one row per hospital; returns the manifest."""
+    summary = transfusion.hospital_summary(_transfusions(spark, folder))
+    manifest = audit.report_workbooks(summary, "hospital_summary", ["hospital"],
+                                      scratch_path(spark, "summary-workbook"))
+    return manifest.select("page", "row_count")

@@ -159,3 +159,22 @@ def test_workbook_export_pages(spark):
     with open(first["path"], "rb") as fh:
         sheet = list(xlsx.read_first_sheet(fh.read()))
     assert sheet[0][0] == "row_index" and len(sheet) == 21
+
+
+def test_patient_count_workbooks_largest_first(spark):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/transfusions.parquet")
+    out = tempfile.mkdtemp(prefix="patients-")
+    manifest = audit.patient_counts_workbooks(rows, out, page_rows=15).collect()
+    expected = {}
+    for r in transfusion.patient_counts(rows).collect():
+        expected.setdefault(r["hospital"], []).append((r["patient_id"], str(r["transfusions"])))
+    for hospital, want in expected.items():
+        pages = sorted((m for m in manifest if m["hospital"] == hospital),
+                       key=lambda m: 0 if m["page"] == "page" else int(m["page"].split(".")[0]))
+        got = []
+        for m in pages:
+            with open(m["path"], "rb") as fh:
+                sheet = list(xlsx.read_first_sheet(fh.read()))
+            assert sheet[0] == ["row_index", "patient_id", "transfusions"]
+            got += [(r[1], r[2]) for r in sheet[1:]]
+        assert got == want
