@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulon.functions import rules
-from tabulon.functions.timeparse import parse_day_first, with_day_first
 
 
 def lab_value(history: Column, label: str) -> Column:

@@ -19,7 +19,6 @@ is ever paired with every category by a join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame

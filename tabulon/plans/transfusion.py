@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import labs, rules
+from tabulon.functions.timeparse import with_day_first
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ def audit_rows(transfusions: DataFrame) -> DataFrame:
     """Lab detail plus parsed times, evidence age and per-class verdict flags."""
     detail = lab_detail(transfusions)
     history = _c("history")
-    out = labs.with_day_first(detail, _c("issued_at"), "issued")
-    out = labs.with_day_first(out.withColumn("__history_text", labs.history_time_text(history)),
+    out = with_day_first(detail, _c("issued_at"), "issued")
+    out = with_day_first(out.withColumn("__history_text", labs.history_time_text(history)),
                               _c("__history_text"), "history_time").drop("__history_text")
     out = out.withColumn("evidence_age", _c("issued") - _c("history_time"))
     flags = {}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tabulon.functions import labs, rules
-from tabulon.session import checkpoint_root, ship_package
+from tabulon.session import ship_package
 from tabulon.sources import xlsx
 
 _BATCH_ROWS = 20_000

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabulon.functions import labs
+from tabulon.functions.timeparse import parse_day_first
 from tabulon.operators.paging import page_count
 from tabulon.plans import extracts
 
@@ -48,7 +49,7 @@ def test_day_first_parse_matches_python(spark):
     rng = random.Random(7)
     texts = [random_time_text(rng) for _ in range(3000)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r["i"]: r["p"] for r in df.select("i", labs.parse_day_first(F.col("t")).alias("p")).collect()}
+    got = {r["i"]: r["p"] for r in df.select("i", parse_day_first(F.col("t")).alias("p")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == python_day_first(text), text
 
