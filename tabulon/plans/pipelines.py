@@ -32,7 +32,15 @@ def publish_dashboard(dashboard: DataFrame, table: str, mode: str, root: str | N
 
 
 def stage_extract(spark: SparkSession, extract: DataFrame, stage_path: str) -> DataFrame:
-    """Stage an extract as text CSV and read it back with every column as text."""
+    """Stage an extract as text CSV and read it back with every column as text.
+
+    A CSV file with line breaks inside fields cannot be split when read, so
+    the stage is written as at least one part per core and read back in
+    parallel.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if extract.rdd.getNumPartitions() < cores:
+        extract = extract.repartition(cores)
     written = write_csv_extract(extract, stage_path)
     log.info("staged %d invoice lines at %s", written, stage_path)
     return read_csv_strings(spark, stage_path)

@@ -214,7 +214,11 @@ def stale_transfusions(transfusions: DataFrame) -> DataFrame:
 
 def issued_at_parse_report(transfusions: DataFrame) -> DataFrame:
     """Per hospital: rows, missing and unreadable issue times, histories without a time."""
-    rows = audit_rows(transfusions)
+    return parse_report_of(audit_rows(transfusions))
+
+
+def parse_report_of(rows: DataFrame) -> DataFrame:
+    """The issue-time report from rows already passed through ``audit_rows``."""
     return rows.groupBy("hospital").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(_c("issued_at").isNull()).alias("null_issued"),
