@@ -38,11 +38,13 @@ def with_row_index(
 ) -> tuple[DataFrame, int]:
     """Return ``df`` with a 0-based ``name`` column in ``order_by`` order, and the row count.
 
-    Rows that tie on ``order_by`` take consecutive numbers in an arbitrary order.
+    Rows that tie on ``order_by`` take consecutive numbers ordered by a hash of
+    the whole row, so a heavily repeated order value is spread over several
+    range partitions instead of landing in one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    order = _as_columns(order_by)
+    order = [*_as_columns(order_by), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *order)

@@ -77,3 +77,15 @@ def test_row_index_has_no_gaps_with_ties_and_many_partitions(spark):
     assert sorted(r["row_index"] for r in rows) == list(range(5000))
     ordered = sorted(rows, key=lambda r: r["row_index"])
     assert [r["k"] for r in ordered] == sorted(r["k"] for r in rows)
+
+
+def test_row_index_spreads_a_hot_order_value(spark):
+    # Made-up table where one order value holds most rows.
+    df = spark.range(4000).select(F.when(F.col("id") < 3000, F.lit(1)).otherwise(F.col("id")).alias("k"),
+                                  F.col("id").alias("v"))
+    indexed, total = with_row_index(df, ["k"], partitions=8)
+    sizes = [n for n in indexed.rdd.glom().map(len).collect() if n]
+    assert total == 4000 and max(sizes) < 3000
+    rows = sorted(indexed.collect(), key=lambda r: r["row_index"])
+    assert [r["row_index"] for r in rows] == list(range(4000))
+    assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
