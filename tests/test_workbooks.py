@@ -178,3 +178,20 @@ def test_patient_count_workbooks_largest_first(spark):
             assert sheet[0] == ["row_index", "patient_id", "transfusions"]
             got += [(r[1], r[2]) for r in sheet[1:]]
         assert got == want
+
+
+def test_grouped_export_reads_back_whole_and_in_order(spark):
+    rows = spark.read.parquet(f"{data_dir('odd')}/transfusions.parquet")
+    out = tempfile.mkdtemp(prefix="grouped-")
+    manifest = {r["hospital"]: r for r in audit.grouped_export(rows, out).collect()}
+    detail = transfusion.lab_detail(rows)
+    written = spark.read.parquet(f"{out}/lab_detail").select(*detail.columns)
+    assert written.exceptAll(detail).count() == 0 and detail.exceptAll(written).count() == 0
+    counts = transfusion.patient_counts(rows)
+    back = [tuple(r) for r in audit.read_patient_counts(spark, out, counts).select(*counts.columns).collect()]
+    assert back == [tuple(r) for r in counts.collect()]
+    for hospital, m in manifest.items():
+        assert m["detail_rows"] == detail.where(F.col("hospital") == hospital).count()
+        assert m["patient_rows"] == sum(1 for r in back if r[0] == hospital)
+    audit.grouped_export(rows, out)  # a rerun replaces the outputs
+    assert spark.read.parquet(f"{out}/lab_detail").count() == detail.count()
