@@ -88,3 +88,28 @@ CSV_NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan",
     "-NaN", "-nan", "None", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+
+# --- display labels for spreadsheet deliveries ------------------------------------
+
+# Column headers of the customer dashboard sheet, by output column.
+DASHBOARD_LABELS = {
+    "customerno": "CUSTOMERNO", "session_no": "SESSION_NO", "state": "STATE", "gender": "GENDER",
+    "age": "AGE", "store_code": "STORE CODE", "store_name": "STORE NAME", "operation": "OPERATION",
+    "name_surname": "NAME SURNAME", "seller_name": "SELLER NAME", "enter_date": "ENTER DATE",
+    "leave_date": "LEAVE DATE", "seller_fee_includes": "SELLER FEE INCLUDES",
+    "depot_fee_includes": "DEPOT FEE INCLUDES", "consumables": "CONSUMABLES", "homebuild": "HOMEBUILD",
+    "other": "Other", "professional": "PROFESSIONAL", "supplement": "SUPPLEMENT",
+}
+
+# Column headers of the transfusion audit summary sheet, by output column.
+SUMMARY_LABELS = {
+    "red_cell_off_indication": "HGB > 10", "red_cell_no_evidence": "Kanıtsız ES Sayı",
+    "red_cell_stale": "Son 24s Kanıtsız ES", "red_cell_total": "Toplam ES Sayısı",
+    "platelet_off_indication": "PLT > 100.000", "platelet_no_evidence": "Kanıtsız PLT Sayı",
+    "platelet_stale": "Son 24s Kanıtsız PLT", "platelet_total": "Toplam PLT Trans.",
+    "plasma_off_indication": "INR < 1,5", "plasma_no_evidence": "Kanıtsız TDP Sayı",
+    "plasma_stale": "Son 24s Kanıtsız TDP", "plasma_total": "Top TDP Trans.",
+    "all_off_indication": "Toplam End. Dışı", "all_no_evidence": "Toplam Kanıtsız",
+    "all_stale": " Toplam Son 24s Kanıtsız", "all_total": "Toplam Transfüzyon",
+    "patients": "Toplam Hasta Sayısı",
+}

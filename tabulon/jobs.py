@@ -21,6 +21,7 @@ from tabulon.plans import (
     suggestion,
     transfusion,
 )
+from tabulon.functions import rules
 from tabulon.session import scratch_path
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
@@ -337,7 +338,7 @@ def dashboard_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dashboard delivered as sheet-sized spreadsheet pages; returns the manifest."""
     dashboard = invoice.customer_dashboard(_invoice_lines(spark, folder))
     manifest = audit.report_workbooks(dashboard, "customer_dashboard", ["customerno"],
-                                      scratch_path(spark, "dashboard-workbooks"))
+                                      scratch_path(spark, "dashboard-workbooks"), labels=rules.DASHBOARD_LABELS)
     return manifest.select("page", "row_count")
 
 
@@ -351,5 +352,5 @@ def hospital_summary_workbook_export(spark: SparkSession, folder: str) -> DataFr
     """The audit summary delivered as a workbook, one row per hospital; returns the manifest."""
     summary = transfusion.hospital_summary(_transfusions(spark, folder))
     manifest = audit.report_workbooks(summary, "hospital_summary", ["hospital"],
-                                      scratch_path(spark, "summary-workbook"))
+                                      scratch_path(spark, "summary-workbook"), labels=rules.SUMMARY_LABELS)
     return manifest.select("page", "row_count")

@@ -107,7 +107,7 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         conf.set("spark.sql.files.openCostInBytes", saved)
 
 
-def _writer(out_dir: str, group: str, header: Sequence[str]):
+def _writer(out_dir: str, group: str, header: Sequence[str], labels: dict[str, str]):
     def write(table: pa.Table) -> pa.Table:
         from tabulon.session import filesystem as open_filesystem
 
@@ -121,22 +121,23 @@ def _writer(out_dir: str, group: str, header: Sequence[str]):
         temporary = f"{folder}/.{page}.{uuid.uuid4().hex}.tmp"
         columns = [table.column(c).to_pylist() for c in header]
         with filesystem.open_output_stream(temporary) as stream:
-            written = xlsx.write_workbook(stream, page, header, zip(*columns))
+            written = xlsx.write_workbook(stream, page, [labels.get(c, c) for c in header], zip(*columns))
         filesystem.move(temporary, final)
         return pa.table({group: [key], "page": [page], "row_count": [written], "path": [final]})
 
     return write
 
 
-def export_workbooks(rows: DataFrame, group: str, out_dir: str, columns: Sequence[str]) -> DataFrame:
+def export_workbooks(rows: DataFrame, group: str, out_dir: str, columns: Sequence[str],
+                     labels: dict[str, str] | None = None) -> DataFrame:
     """Write one workbook per ``group`` value and ``page`` under ``out_dir/<group>/<page>.xlsx``.
 
     ``rows`` must carry ``group``, ``page`` and ``row_index``; each workbook
-    holds ``row_index`` then ``columns``. Returns the manifest: group, page,
-    row count and path of every workbook written.
+    holds ``row_index`` then ``columns``, headed by ``labels`` where given.
+    Returns the manifest: group, page, row count and path of every workbook.
     """
     ship_package(rows.sparkSession)
     header = ["row_index", *columns]
     manifest = f"`{group}` string, page string, row_count bigint, path string"
     return rows.select(group, "page", *header).groupBy(group, "page").applyInArrow(
-        _writer(out_dir, group, header), manifest)
+        _writer(out_dir, group, header, dict(labels or {})), manifest)

@@ -9,6 +9,7 @@ import pytest
 from frames import data_dir
 from pyspark.sql import functions as F
 
+from tabulon.functions import rules
 from tabulon.plans import audit, transfusion
 from tabulon.sources import workbooks, xlsx
 
@@ -195,3 +196,14 @@ def test_grouped_export_reads_back_whole_and_in_order(spark):
         assert m["patient_rows"] == sum(1 for r in back if r[0] == hospital)
     audit.grouped_export(rows, out)  # a rerun replaces the outputs
     assert spark.read.parquet(f"{out}/lab_detail").count() == detail.count()
+
+
+def test_summary_workbook_uses_display_labels(spark):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/transfusions.parquet")
+    out = tempfile.mkdtemp(prefix="summary-")
+    summary = transfusion.hospital_summary(rows)
+    (m,) = audit.report_workbooks(summary, "hospital_summary", ["hospital"], out, labels=rules.SUMMARY_LABELS).collect()
+    with open(m["path"], "rb") as fh:
+        sheet = list(xlsx.read_first_sheet(fh.read()))
+    assert sheet[0][:3] == ["row_index", "hospital", "HGB > 10"] and sheet[0][16] == " Toplam Son 24s Kanıtsız"
+    assert len(sheet) == summary.count() + 1
