@@ -37,38 +37,47 @@ def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- invoice dashboard --------------------------------------------------------
 
 def customer_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer: profile, fee flags and unbundled revenue per product category."""
     return invoice.customer_dashboard(_invoice_lines(spark, folder))
 
 
 def invoice_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed invoice lines with session number, age and the recoded store name."""
     return invoice.invoice_normalize(_invoice_lines(spark, folder))
 
 
 def bundle_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice line marked as a bundle line or not."""
     return invoice.bundle_flag(_invoice_lines(spark, folder))
 
 
 def session_bundle_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer session: bundle revenue, component revenue and their ratio."""
     return invoice.session_bundle_ratio(_invoice_lines(spark, folder))
 
 
 def unbundle_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a known customer with its bundle revenue spread over the session's components."""
     return invoice.unbundle_revenue(_invoice_lines(spark, folder))
 
 
 def category_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice line with its product category."""
     return invoice.category_rules(_invoice_lines(spark, folder))
 
 
 def customer_fee_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: whether any line carries a seller fee or a depot fee."""
     return invoice.customer_fee_flags(_invoice_lines(spark, folder))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: unbundled revenue of eligible lines in each product category."""
     return invoice.category_revenue(_invoice_lines(spark, folder))
 
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the first known value of each profile attribute."""
     return invoice.customer_profile(_invoice_lines(spark, folder))
 
 
@@ -81,54 +90,67 @@ def _transfusions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hospital_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: off-indication, no-evidence, stale and total counts per product class, and patients."""
     return transfusion.hospital_summary(_transfusions(spark, folder))
 
 
 def lab_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transfusion with the five lab values read from its history."""
     return transfusion.lab_detail(_transfusions(spark, folder))
 
 
 def patient_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital and patient: transfusions with a product, largest first."""
     return transfusion.patient_counts(_transfusions(spark, folder))
 
 
 def evidence_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transfusion: issue time, first history time and the time between them."""
     return transfusion.evidence_age(_transfusions(spark, folder))
 
 
 def red_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: the four red cell counts."""
     return transfusion.red_cell_audit(_transfusions(spark, folder))
 
 
 def platelet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: the four platelet counts."""
     return transfusion.platelet_audit(_transfusions(spark, folder))
 
 
 def plasma_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: the four plasma counts."""
     return transfusion.plasma_audit(_transfusions(spark, folder))
 
 
 def off_indication_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: the share of off-indication transfusions per product class."""
     return transfusion.off_indication_rates(transfusion.hospital_summary(_transfusions(spark, folder)))
 
 
 def hospital_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook file: the hospital it names and its number of rows."""
     return transfusion.hospital_label(_transfusions(spark, folder))
 
 
 def hospital_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital summary per hospital and month of issue."""
     return transfusion.hospital_month_summary(_transfusions(spark, folder))
 
 
 def stale_transfusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transfusion and product class in which its lab evidence was stale, for review."""
     return transfusion.stale_transfusions(_transfusions(spark, folder))
 
 
 def product_class_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product text: the product classes it falls in, its rows and hospitals."""
     return transfusion.product_class_map(_transfusions(spark, folder))
 
 
 def transfusion_row_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfusion rows with exact repeats removed."""
     return transfusion.transfusion_row_dedup(_transfusions(spark, folder))
 
 
@@ -146,6 +168,7 @@ def _prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Price rows that took effect strictly after the day-first cut-off date."""
     return extracts.date_filter(_prices(spark, folder))
 
 
@@ -164,6 +187,7 @@ def extract_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paged_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price row with its running row index and 1,000-row page."""
     return extracts.paged_export(_prices(spark, folder).select("price_id"), ["price_id"], page_rows=1000)
 
 
@@ -174,12 +198,14 @@ def prices_page_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice line numbered consecutively by line id and extraction time."""
     rows = _invoice_lines(spark, folder).select("line_id", "extracted_at")
     return extracts.global_row_index(rows, ["line_id", "extracted_at"]).select(
         "row_index", "line_id", "extracted_at")
 
 
 def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital workbooks directly in the incoming folder; fails on a legacy .xls."""
     found = extracts.file_discovery(read_table(spark, folder, "workbook_files"))
     return extracts.require_no_legacy_workbooks(found)
 
@@ -197,46 +223,57 @@ def invoice_extract_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines with exact repeats removed."""
     return invoice_reports.invoice_line_dedup(_invoice_lines(spark, folder))
 
 
 def late_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visit month: lines and revenue extracted after the month closed."""
     return invoice_reports.late_lines_by_month(_invoice_lines(spark, folder))
 
 
 def session_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Session numbers that stand for more than one customer and day tag."""
     return invoice_reports.session_key_collisions(_invoice_lines(spark, folder))
 
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose lines disagree on a profile attribute, with the value kept."""
     return invoice_reports.customer_attribute_conflicts(_invoice_lines(spark, folder))
 
 
 def store_month_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbundled eligible revenue and lines per store, visit month and category."""
     return invoice_reports.store_month_category_revenue(_invoice_lines(spark, folder))
 
 
 def seller_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbundled eligible revenue, lines and customers per seller and category."""
     return invoice_reports.seller_category_revenue(_invoice_lines(spark, folder))
 
 
 def uncategorised_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes that fall into Other, with their volume."""
     return invoice_reports.uncategorised_codes(_invoice_lines(spark, folder))
 
 
 def vanished_component_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose component revenue the allocation drops, and why."""
     return invoice_reports.vanished_component_revenue(_invoice_lines(spark, folder))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visit month: raw revenue split into dashboard, bundle, excluded, lost and dropped revenue."""
     return invoice_reports.revenue_reconciliation(_invoice_lines(spark, folder))
 
 
 def bundle_uptake_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and visit month: bundle revenue against the component lines it replaces."""
     return invoice_reports.bundle_uptake_by_store_month(_invoice_lines(spark, folder))
 
 
 def dashboard_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose dashboard row is new or changed by lines extracted after the cut-off."""
     return invoice_reports.dashboard_changes_since(_invoice_lines(spark, folder), DASHBOARD_CHANGE_CUTOFF)
 
 
@@ -250,18 +287,22 @@ def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 # --- estimates --------------------------------------------------------------------
 
 def approx_patients_per_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital: rows and an estimate of distinct patients."""
     return estimates.approx_patients_per_hospital(_transfusions(spark, folder))
 
 
 def approx_customers_per_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and visit month: lines and an estimate of distinct customers."""
     return estimates.approx_customers_per_store_month(_invoice_lines(spark, folder))
 
 
 def revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: approximate quartiles and 95th percentile of line revenue."""
     return estimates.revenue_quantiles_by_category(_invoice_lines(spark, folder))
 
 
 def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital and lab: approximate quartiles of the values read at transfusion."""
     return estimates.lab_value_quantiles(_transfusions(spark, folder))
 
 
@@ -281,10 +322,12 @@ def dashboard_publish_create(spark: SparkSession, folder: str) -> DataFrame:
 # --- workbooks and audit outputs ---------------------------------------------------
 
 def grouped_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write lab detail and patient counts per hospital; return the manifest of rows written."""
     return audit.grouped_export(_transfusions(spark, folder), scratch_path(spark, "grouped-export"))
 
 
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the lab detail as workbooks per hospital and page; return the manifest."""
     manifest = audit.workbook_export(_transfusions(spark, folder), scratch_path(spark, "workbooks"))
     return manifest.select("hospital", "page", "row_count")
 
@@ -308,6 +351,7 @@ def hospital_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the invoice lines through the dashboard's session state; return the final dashboard."""
     root = scratch_path(spark, "dashboard-stream")
     lines = table_stream(spark, folder, "invoice_lines")
     invoice_streams.dashboard_stream(lines, f"{root}/state", f"{root}/checkpoint")
@@ -315,6 +359,7 @@ def customer_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream invoice lines into the table of current lines; return the table."""
     root = scratch_path(spark, "upsert-stream")
     table = invoice_reports.current_lines_table(spark, f"{root}/current-lines")
     invoice_streams.upsert_stream(table_stream(spark, folder, "invoice_lines"), table, f"{root}/checkpoint")
@@ -322,6 +367,7 @@ def invoice_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream invoice lines into daily revenue per category, closing each day seven days after it ends."""
     root = scratch_path(spark, "daily-revenue-stream")
     lines = table_stream(spark, folder, "invoice_lines")
     invoice_streams.daily_revenue_stream(lines, f"{root}/closed", f"{root}/snapshots", f"{root}/checkpoint")
@@ -331,6 +377,7 @@ def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
 # --- suggestions ----------------------------------------------------------------------
 
 def code_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested category for every uncategorised product code, learned from buying patterns."""
     return suggestion.suggest_categories(_invoice_lines(spark, folder))
 
 
