@@ -94,3 +94,31 @@ def test_core_plans_stay_in_the_jvm_and_never_gather_rows(lines, spark):
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "SinglePartition" not in plan
         assert "PushedFilters" in plan or "FileScan" in plan
+
+
+def test_customer_estimates_within_five_percent(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/invoice_lines.parquet")
+    exact = {(r[0], r[1]): r[2] for r in lines.where("customerno IS NOT NULL").groupBy(
+        "store_code", F.trunc(F.to_date("enter_date"), "month")).agg(F.countDistinct("customerno")).collect()}
+    got = estimates.approx_customers_per_store_month(lines).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        want = exact[(r["store_code"], r["month"])]
+        assert abs(r["customers_estimate"] - want) <= 0.05 * want
+
+
+def test_revenue_quantiles_are_within_one_percent_of_rank(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/invoice_lines.parquet")
+    by_category = {}
+    for r in invoice.typed_lines(lines).where("revenue IS NOT NULL").select(
+            invoice.codes.category(F.col("main_category_code"), F.col("price_tag")).alias("c"), "revenue").collect():
+        by_category.setdefault(r["c"], []).append(r["revenue"])
+    for r in estimates.revenue_quantiles_by_category(lines).collect():
+        vals = sorted(by_category[r["category"]])
+        assert r["lines"] == len(vals)
+        assert r["q25"] <= r["q50"] <= r["q75"] <= r["q95"]
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.95, "q95")):
+            lo = vals.index(r[name])
+            hi = len(vals) - 1 - vals[::-1].index(r[name])
+            target = q * len(vals)
+            assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1, (r["category"], name)
