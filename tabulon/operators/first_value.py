@@ -16,7 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def first_key(value: Column, order: Sequence[Column]) -> Column:
+    """Aggregate expression: the smallest ``(order..., value)`` struct among rows where
+    ``value`` is not null. Partial results merge with ``min``; field ``v`` is the value."""
+    key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], value.alias("v"))
+    return F.min(F.when(value.isNotNull(), key))
+
+
 def first_non_null(value: Column, order: Sequence[Column], name: str) -> Column:
     """Aggregate expression: the first non-null ``value`` by ``order``, then by value."""
-    key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], value.alias("v"))
-    return F.min(F.when(value.isNotNull(), key)).getField("v").alias(name)
+    return first_key(value, order).getField("v").alias(name)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import codes, money, rules
-from tabulon.operators.first_value import first_non_null
+from tabulon.operators.first_value import first_key, first_non_null
 
 PROFILE_COLUMNS = (
     "session_no", "state", "gender", "age", "store_code", "store_name", "operation",
@@ -167,11 +167,7 @@ def session_profile() -> list[Column]:
     """Per-session first known value of each profile attribute, kept with its
     ordering key (session number, line id, value) so sessions merge by ``min``."""
     order = [_c("session_no"), _c("line_id")]
-    return [
-        F.min(F.when(_c(a).isNotNull(), F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], _c(a).alias("v"))))
-        .alias(f"first_{a}")
-        for a in PROFILE_COLUMNS if a != "session_no"
-    ]
+    return [first_key(_c(a), order).alias(f"first_{a}") for a in PROFILE_COLUMNS if a != "session_no"]
 
 
 def with_ratio(sessions: DataFrame) -> DataFrame:
