@@ -305,10 +305,11 @@ def current_lines_table(spark, root: str) -> LatestRowsTable:
     return LatestRowsTable(spark, root, ["line_id"], "extracted_at")
 
 
-def merge_latest_lines(table: LatestRowsTable, batch: DataFrame, batch_id: int | None = None) -> int:
+def merge_latest_lines(table: LatestRowsTable, batch: DataFrame, batch_id: int | None = None,
+                       writer: str = "") -> int:
     """Upsert a batch of extracted lines into the current-lines table.
 
     A stored line is replaced only by a later extraction; re-applying a batch,
     or an older one, leaves the same rows. The merge writes only the batch.
     """
-    return table.merge(batch, batch_id)
+    return table.merge(batch, batch_id, writer)

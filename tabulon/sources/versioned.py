@@ -72,7 +72,8 @@ class LatestRowsTable:
         self.version = version
         self.compact_after = compact_after
 
-    def _committed(self, folder: str, prefix: str) -> list[int]:
+    def _listing(self, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
+        """(number, folder name, committed) of every ``<prefix><number>[-tag]`` folder."""
         listing = VersionedTable(self.spark, f"{self.root}/{folder}")
         jvm, root, fs = listing._fs()
         if not fs.exists(root):
@@ -80,13 +81,23 @@ class LatestRowsTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith(prefix) and name[len(prefix):].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(prefix):]))
+            number = name[len(prefix):].split("-", 1)[0]
+            if name.startswith(prefix) and number.isdigit():
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(number), name, committed))
         return sorted(found)
 
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        return [n for n, _, committed in self._listing(folder, prefix) if committed]
+
+    def _delta_name(self, n: int) -> str:
+        for number, name, _ in self._listing("deltas", "id="):
+            if number == n:
+                return name
+        raise FileNotFoundError(f"delta {n} of {self.root}")
+
     def _delta_path(self, n: int) -> str:
-        return f"{self.root}/deltas/id={n:010d}"
+        return f"{self.root}/deltas/{self._delta_name(n)}"
 
     def _base_path(self, n: int) -> str:
         return f"{self.root}/base/upto={n:010d}"
@@ -113,12 +124,24 @@ class LatestRowsTable:
             combined = combined.unionByName(frame)
         return self._latest(combined) if len(frames) > 1 else combined
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
-        """Merge ``batch``; ``batch_id`` (as from ``foreachBatch``) makes a replay overwrite itself."""
+    def merge(self, batch: DataFrame, batch_id: int | None = None, writer: str = "") -> int:
+        """Merge ``batch`` as a new delta; return its number.
+
+        With ``batch_id`` (as from ``foreachBatch``) and a ``writer`` name (one
+        per stream), a replayed batch overwrites the delta it wrote before
+        instead of adding another, and different writers never share a delta.
+        """
         base, deltas = self._parts()
-        last = max([base or 0, *deltas])
-        n = last + 1 if batch_id is None else batch_id + 1
-        self._latest(batch).write.mode("overwrite").parquet(self._delta_path(n))
+        tag = f"-{writer}-b{batch_id}" if batch_id is not None else ""
+        existing = [n for n, name, _ in self._listing("deltas", "id=") if tag and name.endswith(tag)]
+        if existing:
+            n = existing[0]
+            name = self._delta_name(n)
+        else:
+            numbers = [n for n, _, _ in self._listing("deltas", "id=")]
+            n = max([base or 0, *numbers]) + 1
+            name = f"id={n:010d}{tag}"
+        self._latest(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/{name}")
         if len(deltas) + 1 > self.compact_after:
             self.compact()
         return n

@@ -9,7 +9,7 @@ from tabulon.functions import codes, money
 from tabulon.plans import invoice
 from tabulon.plans.invoice_reports import merge_latest_lines
 from tabulon.sources.versioned import LatestRowsTable
-from tabulon.streaming.common import latest_state, run_until_caught_up, state_table, write_state
+from tabulon.streaming.common import latest_state, run_until_caught_up, state_table, write_state, writer_name
 
 SESSION_KEYS = ["customerno", "date_tag"]
 # A visit day closes this many days after it ends.
@@ -22,7 +22,8 @@ def upsert_stream(lines: DataFrame, table: LatestRowsTable, checkpoint: str) ->
     The micro-batch id names the merged batch, so a batch replayed after a
     stop overwrites its own earlier write.
     """
-    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_lines(table, batch, batch_id))
+    name = writer_name(checkpoint)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_lines(table, batch, batch_id, name))
     run_until_caught_up(writer, checkpoint)
 
 
@@ -37,7 +38,7 @@ def dashboard_stream(lines: DataFrame, state_path: str, checkpoint: str, operati
     sessions = invoice.customer_lines(lines, operation).groupBy("customerno", "date_tag").agg(
         *invoice.session_measures(), *invoice.session_profile())
     table = state_table(lines.sparkSession, state_path, SESSION_KEYS)
-    writer = sessions.writeStream.outputMode("update").foreachBatch(write_state(table))
+    writer = sessions.writeStream.outputMode("update").foreachBatch(write_state(table, checkpoint))
     run_until_caught_up(writer, checkpoint)
 
 

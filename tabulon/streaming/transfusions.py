@@ -20,7 +20,7 @@ def summary_stream(rows: DataFrame, state_path: str, checkpoint: str) -> None:
     per_patient = transfusion.audit_rows(rows).groupBy("hospital", "patient_id").agg(
         *transfusion.class_count_aggs())
     table = state_table(rows.sparkSession, state_path, PATIENT_KEYS)
-    writer = per_patient.writeStream.outputMode("update").foreachBatch(write_state(table))
+    writer = per_patient.writeStream.outputMode("update").foreachBatch(write_state(table, checkpoint))
     run_until_caught_up(writer, checkpoint)
 
 

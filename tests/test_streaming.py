@@ -89,3 +89,17 @@ def test_daily_revenue_counts_and_drops(spark):
     assert total[1] <= late
     closed = spark.read.parquet(f"{work}/closed")
     assert closed.count() > 0
+
+
+def test_two_writers_and_replays_share_a_table(spark):
+    rows = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
+    work = tempfile.mkdtemp(prefix="table-")
+    table = invoice_reports.current_lines_table(spark, f"{work}/current")
+    evens, odds = rows.where(F.col("line_id") % 2 == 0), rows.where(F.col("line_id") % 2 == 1)
+    invoice_reports.merge_latest_lines(table, evens, 0, "first")
+    invoice_reports.merge_latest_lines(table, odds, 0, "second")      # same batch id, other writer
+    invoice_reports.merge_latest_lines(table, evens, 0, "first")      # replay overwrites its own delta
+    invoice_reports.merge_latest_lines(table, rows.limit(10))         # a plain merge adds a delta
+    assert len(os.listdir(f"{work}/current/deltas")) == 3
+    latest = invoice_reports.latest_lines(rows)
+    assert table.read().exceptAll(latest).count() == 0 and latest.exceptAll(table.read()).count() == 0
