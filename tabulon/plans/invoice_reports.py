@@ -4,7 +4,7 @@ Breakdowns of allocated revenue (per store and month, per seller, per month)
 never join raw lines to session ratios. Lines are first summed per session and
 report key, split into component (``P``) and ordinary revenue; only those small
 rows meet the per-session ratio, since a session's allocated component revenue
-is its ratio times its component revenue. All sums are exact decimals.
+is its ratio times its component revenue. Money sums are exact (integer micro-units).
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from tabulon.plans import invoice
 from tabulon.sources.versioned import LatestRowsTable
 
 
-
 def _c(name: str) -> Column:
     return F.col(name)
 
