@@ -68,3 +68,35 @@ def test_parallel_scan_reads_each_row_once(spark):
     assert scanned.rdd.getNumPartitions() == 7
     ids = [r[0] for r in scanned.select("price_id").collect()]
     assert sorted(ids) == list(range(201, 1001))
+
+
+def test_invoice_pipeline_rerun_leaves_same_published_rows(spark):
+    from frames import data_dir
+
+    from tabulon.plans import invoice, pipelines
+
+    lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
+    table = f"{_database(spark)}.{pipelines.DASHBOARD_TABLE}"
+    stale = invoice.customer_dashboard(lines.where(F.col("extracted_at") < F.lit("2023-01-01").cast("timestamp_ntz")))
+    pipelines.publish_dashboard(stale, table, "create", root=tempfile.mkdtemp(prefix="publish-"))
+    first = pipelines.invoice_dashboard_publish(spark, lines, tempfile.mkdtemp(prefix="stage-") + "/s", table)
+    rows = sorted(tuple(r) for r in first.collect())
+    again = pipelines.invoice_dashboard_publish(spark, lines, tempfile.mkdtemp(prefix="stage-") + "/s", table)
+    assert sorted(tuple(r) for r in again.collect()) == rows
+    want = invoice.customer_dashboard(lines)
+    assert spark.table(table).exceptAll(want).count() == 0 and want.exceptAll(spark.table(table)).count() == 0
+    assert catalog.table_properties(spark, table)["certified"] == "true"
+    assert {r["operation"] for r in spark.table(table).collect()} == {"DHL"}
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from frames import data_dir
+
+    from tabulon.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "customer_dashboard: One row per customer" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="cli-") + "/summary"
+    assert main(["hospital_summary", data_dir("sf0.001"), out]) == 0
+    hospitals = spark.read.parquet(f"{data_dir('sf0.001')}/transfusions.parquet").select("source_file").distinct()
+    assert spark.read.parquet(out).count() == hospitals.count()
