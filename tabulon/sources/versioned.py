@@ -1,10 +1,11 @@
-"""A Parquet table that changes by whole, committed versions.
-
-Layout: ``<root>/v=<n>/`` holds version ``n``; a version exists once Spark's
-``_SUCCESS`` marker is written. Readers take the highest committed version, so
-a job stopped half-way leaves the previous version in force, and rerunning it
-rewrites the unfinished folder. Old versions are kept for readers still using
-them and for rollback.
+"""A table holding the latest row per key that merges cheaply.
+
+Merges write only their batch as a numbered delta; readers resolve the latest
+row per key over the newest committed base and the deltas after it; every so
+many deltas the table is compacted into a new base. A folder counts once
+Spark's ``_SUCCESS`` marker is written, so a job stopped half-way leaves the
+table as it was, and rerunning it rewrites the unfinished folder. Old bases and
+deltas are kept for readers still using them.
 """
 
 from __future__ import annotations
@@ -12,44 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def read(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.path_of(versions[-1]))
-
-    def write_next(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; return its number."""
-        versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").parquet(self.path_of(version))
-        return version
+def _hadoop_fs(spark: SparkSession, path: str):
+    """The JVM, a Hadoop ``Path`` and its file system, for listing committed folders."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class LatestRowsTable:
@@ -74,8 +42,7 @@ class LatestRowsTable:
 
     def _listing(self, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
         """(number, folder name, committed) of every ``<prefix><number>[-tag]`` folder."""
-        listing = VersionedTable(self.spark, f"{self.root}/{folder}")
-        jvm, root, fs = listing._fs()
+        jvm, root, fs = _hadoop_fs(self.spark, f"{self.root}/{folder}")
         if not fs.exists(root):
             return []
         found = []
