@@ -207,3 +207,10 @@ def test_summary_workbook_uses_display_labels(spark):
         sheet = list(xlsx.read_first_sheet(fh.read()))
     assert sheet[0][:3] == ["row_index", "hospital", "HGB > 10"] and sheet[0][16] == " Toplam Son 24s Kanıtsız"
     assert len(sheet) == summary.count() + 1
+
+
+def test_unreadable_issue_times_are_counted_once_during_the_write(spark):
+    rows = spark.read.parquet(f"{data_dir('odd')}/transfusions.parquet").repartition(5)
+    exact = transfusion.issued_at_parse_report(rows).agg(F.sum("bad_issued")).collect()[0][0]
+    observed = audit.write_lab_detail(transfusion.lab_detail(rows), tempfile.mkdtemp(prefix="detail-") + "/d", 7)
+    assert observed == exact > 0
