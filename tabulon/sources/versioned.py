@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     """The JVM, a Hadoop ``Path`` and its file system, for listing committed folders."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +42,7 @@ class LatestRowsTable:
 
     def _listing(self, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
         """(number, folder name, committed) of every ``<prefix><number>[-tag]`` folder."""
-        jvm, root, fs = _hadoop_fs(self.spark, f"{self.root}/{folder}")
+        jvm, root, fs = hadoop_fs(self.spark, f"{self.root}/{folder}")
         if not fs.exists(root):
             return []
         found = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import codes, money
 from tabulon.plans import invoice
 from tabulon.plans.invoice_reports import merge_latest_lines
-from tabulon.sources.versioned import LatestRowsTable
+from tabulon.sources.versioned import LatestRowsTable, hadoop_fs
 from tabulon.streaming.common import latest_state, run_until_caught_up, state_table, write_state, writer_name
 
 SESSION_KEYS = ["customerno", "date_tag"]
@@ -53,9 +53,10 @@ def daily_revenue_stream(lines: DataFrame, closed_path: str, snapshot_path: str,
     its visit day plus ``DAY_CLOSES_AFTER_DAYS`` + 1 days at 00:00.
 
     The state is one row per day and category, bounded by the calendar, so
-    every micro-batch sees it whole (complete mode). Days whose close has
-    passed the greatest extraction time seen are written to ``closed_path``
-    once; the full running table goes to ``snapshot_path``.
+    every micro-batch sees it whole (complete mode). A day and category is
+    written to ``closed_path`` once, in the micro-batch whose greatest
+    extraction time first passes the day's close; the full running table goes
+    to ``snapshot_path`` every micro-batch.
     """
     typed = invoice.typed_lines(lines)
     day = F.col("enter_date")
@@ -70,6 +71,14 @@ def daily_revenue_stream(lines: DataFrame, closed_path: str, snapshot_path: str,
         F.max("extracted_at").alias("last_extracted_at"),
     )
 
+    def seen_until(batch_id: int):
+        """The greatest extraction time the snapshot of ``batch_id`` had seen, if it exists."""
+        path = f"{snapshot_path}/batch_id={batch_id}"
+        jvm, folder, fs = hadoop_fs(lines.sparkSession, path)
+        if batch_id < 0 or not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return None
+        return lines.sparkSession.read.parquet(path).agg(F.max("last_extracted_at")).collect()[0][0]
+
     def emit(snapshot: DataFrame, batch_id: int) -> None:
         snapshot = snapshot.select(
             "day", "category", "lines",
@@ -77,14 +86,16 @@ def daily_revenue_stream(lines: DataFrame, closed_path: str, snapshot_path: str,
             "late_dropped", "last_extracted_at",
         )
         snapshot.write.mode("overwrite").parquet(f"{snapshot_path}/batch_id={batch_id}")
-        seen = snapshot.agg(F.max("last_extracted_at")).collect()[0][0]
+        seen = seen_until(batch_id)
         if seen is None:
             return
-        closed = snapshot.where(
-            (F.col("lines") > 0)
-            & (F.date_add("day", DAY_CLOSES_AFTER_DAYS + 1).cast("timestamp_ntz") <= F.lit(seen))
-        )
-        closed.drop("last_extracted_at").write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
+        before = seen_until(batch_id - 1)
+        closes = F.date_add("day", DAY_CLOSES_AFTER_DAYS + 1).cast("timestamp_ntz")
+        newly_closed = (F.col("lines") > 0) & (closes <= F.lit(seen))
+        if before is not None:
+            newly_closed = newly_closed & (closes > F.lit(before))
+        snapshot.where(newly_closed).drop("last_extracted_at").write.mode("overwrite").parquet(
+            f"{closed_path}/batch_id={batch_id}")
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(emit)
     run_until_caught_up(writer, checkpoint)
@@ -92,7 +103,11 @@ def daily_revenue_stream(lines: DataFrame, closed_path: str, snapshot_path: str,
 
 def daily_revenue_result(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The latest full daily table: one row per day and category with a counted line."""
-    latest = spark.read.parquet(snapshot_path)
-    last = latest.agg(F.max("batch_id")).collect()[0][0]
-    return latest.where(F.col("batch_id") == last).where("lines > 0").select(
-        "day", "category", "lines", "revenue", "late_dropped")
+    jvm, folder, fs = hadoop_fs(spark, snapshot_path)
+    batches = [
+        int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
+        if st.getPath().getName().startswith("batch_id=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    latest = spark.read.parquet(f"{snapshot_path}/batch_id={max(batches)}")
+    return latest.where("lines > 0").select("day", "category", "lines", "revenue", "late_dropped")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tabulon.plans import invoice, invoice_reports, transfusion
 from tabulon.streaming import invoices, transfusions
-from tabulon.streaming.common import table_stream
 
 
 def _split_into_files(spark, table, parts, order):
@@ -79,7 +78,11 @@ def test_upsert_stream_and_replayed_batches(spark):
 def test_daily_revenue_counts_and_drops(spark):
     folder = data_dir("odd")
     work = tempfile.mkdtemp(prefix="stream-")
-    lines = table_stream(spark, folder, "invoice_lines")
+    rows, staged, files = _split_into_files(spark, "invoice_lines", 4, "extracted_at")
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    for i, name in enumerate(files):
+        os.link(f"{staged}/{name}", f"{inbox}/part-{i}.parquet")
+    lines = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
     invoices.daily_revenue_stream(lines, f"{work}/closed", f"{work}/snap", f"{work}/ck")
     result = invoices.daily_revenue_result(spark, f"{work}/snap")
     raw = spark.read.parquet(f"{folder}/invoice_lines.parquet")
@@ -89,6 +92,7 @@ def test_daily_revenue_counts_and_drops(spark):
     assert total[1] <= late
     closed = spark.read.parquet(f"{work}/closed")
     assert closed.count() > 0
+    assert closed.groupBy("day", "category").count().where("count > 1").count() == 0  # each closes once
 
 
 def test_two_writers_and_replays_share_a_table(spark):
