@@ -48,8 +48,14 @@ def _unescape(text: str) -> str:
 
 
 def _text_of(node) -> str:
-    """Concatenated ``<t>`` texts of a string item (plain or rich text)."""
-    return _unescape("".join(t.text or "" for t in node.iter(f"{_M}t")))
+    """The text of a string item: its own ``<t>`` or its rich-text runs, never phonetic runs."""
+    parts = []
+    for child in node:
+        if child.tag == f"{_M}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_M}r":
+            parts.extend(t.text or "" for t in child.findall(f"{_M}t"))
+    return _unescape("".join(parts))
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:

@@ -22,7 +22,8 @@ SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 SHARED = """<?xml version="1.0" encoding="UTF-8"?>
 <sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
-<si><t>patient_id</t></si><si><t>product</t></si><si><t>ward</t></si><si><t xml:space="preserve">Eritrosit </t></si></sst>"""
+<si><t>patient_id</t></si><si><t>product</t></si><si><t>ward</t></si>
+<si><r><t xml:space="preserve">Eritrosit </t></r><rPh sb="0" eb="1"><t>phonetic</t></rPh></si></sst>"""
 STYLES = """<?xml version="1.0" encoding="UTF-8"?>
 <styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
 <cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>"""
