@@ -31,6 +31,7 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = datetime(1899, 12, 30)
+_EXCEL_EPOCH_1904 = datetime(1904, 1, 1)
 
 
 # --- reading -------------------------------------------------------------------
@@ -101,10 +102,17 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     }
 
 
-def _number_text(raw: str, is_date: bool) -> str:
+def _epoch(zf: zipfile.ZipFile) -> datetime:
+    """Day zero of the workbook's date serials (the 1900 or the 1904 date system)."""
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{_M}workbookPr")
+    uses_1904 = properties is not None and properties.get("date1904", "0").lower() in ("1", "true")
+    return _EXCEL_EPOCH_1904 if uses_1904 else _EXCEL_EPOCH
+
+
+def _number_text(raw: str, is_date: bool, epoch: datetime = _EXCEL_EPOCH) -> str:
     value = float(raw)
     if is_date:
-        moment = _EXCEL_EPOCH + timedelta(days=value)
+        moment = epoch + timedelta(days=value)
         moment = moment.replace(microsecond=0) + timedelta(seconds=round(moment.microsecond / 1e6))
         return moment.strftime("%Y-%m-%d %H:%M:%S")
     if value.is_integer() and abs(value) < 2**53:
@@ -121,6 +129,7 @@ def read_first_sheet(data: bytes) -> Iterator[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         shared = _shared_strings(zf)
         dates = _date_styles(zf)
+        epoch = _epoch(zf)
         with zf.open(_first_sheet_path(zf)) as fh:
             expected_row = 1
             for _, node in ET.iterparse(fh):
@@ -148,7 +157,7 @@ def read_first_sheet(data: bytes) -> Iterator[list[str | None]]:
                     elif kind == "b":
                         value = None if raw is None else ("TRUE" if raw == "1" else "FALSE")
                     elif raw is not None:
-                        value = _number_text(raw, int(cell.get("s", "0")) in dates)
+                        value = _number_text(raw, int(cell.get("s", "0")) in dates, epoch)
                     else:
                         value = None
                     cells[position] = value

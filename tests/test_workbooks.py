@@ -58,6 +58,18 @@ def test_reads_hand_written_sheet():
     assert table == [["Eritrosit ", "3001234", None], ["Havuz PLT", None, None]]
 
 
+def test_reads_dates_of_the_1904_date_system():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("xl/workbook.xml", WORKBOOK.replace("<sheets>", '<workbookPr date1904="1"/><sheets>'))
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/worksheets/data.xml", SHEET)
+        zf.writestr("xl/sharedStrings.xml", SHARED)
+        zf.writestr("xl/styles.xml", STYLES)
+    rows = list(xlsx.read_first_sheet(buffer.getvalue()))
+    assert rows[1][2] == "2025-04-04 12:00:00"
+
+
 def test_write_then_read_round_trip():
     # Made-up cell texts, including characters XML cannot hold directly.
     values = [["a & <b>", "  pad ", "x\r\ny"], [None, "_x0041_", "\x07bell"], ["Şişli", "", "=1"]]
