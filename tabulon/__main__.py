@@ -17,6 +17,7 @@ from tabulon.session import build_session
 
 
 def available_jobs() -> dict[str, object]:
+    """Jobs of ``tabulon.jobs`` that take ``(spark, folder)``, by name."""
     return {
         name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -25,6 +26,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; return the exit code."""
     parser = argparse.ArgumentParser(prog="python -m tabulon", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet")

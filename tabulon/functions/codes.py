@@ -56,6 +56,7 @@ def is_eligible(bundle: Column, payment_tag: Column) -> Column:
 
 
 def is_seller_fee(code: Column, price_tag: Column) -> Column:
+    """A seller-fee line: code 04 with price tag 1."""
     return F.coalesce(
         (code == F.lit(rules.SELLER_FEE_CODE)) & (price_tag == F.lit(rules.SELLER_FEE_PRICE_TAG)),
         F.lit(False),
@@ -63,10 +64,12 @@ def is_seller_fee(code: Column, price_tag: Column) -> Column:
 
 
 def is_depot_fee(code: Column) -> Column:
+    """A depot-fee line: code 45."""
     return F.coalesce(code == F.lit(rules.DEPOT_FEE_CODE), F.lit(False))
 
 
 def yes_no(flag: Column) -> Column:
+    """``YES`` for true, ``NO`` otherwise."""
     return F.when(flag, F.lit("YES")).otherwise(F.lit("NO"))
 
 

@@ -34,6 +34,7 @@ def mentions(text: Column, needle: str) -> Column:
 
 
 def matches_any(text: Column, needles) -> Column:
+    """True when ``text`` contains any of ``needles`` (case-sensitive); false for null."""
     out = F.lit(False)
     for needle in needles:
         out = out | mentions(text, needle)

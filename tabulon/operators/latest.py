@@ -14,5 +14,6 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Per ``keys``, the row with the greatest ``version``."""
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")

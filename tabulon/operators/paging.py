@@ -18,10 +18,12 @@ def page_number(row_index: Column, page_rows: int) -> Column:
 
 
 def page_label(row_index: Column, total_rows: int, page_rows: int = rules.PAGE_ROWS) -> Column:
+    """``page`` when everything fits one page, else ``1. page``, ``2. page`` and so on."""
     if total_rows <= page_rows:
         return F.lit(rules.SINGLE_PAGE_NAME)
     return F.concat(page_number(row_index, page_rows).cast("string"), F.lit(". page"))
 
 
 def page_count(total_rows: int, page_rows: int = rules.PAGE_ROWS) -> int:
+    """Pages needed for ``total_rows`` (at least one, even when empty)."""
     return max(1, -(-total_rows // page_rows))

@@ -16,4 +16,5 @@ def result_sql(name: str) -> str:
 
 
 def result_sql_names() -> list[str]:
+    """Names of the jobs that have result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

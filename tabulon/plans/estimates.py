@@ -34,6 +34,7 @@ def _distinct_estimate(column: str) -> Column:
 
 
 def approx_patients_per_hospital(transfusions: DataFrame) -> DataFrame:
+    """Per hospital: rows and an estimate of distinct patient numbers."""
     rows = transfusion.with_hospital(transfusions)
     return rows.groupBy("hospital").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -42,6 +43,7 @@ def approx_patients_per_hospital(transfusions: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_store_month(raw: DataFrame) -> DataFrame:
+    """Per store and visit month: lines of known customers and an estimate of distinct customers."""
     lines = invoice.typed_lines(raw).where(_c("customerno").isNotNull())
     return lines.groupBy("store_code", F.trunc("enter_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -50,6 +52,7 @@ def approx_customers_per_store_month(raw: DataFrame) -> DataFrame:
 
 
 def revenue_quantiles_by_category(raw: DataFrame) -> DataFrame:
+    """Per category: line count and approximate quartiles and 95th percentile of revenue."""
     lines = invoice.with_line_flags(invoice.typed_lines(raw)).where(_c("revenue").isNotNull())
     q = F.percentile_approx("revenue", [0.25, 0.5, 0.75, 0.95], QUANTILE_ACCURACY)
     return lines.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
@@ -61,6 +64,7 @@ QUANTILE_LABS = ("hgb", "plt", "inr")
 
 
 def lab_value_quantiles(transfusions: DataFrame) -> DataFrame:
+    """Per hospital and lab (HGB, PLT, INR): value count and approximate quartiles."""
     detail = transfusion.lab_detail(transfusions)
     values = detail.select(
         "hospital",

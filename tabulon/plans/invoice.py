@@ -135,6 +135,7 @@ def category_rules(raw: DataFrame) -> DataFrame:
 
 
 def customer_lines(raw: DataFrame, operation: str | None = None) -> DataFrame:
+    """Typed lines of known customers with their bundle, category, component and eligibility flags."""
     return with_line_flags(typed_lines(raw, operation).where(_c("customerno").isNotNull()))
 
 
@@ -171,10 +172,12 @@ def session_profile() -> list[Column]:
 
 
 def with_ratio(sessions: DataFrame) -> DataFrame:
+    """Add each session's allocation ratio: bundle revenue over component revenue."""
     return sessions.withColumn("ratio", money.ratio(_c("bundle_sum"), _c("component_sum")))
 
 
 def session_aggregates(lines: DataFrame) -> DataFrame:
+    """Per session: ``session_measures`` and the allocation ratio."""
     return with_ratio(lines.groupBy("customerno", "date_tag").agg(*session_measures()))
 
 

@@ -28,6 +28,7 @@ DASHBOARD_DESCRIPTION = "Customer dashboard: profile, fee flags and unbundled re
 
 
 def publish_dashboard(dashboard: DataFrame, table: str, mode: str, root: str | None = None) -> str:
+    """Publish a customer dashboard as ``table`` with mode ``create`` or ``replace``."""
     return catalog.publish(dashboard, table, mode, root=root, description=DASHBOARD_DESCRIPTION)
 
 

@@ -35,6 +35,7 @@ from tabulon.functions.timeparse import with_day_first
 
 @dataclass(frozen=True)
 class ProductClass:
+    """An audited product class: the product texts it matches, its lab and its off-indication rule."""
     name: str
     product_texts: tuple[str, ...]
     lab_label: str
@@ -117,6 +118,7 @@ def evidence_age(transfusions: DataFrame) -> DataFrame:
 
 
 def class_count_aggs(classes=PRODUCT_CLASSES) -> list[Column]:
+    """The four count aggregates of each class: off-indication, no evidence, stale and total."""
     aggs = []
     for pc in classes:
         aggs += [
@@ -129,6 +131,7 @@ def class_count_aggs(classes=PRODUCT_CLASSES) -> list[Column]:
 
 
 def with_totals(counts: DataFrame) -> DataFrame:
+    """Add the cross-class totals of each measure."""
     return counts.withColumns({
         f"all_{m}": sum((_c(f"{pc.name}_{m}") for pc in PRODUCT_CLASSES[1:]), _c(f"{PRODUCT_CLASSES[0].name}_{m}"))
         for m in MEASURES
@@ -165,14 +168,17 @@ def class_audit(transfusions: DataFrame, class_name: str) -> DataFrame:
 
 
 def red_cell_audit(transfusions: DataFrame) -> DataFrame:
+    """Per hospital: the four red cell counts."""
     return class_audit(transfusions, "red_cell")
 
 
 def platelet_audit(transfusions: DataFrame) -> DataFrame:
+    """Per hospital: the four platelet counts."""
     return class_audit(transfusions, "platelet")
 
 
 def plasma_audit(transfusions: DataFrame) -> DataFrame:
+    """Per hospital: the four plasma counts."""
     return class_audit(transfusions, "plasma")
 
 

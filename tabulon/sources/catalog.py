@@ -20,6 +20,7 @@ PUBLISH_MODES = ("create", "replace")
 
 
 class TableExistsError(RuntimeError):
+    """Creating a published table that already exists."""
     pass
 
 
@@ -104,4 +105,5 @@ def publish(
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The table's properties, such as ``certified``."""
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}

@@ -48,6 +48,7 @@ READ_OPTIONS = {
 
 
 def upper_column_names(df: DataFrame) -> DataFrame:
+    """The same rows with every column name upper-cased."""
     return df.toDF(*[c.upper() for c in df.columns])
 
 

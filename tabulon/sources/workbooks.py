@@ -54,6 +54,7 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def require_xlsx(workbooks: DataFrame) -> DataFrame:
+    """Fail clearly when a listing holds a legacy ``.xls`` workbook; otherwise return it."""
     legacy = [r["path"] for r in workbooks.where(F.col("format") == "xls").select("path").limit(5).collect()]
     if legacy:
         raise ValueError(f"legacy .xls workbooks cannot be read, convert them to .xlsx: {legacy}")
