@@ -122,3 +122,19 @@ def test_revenue_quantiles_are_within_one_percent_of_rank(spark):
             hi = len(vals) - 1 - vals[::-1].index(r[name])
             target = q * len(vals)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1, (r["category"], name)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    rows = spark.read.parquet(f"{data_dir('odd')}/transfusions.parquet")
+    lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
+
+    def run():
+        return (sorted(tuple(r) for r in transfusion.evidence_age(rows).collect()),
+                sorted(tuple(r) for r in invoice_reports.late_lines_by_month(lines).collect()))
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
