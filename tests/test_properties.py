@@ -129,8 +129,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
 
     def run():
-        return (sorted(tuple(r) for r in transfusion.evidence_age(rows).collect()),
-                sorted(tuple(r) for r in invoice_reports.late_lines_by_month(lines).collect()))
+        return (sorted((tuple(r) for r in transfusion.evidence_age(rows).collect()), key=str),
+                sorted((tuple(r) for r in invoice_reports.late_lines_by_month(lines).collect()), key=str))
 
     before = run()
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
