@@ -89,3 +89,23 @@ def test_row_index_spreads_a_hot_order_value(spark):
     rows = sorted(indexed.collect(), key=lambda r: r["row_index"])
     assert [r["row_index"] for r in rows] == list(range(4000))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+
+
+def test_file_discovery_rules(spark):
+    # Made-up folder listing.
+    listing = spark.createDataFrame([
+        ("incoming/Şişli Etfal.xlsx", "Şişli Etfal.xlsx"),
+        ("incoming/selvili devlet.xlsx", "selvili devlet.xlsx"),
+        ("incoming/notlar.txt", "notlar.txt"),
+        ("incoming/YEDEK.XLSX", "YEDEK.XLSX"),
+        ("incoming/arsiv/2019 Merkez.xlsx", "2019 Merkez.xlsx"),
+        ("elsewhere/other.xlsx", "other.xlsx"),
+    ], "file_path string, file_name string")
+    found = {r["file_name"]: (r["format"], r["hospital"]) for r in extracts.file_discovery(listing).collect()}
+    assert found == {"Şişli Etfal.xlsx": ("xlsx", "Şişli Etfal"), "selvili devlet.xlsx": ("xlsx", "selvili devlet")}
+    extracts.require_no_legacy_workbooks(extracts.file_discovery(listing))
+    legacy = listing.unionByName(spark.createDataFrame([("incoming/eski.xls", "eski.xls")], listing.schema))
+    rows = {r["file_name"]: r["format"] for r in extracts.file_discovery(legacy).collect()}
+    assert rows["eski.xls"] == "xls"
+    with pytest.raises(ValueError, match="legacy .xls"):
+        extracts.require_no_legacy_workbooks(extracts.file_discovery(legacy))
