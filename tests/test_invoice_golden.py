@@ -120,3 +120,12 @@ def test_text_typed_extract_fails_on_non_integer_price_tag(spark):
         spark.conf.set("spark.sql.ansi.enabled", "true")
     ok = staged.withColumn("PRICE_TAG", F.lit(None).cast("string"))
     assert invoice.customer_dashboard(ok).count() == 1
+
+
+def test_session_key_collisions_are_found(spark):
+    # Made-up lines whose customer and day tag join to the same text.
+    rows = spark.createDataFrame(
+        [(1, "1", "23"), (2, "1", "23"), (3, "12", "3"), (4, "12", "4"), (5, None, "123")],
+        "line_id bigint, customerno string, date_tag string")
+    got = [tuple(r) for r in invoice_reports.session_key_collisions(rows).collect()]
+    assert got == [("123", 2, 3)]
