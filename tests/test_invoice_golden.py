@@ -129,3 +129,23 @@ def test_session_key_collisions_are_found(spark):
         "line_id bigint, customerno string, date_tag string")
     got = [tuple(r) for r in invoice_reports.session_key_collisions(rows).collect()]
     assert got == [("123", 2, 3)]
+
+
+def test_attribute_conflicts_order_ages_as_numbers(spark):
+    # Made-up copies of one line whose birth dates disagree (ages 10 and 9), and a case clash.
+    rows = spark.createDataFrame(
+        [(1, "C1", "0301", "2011-05-01", "Ayşe"), (1, "C1", "0301", "2012-05-01", "AYŞE"),
+         (2, "C1", "0302", "2012-05-01", None)],
+        "line_id bigint, customerno string, date_tag string, birth string, name_surname string",
+    ).select("line_id", "customerno", "date_tag",
+             F.lit("2021-03-01 00:00:00").cast("timestamp_ntz").alias("enter_date"),
+             F.col("birth").cast("timestamp_ntz").alias("birth_date"), "name_surname",
+             *[F.lit(None).cast("string").alias(c) for c in ("state", "gender", "store_code", "store_name",
+                                                             "seller_name", "main_category_code", "payment_tag")],
+             F.lit(None).cast("int").alias("price_tag"), F.lit(None).cast("double").alias("revenue"),
+             F.lit(None).cast("timestamp_ntz").alias("leave_date"))
+    got = {r["attribute"]: (r["distinct_values"], r["chosen"])
+           for r in invoice_reports.customer_attribute_conflicts(rows).collect()}
+    assert got == {"age": (2, "9"), "name_surname": (2, "AYŞE")}
+    profile = invoice.customer_profile(rows).collect()[0]
+    assert profile["age"] == 9 and profile["name_surname"] == "AYŞE"
