@@ -149,3 +149,18 @@ def test_attribute_conflicts_order_ages_as_numbers(spark):
     assert got == {"age": (2, "9"), "name_surname": (2, "AYŞE")}
     profile = invoice.customer_profile(rows).collect()[0]
     assert profile["age"] == 9 and profile["name_surname"] == "AYŞE"
+
+
+def test_late_lines_boundary(spark):
+    # Made-up lines visiting in March, extracted around the month's close.
+    rows = spark.createDataFrame(
+        [(1, "2021-03-31 23:00:00", "2021-03-31 23:59:59.999999", 1.0),
+         (2, "2021-03-05 10:00:00", "2021-04-01 00:00:00", 2.0),
+         (3, "2021-03-05 10:00:00", "2021-06-01 00:00:00", None)],
+        "line_id bigint, enter string, extracted string, revenue double",
+    ).select("line_id", F.col("enter").cast("timestamp_ntz").alias("enter_date"),
+             F.col("extracted").cast("timestamp_ntz").alias("extracted_at"), "revenue")
+    (row,) = invoice_reports.late_lines_by_month(rows).collect()
+    assert row["month"] == dt.date(2021, 3, 1)
+    assert (row["lines"], row["late_lines"], row["late_revenue"]) == (3, 2, 2.0)
+    assert row["last_extracted_at"] == dt.datetime(2021, 6, 1)
