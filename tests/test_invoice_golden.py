@@ -164,3 +164,14 @@ def test_late_lines_boundary(spark):
     assert row["month"] == dt.date(2021, 3, 1)
     assert (row["lines"], row["late_lines"], row["late_revenue"]) == (3, 2, 2.0)
     assert row["last_extracted_at"] == dt.datetime(2021, 6, 1)
+
+
+def test_bundle_flag_edge_codes(spark):
+    # Made-up codes: padded, zero-prefixed and null codes, and tier 44 without a price tag.
+    rows = spark.createDataFrame(
+        [(1, "44", None), (2, " 44", 30), (3, "44 ", 30), (4, "044", 30), (5, None, 30), (6, "161", None),
+         (7, "44", 25), (8, "44", 24)],
+        "line_id bigint, main_category_code string, price_tag int",
+    ).select("*", F.lit("C").alias("customerno"), F.lit("1").alias("date_tag"))
+    got = {r["line_id"]: r["is_bundle"] for r in invoice.bundle_flag(rows).collect()}
+    assert got == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: False}
