@@ -172,6 +172,10 @@ def test_bundle_flag_edge_codes(spark):
         [(1, "44", None), (2, " 44", 30), (3, "44 ", 30), (4, "044", 30), (5, None, 30), (6, "161", None),
          (7, "44", 25), (8, "44", 24)],
         "line_id bigint, main_category_code string, price_tag int",
-    ).select("*", F.lit("C").alias("customerno"), F.lit("1").alias("date_tag"))
+    ).select("*", F.lit("C").alias("customerno"), F.lit("1").alias("date_tag"),
+             *[F.lit(None).cast("string").alias(c) for c in ("payment_tag", "state", "gender", "store_code",
+                                                             "store_name", "name_surname", "seller_name")],
+             F.lit(None).cast("double").alias("revenue"),
+             *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("enter_date", "leave_date", "birth_date")])
     got = {r["line_id"]: r["is_bundle"] for r in invoice.bundle_flag(rows).collect()}
     assert got == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: False}
