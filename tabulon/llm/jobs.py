@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import language_id, license_scan, main_text, mixing, packing, sharding, token_files, top_scores
+from tabulon.llm import (
+    language_id, license_scan, main_text, mixing, near_duplicates, packing, sharding, token_files, top_scores,
+    vector_duplicates,
+)
 from tabulon.llm.license_notices import NOTICES
 from tabulon.llm.staging import staged
 from tabulon.operators.row_index import with_row_index
@@ -35,10 +38,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with fixed source weights takes."""
-    documents = staged(read_table(spark, folder, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
-        mixing.document_hash(F.col("doc_id"), F.col("text")).alias("hash"),
-    ), "mix-documents")
+    documents = sized_documents(read_table(spark, folder, "documents"))
     plan = mixing.mixing_plan(documents, weighted_sources(documents))
     rows = documents.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
     copies = mixing.copies(F.col("size"), F.col("hash"), F.col("repeats"), F.col("rules"))
@@ -46,6 +46,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
                        "d.source", copies.alias("copies"))
 
 
+def sized_documents(documents: DataFrame) -> DataFrame:
+    """Source, words and hash of every document, written once for the passes of the mix."""
+    return staged(documents.select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+        mixing.document_hash(F.col("doc_id"), F.col("text")).alias("hash")), "mix-documents")
+
+
 def weighted_sources(documents: DataFrame) -> DataFrame:
     """Size, weight and target of each source, weighted in the order of the sources' names."""
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -112,3 +119,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = rows.where(top_scores.usable("embedding")).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     found = top_scores.top_scores(vectors, vectors.where(F.col("id") % QUERY_STEP == 0), TOP_SCORES)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, by shingles of four words."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates each vector has, and the group it belongs to."""
+    found = vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
