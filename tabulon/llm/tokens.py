@@ -15,7 +15,7 @@ import numpy as np
 
 END_ID = 1
 
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 700_000
 #: Code points of plain Latin text. Lower case and white space mean the same to Python and
 #: the library there, and no composed form exists. The rest of texts are encoded whole.
 _PLAIN = [(0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)]
@@ -66,13 +66,9 @@ class TextEncoder:
                 whole.append(i)
         if len(self._words) > _KEPT_WORDS:
             self._words.clear()
-        ids_of = {i: list(map(self._words.get, found)) for i, found in words.items()}
-        gaps = [i for i, ids in ids_of.items() if None in ids]
-        self._learn({word for i in gaps for word, ids in zip(words[i], ids_of[i]) if ids is None})
-        for i in gaps:
-            ids_of[i] = map(self._words.__getitem__, words[i])
-        for i, ids in ids_of.items():
-            out[i] = b"".join(ids)
+        self._learn(set().union(*words.values()).difference(self._words))
+        for i, found in words.items():
+            out[i] = b"".join(map(self._words.__getitem__, found))
         for i, ids in zip(whole, self._whole.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)):
             out[i] = np.array(ids.ids, "<u4").tobytes()
         return out
