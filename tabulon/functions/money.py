@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType, LongType
 
 MONEY = LongType()
+FINE = DecimalType(38, 18)
 UNITS = 1_000_000
 
 
@@ -44,6 +45,15 @@ def as_double(total: Column) -> Column:
     return total.cast("double") / F.lit(float(UNITS))
 
 
+def fine_total(amount: Column) -> Column:
+    """Sum of amounts that were computed, not billed, and so have digits beyond a millionth.
+
+    Fixed decimals add up to the same total in any order too. They are slower than whole
+    micro-units, so this is for sums over pre-aggregated rows.
+    """
+    return F.sum(clean(amount).cast(FINE)).cast("double")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator of two totals, null when either is null or the denominator is 0."""
     return F.try_divide(as_double(numerator), as_double(denominator))

@@ -1,9 +1,8 @@
 """Row numbers that restart for every group, in a given order.
 
-Builds on the global row index: rows are numbered in (group, order) order,
-then each group's first number is subtracted. Group sizes come from one
-aggregate; when there are few groups they are inlined as constants, otherwise
-joined back.
+Builds on the global row index: rows are numbered in (group, order) order, then each
+group's first number is subtracted. Group sizes come from one aggregate that is joined
+back; a null group is numbered like any other.
 """
 
 from __future__ import annotations
@@ -15,25 +14,14 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.row_index import with_row_index
 
-INLINE_GROUP_LIMIT = 10_000
-
 
 def with_group_row_index(
     df: DataFrame, group: str, order_by: Sequence[Column | str], name: str = "row_index"
 ) -> DataFrame:
     """``df`` with a 0-based ``name`` per ``group`` and the group's size as ``group_rows``."""
     indexed, _ = with_row_index(df, [group, *order_by], name="__global")
-    sizes = indexed.groupBy(group).agg(F.count(F.lit(1)).alias("group_rows"),
-                                       F.min("__global").alias("__start"))
-    if sizes.limit(INLINE_GROUP_LIMIT + 1).count() <= INLINE_GROUP_LIMIT:
-        rows = sorted(((r[group], r["group_rows"], r["__start"]) for r in sizes.collect()),
-                      key=lambda r: r[2])
-        starts = F.create_map(*[x for key, _, start in rows for x in (F.lit(key), F.lit(start))])
-        counts = F.create_map(*[x for key, n, _ in rows for x in (F.lit(key), F.lit(n))])
-        out = indexed.withColumns({
-            "__start": F.element_at(starts, F.col(group)),
-            "group_rows": F.element_at(counts, F.col(group)),
-        })
-    else:
-        out = indexed.join(sizes, group, "left")
-    return out.withColumn(name, (F.col("__global") - F.col("__start")).cast("bigint")).drop("__global", "__start")
+    sizes = indexed.groupBy(F.col(group).alias("__group")).agg(
+        F.count(F.lit(1)).alias("group_rows"), F.min("__global").alias("__start"))
+    joined = indexed.join(sizes, F.col(group).eqNullSafe(F.col("__group")))
+    return joined.withColumn(name, (F.col("__global") - F.col("__start")).cast("bigint")).drop(
+        "__global", "__start", "__group")

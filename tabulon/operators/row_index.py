@@ -57,9 +57,11 @@ def with_row_index(
         (r["p"], r["n"]) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
     total = sum(c for _, c in counts)
-    starts = [0, *accumulate(c for _, c in counts)][:-1]
-    offsets = F.create_map(*[x for (p, _), s in zip(counts, starts) for x in (F.lit(p), F.lit(s))]) \
-        if counts else F.create_map().cast("map<bigint,bigint>")
+    first = [0] * (1 + max((p for p, _ in counts), default=0))
+    for (p, _), start in zip(counts, accumulate((c for _, c in counts), initial=0)):
+        first[p] = start
+    # Parsed once as a constant; an array finds a partition's offset by its number.
+    offsets = F.split(F.lit(",".join(map(str, first))), ",").cast("array<bigint>")
     local = F.col("__pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    indexed = tagged.withColumn(name, (F.element_at(offsets, part) + local).cast("bigint")).drop("__pos")
+    indexed = tagged.withColumn(name, (F.get(offsets, part.cast("int")) + local).cast("bigint")).drop("__pos")
     return indexed, total

@@ -35,6 +35,6 @@ WITH l AS (
 SELECT store_code, month,
        CAST(SUM(bl) AS BIGINT) AS bundle_lines, (CAST(COALESCE(SUM(br), 0) AS DOUBLE) / 1000000) AS bundle_revenue,
        CAST(SUM(pl) AS BIGINT) AS component_lines, (CAST(COALESCE(SUM(pr), 0) AS DOUBLE) / 1000000) AS component_revenue,
-       (CAST(SUM(CAST(round_even((COALESCE(s.ratio * (CAST(pr AS DOUBLE) / 1000000), 0)) * 1000000, 0) AS BIGINT)) AS DOUBLE) / 1000000) AS allocated_revenue
+       CAST(SUM(CAST(COALESCE(s.ratio * (CAST(pr AS DOUBLE) / 1000000), 0) AS DECIMAL(38, 18))) AS DOUBLE) AS allocated_revenue
 FROM g LEFT JOIN s USING (customerno, date_tag)
 GROUP BY store_code, month

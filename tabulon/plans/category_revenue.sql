@@ -38,9 +38,9 @@ WITH l AS (
   FROM sc JOIN s USING (customerno, date_tag)
 )
 SELECT customerno,
-       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'CONSUMABLES') AS DOUBLE) / 1000000) AS consumables,
-       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'HOMEBUILD') AS DOUBLE) / 1000000) AS homebuild,
-       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'Other') AS DOUBLE) / 1000000) AS other,
-       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'PROFESSIONAL') AS DOUBLE) / 1000000) AS professional,
-       (CAST(SUM(CAST(round_even((amount) * 1000000, 0) AS BIGINT)) FILTER (WHERE category = 'SUPPLEMENT') AS DOUBLE) / 1000000) AS supplement
+       CAST(SUM(CAST(amount AS DECIMAL(38, 18))) FILTER (WHERE category = 'CONSUMABLES') AS DOUBLE) AS consumables,
+       CAST(SUM(CAST(amount AS DECIMAL(38, 18))) FILTER (WHERE category = 'HOMEBUILD') AS DOUBLE) AS homebuild,
+       CAST(SUM(CAST(amount AS DECIMAL(38, 18))) FILTER (WHERE category = 'Other') AS DOUBLE) AS other,
+       CAST(SUM(CAST(amount AS DECIMAL(38, 18))) FILTER (WHERE category = 'PROFESSIONAL') AS DOUBLE) AS professional,
+       CAST(SUM(CAST(amount AS DECIMAL(38, 18))) FILTER (WHERE category = 'SUPPLEMENT') AS DOUBLE) AS supplement
 FROM a GROUP BY customerno

@@ -189,7 +189,7 @@ def dashboard_from_sessions(sessions: DataFrame) -> DataFrame:
         *[F.min(f"first_{a}").getField("v").alias(a) for a in PROFILE_COLUMNS[1:]],
         codes.yes_no(F.max("seller_fee")).alias("seller_fee_includes"),
         codes.yes_no(F.max("depot_fee")).alias("depot_fee_includes"),
-        *[money.as_double(money.exact_sum(_c(c))).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
+        *[money.fine_total(_c(c)).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
     ).select(*DASHBOARD_COLUMNS)
 
 
@@ -256,7 +256,7 @@ def _customer_amounts(lines: DataFrame) -> DataFrame:
     return amounts.groupBy("customerno").agg(
         F.max("seller_fee").alias("seller_fee"),
         F.max("depot_fee").alias("depot_fee"),
-        *[money.as_double(money.exact_sum(_c(c))).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
+        *[money.fine_total(_c(c)).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
     )
 
 

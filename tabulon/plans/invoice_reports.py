@@ -65,8 +65,7 @@ def _allocated(lines: DataFrame, keys: Sequence[str], measures: dict[str, Column
     joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
     comp = money.as_double(_c("__ep"))
     return joined.withColumns({
-        "allocated": money.exact(F.coalesce(_c("ratio") * comp, F.lit(0.0))
-                                 + F.coalesce(money.as_double(_c("__eo")), F.lit(0.0))),
+        "allocated": F.coalesce(_c("ratio") * comp, F.lit(0.0)) + F.coalesce(money.as_double(_c("__eo")), F.lit(0.0)),
         "lost": F.when(_c("ratio").isNull(), F.coalesce(_c("__ep"), _zero())).otherwise(_zero()),
     })
 
@@ -177,7 +176,7 @@ def store_month_category_revenue(raw: DataFrame) -> DataFrame:
     part = _allocated(lines, keys, {"n": F.count_if(_c("is_eligible"))})
     return (
         part.where(_c("n") > 0).groupBy(*keys)
-        .agg(F.sum("n").alias("lines"), money.as_double(F.sum("allocated")).alias("revenue"))
+        .agg(F.sum("n").alias("lines"), money.fine_total(_c("allocated")).alias("revenue"))
     )
 
 
@@ -189,7 +188,7 @@ def seller_category_revenue(raw: DataFrame) -> DataFrame:
     return (
         part.where(_c("n") > 0).groupBy(*keys)
         .agg(F.count_distinct("customerno").alias("customers"), F.sum("n").alias("lines"),
-             money.as_double(F.sum("allocated")).alias("revenue"))
+             money.fine_total(_c("allocated")).alias("revenue"))
     )
 
 
@@ -234,9 +233,8 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
             "bundle_revenue": _c("bundle"),
             "excluded_revenue": _c("excluded"),
             "lost_revenue": F.when(known_part, _c("lost")),
-            "dashboard_revenue": F.when(known_part, _c("allocated")),
         }.items()
-    ])
+    ], F.coalesce(money.fine_total(F.when(known_part, _c("allocated"))), F.lit(0.0)).alias("dashboard_revenue"))
 
 
 def bundle_uptake_by_store_month(raw: DataFrame) -> DataFrame:
@@ -251,13 +249,13 @@ def bundle_uptake_by_store_month(raw: DataFrame) -> DataFrame:
         F.sum(F.when(_c("is_component"), rev)).alias("component_revenue"),
     ).where((_c("bundle_lines") > 0) | (_c("component_lines") > 0))
     joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
-    allocated = money.exact(F.coalesce(_c("ratio") * money.as_double(_c("component_revenue")), F.lit(0.0)))
+    allocated = F.coalesce(_c("ratio") * money.as_double(_c("component_revenue")), F.lit(0.0))
     return joined.groupBy(*keys).agg(
         F.sum("bundle_lines").alias("bundle_lines"),
         money.as_double(F.coalesce(F.sum("bundle_revenue"), _zero())).alias("bundle_revenue"),
         F.sum("component_lines").alias("component_lines"),
         money.as_double(F.coalesce(F.sum("component_revenue"), _zero())).alias("component_revenue"),
-        money.as_double(F.sum(allocated)).alias("allocated_revenue"),
+        money.fine_total(allocated).alias("allocated_revenue"),
     )
 
 

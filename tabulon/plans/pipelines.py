@@ -42,9 +42,9 @@ def stage_extract(spark: SparkSession, extract: DataFrame, stage_path: str) -> D
     cores = spark.sparkContext.defaultParallelism
     if extract.rdd.getNumPartitions() < cores:
         extract = extract.repartition(cores)
-    written = write_csv_extract(extract, stage_path)
+    written = write_csv_extract(extract, stage_path, keep_empty=True)
     log.info("staged %d invoice lines at %s", written, stage_path)
-    return read_csv_strings(spark, stage_path)
+    return read_csv_strings(spark, stage_path, keep_empty=True)
 
 
 def invoice_dashboard_publish(

@@ -41,6 +41,6 @@ SELECT month,
        (CAST(COALESCE(SUM(bundle), 0) AS DOUBLE) / 1000000) AS bundle_revenue,
        (CAST(COALESCE(SUM(excluded), 0) AS DOUBLE) / 1000000) AS excluded_revenue,
        (CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL AND s.ratio IS NULL THEN COALESCE(ep, 0) END), 0) AS DOUBLE) / 1000000) AS lost_revenue,
-       (CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL THEN CAST(round_even((COALESCE(s.ratio * (CAST(ep AS DOUBLE) / 1000000), 0) + COALESCE((CAST(eo AS DOUBLE) / 1000000), 0)) * 1000000, 0) AS BIGINT) END), 0) AS DOUBLE) / 1000000) AS dashboard_revenue
+       CAST(COALESCE(SUM(CASE WHEN customerno IS NOT NULL THEN CAST(COALESCE(s.ratio * (CAST(ep AS DOUBLE) / 1000000), 0) + COALESCE((CAST(eo AS DOUBLE) / 1000000), 0) AS DECIMAL(38, 18)) END), 0) AS DOUBLE) AS dashboard_revenue
 FROM g LEFT JOIN s USING (customerno, date_tag)
 GROUP BY month

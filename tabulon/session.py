@@ -61,7 +61,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def filesystem(uri: str):
@@ -93,7 +93,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package = pathlib.Path(__file__).resolve().parent
     buffer = io.BytesIO()
@@ -104,4 +104,4 @@ def ship_package(spark: SparkSession) -> None:
     target = f"{checkpoint_root(spark)}/code-{uuid.uuid4().hex[:12]}/{package.name}.zip"
     write_bytes(target, buffer.getvalue())
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

@@ -52,24 +52,31 @@ def upper_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 
 
-def write_csv_extract(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_csv_extract(df: DataFrame, path: str, mode: str = "overwrite", keep_empty: bool = False) -> int:
     """Write ``df`` as a headed CSV extract with upper-cased names; return the rows written.
 
+    Empty text and null are both written as an empty field. With ``keep_empty``, empty text is
+    written in quotes, so that reading the file tells the two apart.
+
     The count is an observed metric of the write itself, not a second pass.
     """
     observation = Observation("csv_extract")
     observed = upper_column_names(df).observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    options = WRITE_OPTIONS | ({"emptyValue": '""'} if keep_empty else {})
+    observed.write.mode(mode).options(**options).csv(path)
     return int(observation.get["rows"])
 
 
-def read_csv_strings(spark: SparkSession, path: str, null_tokens: Iterable[str] | None = None) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, null_tokens: Iterable[str] | None = None,
+                     keep_empty: bool = False) -> DataFrame:
     """Read a headed CSV extract with every column as text.
 
-    An empty field reads as null. With ``null_tokens``, fields equal to one of
+    An empty field reads as null; with ``keep_empty``, a field of two quotes is empty text. With ``null_tokens``, fields equal to one of
     the tokens read as null too; every other field is kept exactly.
     """
-    df = spark.read.options(**READ_OPTIONS).csv(path)
+    # Any null mark that no field can hold keeps Spark from reading quoted empty text as null.
+    options = READ_OPTIONS | ({"nullValue": "\0"} if keep_empty else {})
+    df = spark.read.options(**options).csv(path)
     if null_tokens is None:
         return df
     tokens = [F.lit(t) for t in null_tokens]

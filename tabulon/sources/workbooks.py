@@ -22,10 +22,9 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabulon.functions import labs, rules
-from tabulon.session import ship_package
+from tabulon.session import scratch_path, ship_package
 from tabulon.sources import xlsx
 
 _BATCH_ROWS = 20_000
@@ -35,16 +34,31 @@ def _file_name(path_col):
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
 
+def _require_readable(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folder's spreadsheet files; fails if it does not exist or Spark would skip one.
+
+    Spark's file sources leave out names that start with an underscore.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no such workbook folder: {folder}")
+    names = [f.getPath().getName() for f in files.listStatus(path) if f.isFile()]
+    names = [name for name in names if name.endswith((".xlsx", ".xls")) and not name.startswith(".")]
+    skipped = sorted(name for name in names if name.startswith("_"))
+    if skipped:
+        raise ValueError(f"{len(skipped)} workbooks start with an underscore and would be skipped, rename them: {skipped[:5]}")
+    return names
+
+
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Spreadsheet files directly in ``folder``: path, file name, format and hospital.
 
-    Only file metadata is read here, never the contents.
+    Only file metadata is read here, never the contents. A missing folder is an error.
     """
-    pattern = f"{folder.rstrip('/')}/*.{{xlsx,xls}}"
-    try:
-        files = spark.read.format("binaryFile").load(pattern).select("path")
-    except AnalysisException:
+    if not _require_readable(spark, folder):
         return spark.createDataFrame([], "path string, file_name string, format string, hospital string")
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.{{xlsx,xls}}").select("path")
     name = _file_name(F.col("path"))
     return files.select(
         "path", name.alias("file_name"),
@@ -55,9 +69,10 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_xlsx(workbooks: DataFrame) -> DataFrame:
     """Fail clearly when a listing holds a legacy ``.xls`` workbook; otherwise return it."""
-    legacy = [r["path"] for r in workbooks.where(F.col("format") == "xls").select("path").limit(5).collect()]
+    found = workbooks.where(F.col("format") == "xls")
+    legacy = [r["path"] for r in found.select("path").limit(5).collect()]
     if legacy:
-        raise ValueError(f"legacy .xls workbooks cannot be read, convert them to .xlsx: {legacy}")
+        raise ValueError(f"{found.count()} legacy .xls workbooks cannot be read, convert them to .xlsx: {legacy}")
     return workbooks
 
 
@@ -91,10 +106,12 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     matched to ``columns`` by header name. A header-only workbook adds no row.
     Fails clearly when a legacy ``.xls`` workbook is present.
     """
-    require_xlsx(list_workbooks(spark, folder))
-    ship_package(spark)
+    listed = require_xlsx(list_workbooks(spark, folder))
     decode, schema = _decoder(list(columns))
     ddl = ", ".join(f"`{f.name}` string" for f in schema)
+    if not listed.take(1):
+        return spark.createDataFrame([], ddl)
+    ship_package(spark)
     conf = spark.conf
     saved = conf.get("spark.sql.files.openCostInBytes")
     # A file's opening cost equal to a whole partition puts each workbook in its own task.
@@ -102,8 +119,6 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     try:
         files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.xlsx").select("path", "content")
         return files.mapInArrow(decode, ddl).checkpoint(eager=True)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
     finally:
         conf.set("spark.sql.files.openCostInBytes", saved)
 
@@ -135,10 +150,14 @@ def export_workbooks(rows: DataFrame, group: str, out_dir: str, columns: Sequenc
 
     ``rows`` must carry ``group``, ``page`` and ``row_index``; each workbook
     holds ``row_index`` then ``columns``, headed by ``labels`` where given.
-    Returns the manifest: group, page, row count and path of every workbook.
+    Returns the manifest: group, page, row count and path of every workbook. The files are
+    written once, before this returns; reading the manifest does not write them again.
     """
     ship_package(rows.sparkSession)
     header = ["row_index", *columns]
     manifest = f"`{group}` string, page string, row_count bigint, path string"
-    return rows.select(group, "page", *header).groupBy(group, "page").applyInArrow(
+    written = rows.select(group, "page", *header).groupBy(group, "page").applyInArrow(
         _writer(out_dir, group, header, dict(labels or {})), manifest)
+    path = scratch_path(rows.sparkSession, "workbook-manifest")
+    written.write.parquet(path)
+    return rows.sparkSession.read.schema(manifest).parquet(path)
