@@ -70,11 +70,12 @@ def mixing_plan(documents: DataFrame, sources: DataFrame) -> DataFrame:
     are thresholds for documents that fit into that gap.
     """
     repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    state = sources.withColumn("repeats", repeats.cast("bigint")).select(
+    # Written out first, so that Spark knows how small it is and can send it to the documents.
+    state = staged(sources.withColumn("repeats", repeats.cast("bigint")).select(
         "source", "source_size", "target", "repeats",
         (F.col("target") - F.col("repeats") * F.col("source_size")).alias("missing"),
         F.array().cast("array<struct<most:bigint,threshold:bigint>>").alias("rules"),
-    )
+    ), "mix-sources")
     for _ in range(RULES):
         state = _add_rule(documents, state)
     return state.select("source", "source_size", "target", "repeats", "rules")
