@@ -94,6 +94,11 @@ def hospital_summary(spark: SparkSession, folder: str) -> DataFrame:
     return transfusion.hospital_summary(_transfusions(spark, folder))
 
 
+def hospital_summary_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital summary's counts, one per row, under the headers of its workbook."""
+    return transfusion.labelled_summary(hospital_summary(spark, folder), rules.SUMMARY_LABELS)
+
+
 def lab_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every transfusion with the five lab values read from its history."""
     return transfusion.lab_detail(_transfusions(spark, folder))

@@ -258,3 +258,13 @@ def product_class_map(transfusions: DataFrame) -> DataFrame:
 def transfusion_row_dedup(transfusions: DataFrame) -> DataFrame:
     """Rows exported twice collapse to one; a map-side partial step removes most copies before the shuffle."""
     return transfusions.distinct()
+
+
+def labelled_summary(summary: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """The counts of a hospital summary as rows, each under the header that its workbook shows."""
+    counts = [c for c in summary.columns if c != "hospital"]
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(labels[c]).alias("label"), F.col(c).cast("bigint").alias("value"))
+        for i, c in enumerate(counts, 1)
+    ])
+    return summary.select("hospital", F.explode(cells).alias("cell")).select("hospital", "cell.*")

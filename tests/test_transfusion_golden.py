@@ -2,6 +2,8 @@
 
 import pytest
 
+from tabulon import jobs
+from frames import data_dir
 from tabulon.plans import transfusion
 
 COLUMNS = "source_file string, patient_id string, product string, issued_at string, history string, " \
@@ -80,3 +82,15 @@ def test_class_counts_never_exceed_totals(spark, rows):
     for r in transfusion.hospital_summary(rows).collect():
         for c in ("red_cell", "platelet", "plasma", "all"):
             assert r[f"{c}_no_evidence"] + r[f"{c}_stale"] <= r[f"{c}_total"]
+
+
+def test_summary_labels_follow_the_summary(spark):
+    folder = data_dir("sf0.001")
+    summary = {r["hospital"]: r for r in jobs.hospital_summary(spark, folder).collect()}
+    rows = jobs.hospital_summary_labels(spark, folder).collect()
+    assert len(rows) == 17 * len(summary)
+    for r in rows:
+        assert r["value"] == summary[r["hospital"]][r["position"]]
+    headers = {r["position"]: r["label"] for r in rows}
+    assert (headers[1], headers[5], headers[15], headers[17]) == (
+        "HGB > 10", "PLT > 100.000", " Toplam Son 24s Kanıtsız", "Toplam Hasta Sayısı")
