@@ -1,17 +1,20 @@
 """A table holding the latest row per key that merges cheaply.
 
-Merges write only their batch as a numbered delta; readers resolve the latest
-row per key over the newest committed base and the deltas after it; every so
-many deltas the table is compacted into a new base. A folder counts once
-Spark's ``_SUCCESS`` marker is written, so a job stopped half-way leaves the
-table as it was, and rerunning it rewrites the unfinished folder. Old bases and
-deltas are kept for readers still using them.
+A merge writes only its batch, as a delta of its own; readers resolve the latest row
+per key over the fullest base and all deltas that this base does not hold. Every so many
+deltas a new base is written, with a list of the deltas in it, so writers need not agree on
+an order. Folders count once Spark's ``_SUCCESS`` marker is written: a job stopped half-way
+leaves the table as it was. Old bases and deltas are kept for readers still using them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulon.operators.latest import latest_per_key
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """The JVM, a Hadoop ``Path`` and its file system, for listing committed folders."""
@@ -21,16 +24,12 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 class LatestRowsTable:
-    """A table holding the latest row per key, cheap to merge into.
-
-    Layout under ``root``: ``deltas/id=<n>/`` holds merged batches (each already
-    reduced to its latest row per key) and ``base/upto=<n>/`` a compacted
-    snapshot of everything up to delta ``n``. Reading takes the newest
-    committed base plus the deltas after it and keeps the row with the greatest
-    ``version`` per key. A merge writes only its own batch, so its cost grows
-    with the batch, not the table; every ``compact_after`` deltas the table is
-    folded into a new base. Rows equal in key and version must be equal in all
-    columns, which makes re-applying a batch, or an older one, change nothing.
+    """The row with the greatest ``version`` per key, cheap to merge into.
+
+    Under ``root``, ``deltas/<name>`` holds a merged batch, already reduced to its latest
+    rows. ``bases/<name>/rows`` holds the latest rows of the deltas whose names are in
+    ``bases/<name>/deltas``, which is written last. Rows equal in key and version must be
+    equal in all columns, so merging a batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], version: str, compact_after: int = 16):
@@ -40,82 +39,60 @@ class LatestRowsTable:
         self.version = version
         self.compact_after = compact_after
 
-    def _listing(self, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
-        """(number, folder name, committed) of every ``<prefix><number>[-tag]`` folder."""
-        jvm, root, fs = hadoop_fs(self.spark, f"{self.root}/{folder}")
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            number = name[len(prefix):].split("-", 1)[0]
-            if name.startswith(prefix) and number.isdigit():
-                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                found.append((int(number), name, committed))
-        return sorted(found)
-
-    def _committed(self, folder: str, prefix: str) -> list[int]:
-        return [n for n, _, committed in self._listing(folder, prefix) if committed]
-
-    def _delta_name(self, n: int) -> str:
-        for number, name, _ in self._listing("deltas", "id="):
-            if number == n:
-                return name
-        raise FileNotFoundError(f"delta {n} of {self.root}")
-
-    def _delta_path(self, n: int) -> str:
-        return f"{self.root}/deltas/{self._delta_name(n)}"
-
-    def _base_path(self, n: int) -> str:
-        return f"{self.root}/base/upto={n:010d}"
-
-    def _parts(self) -> tuple[int | None, list[int]]:
-        bases = self._committed("base", "upto=")
-        base = bases[-1] if bases else None
-        deltas = [d for d in self._committed("deltas", "id=") if base is None or d > base]
-        return base, deltas
+    def _committed(self, folder: str, marker: str = "_SUCCESS") -> set[str]:
+        """Names of the complete folders in ``folder``."""
+        jvm, path, fs = hadoop_fs(self.spark, f"{self.root}/{folder}")
+        if not fs.exists(path):
+            return set()
+        found = [status.getPath() for status in fs.listStatus(path)]
+        return {each.getName() for each in found if fs.exists(jvm.org.apache.hadoop.fs.Path(each, marker))}
+
+    def _parts(self) -> tuple[str | None, set[str], set[str]]:
+        """The fullest base, the deltas that it holds, and the others."""
+        deltas = self._committed("deltas")
+        bases = self._committed("bases", "deltas/_SUCCESS")
+        if not bases:
+            return None, set(), deltas
+        base = max(bases)  # names start with the number of deltas held
+        held = {row[0] for row in self.spark.read.parquet(f"{self.root}/bases/{base}/deltas").collect()}
+        return base, held, deltas - held
 
     def _latest(self, df: DataFrame) -> DataFrame:
-        from tabulon.operators.latest import latest_per_key
-
         return latest_per_key(df, self.keys, self.version)
 
-    def read(self) -> DataFrame | None:
-        base, deltas = self._parts()
-        paths = ([self._base_path(base)] if base is not None else []) + [self._delta_path(d) for d in deltas]
-        if not paths:
+    def _read(self, base: str | None, deltas: set[str]) -> DataFrame | None:
+        paths = [f"{self.root}/bases/{base}/rows"] if base else []
+        frames = [self.spark.read.parquet(p) for p in paths + [f"{self.root}/deltas/{d}" for d in sorted(deltas)]]
+        if not frames:
             return None
-        frames = [self.spark.read.parquet(p) for p in paths]
         combined = frames[0]
         for frame in frames[1:]:
             combined = combined.unionByName(frame)
         return self._latest(combined) if len(frames) > 1 else combined
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None, writer: str = "") -> int:
-        """Merge ``batch`` as a new delta; return its number.
+    def read(self) -> DataFrame | None:
+        """The latest rows; None before the first merge."""
+        base, _, deltas = self._parts()
+        return self._read(base, deltas)
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
+        """Merge ``batch`` as a new delta.
 
-        With ``batch_id`` (as from ``foreachBatch``) and a ``writer`` name (one
-        per stream), a replayed batch overwrites the delta it wrote before
-        instead of adding another, and different writers never share a delta.
+        ``writer`` (one per stream) and ``batch_id`` (as from ``foreachBatch``) name the
+        delta, so a batch that is replayed after a stop is written once.
         """
-        base, deltas = self._parts()
-        tag = f"-{writer}-b{batch_id}" if batch_id is not None else ""
-        existing = [n for n, name, _ in self._listing("deltas", "id=") if tag and name.endswith(tag)]
-        if existing:
-            n = existing[0]
-            name = self._delta_name(n)
-        else:
-            numbers = [n for n, _, _ in self._listing("deltas", "id=")]
-            n = max([base or 0, *numbers]) + 1
-            name = f"id={n:010d}{tag}"
-        self._latest(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/{name}")
-        if len(deltas) + 1 > self.compact_after:
+        name = f"{writer}-b{batch_id}" if batch_id is not None else uuid.uuid4().hex
+        if name not in self._committed("deltas"):
+            self._latest(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/{name}")
+        if len(self._parts()[2]) > self.compact_after:
             self.compact()
-        return n
 
     def compact(self) -> None:
-        """Fold the base and all deltas into a new base."""
-        base, deltas = self._parts()
+        """Write a new base that holds all deltas."""
+        base, held, deltas = self._parts()
         if not deltas:
             return
-        self.read().write.mode("overwrite").parquet(self._base_path(deltas[-1]))
+        names = sorted(held | deltas)
+        path = f"{self.root}/bases/{len(names):010d}-{uuid.uuid4().hex}"
+        self._read(base, deltas).write.parquet(f"{path}/rows")
+        self.spark.createDataFrame([(name,) for name in names], "delta string").write.parquet(f"{path}/deltas")
