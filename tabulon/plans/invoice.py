@@ -21,6 +21,8 @@ customer's lines. Money is summed exactly (see ``tabulon.functions.money``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,16 +183,28 @@ def session_aggregates(lines: DataFrame) -> DataFrame:
     return with_ratio(lines.groupBy("customerno", "date_tag").agg(*session_measures()))
 
 
-def dashboard_from_sessions(sessions: DataFrame) -> DataFrame:
-    """The dashboard from per-session rows carrying ``session_measures`` and ``session_profile``."""
-    amounts = _session_category_amounts(with_ratio(sessions), extra=[f"first_{a}" for a in PROFILE_COLUMNS[1:]])
-    return amounts.groupBy("customerno").agg(
+def merged_sessions(measures: Sequence[str]) -> list[Column]:
+    """Aggregates that merge rows of one session, each with ``session_measures`` and ``session_profile``."""
+    return [
+        (F.min(m) if m.startswith("first_") else F.max(m) if m.endswith("_fee") else F.sum(m)).alias(m)
+        for m in measures
+    ]
+
+
+def dashboard_from_sessions(sessions: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """The dashboard from per-session rows carrying ``session_measures`` and ``session_profile``.
+
+    With columns in ``apart``, one dashboard for each of their values.
+    """
+    amounts = _session_category_amounts(
+        with_ratio(sessions), extra=[*apart, *[f"first_{a}" for a in PROFILE_COLUMNS[1:]]])
+    return amounts.groupBy("customerno", *apart).agg(
         F.min(F.concat("customerno", "date_tag")).alias("session_no"),
         *[F.min(f"first_{a}").getField("v").alias(a) for a in PROFILE_COLUMNS[1:]],
         codes.yes_no(F.max("seller_fee")).alias("seller_fee_includes"),
         codes.yes_no(F.max("depot_fee")).alias("depot_fee_includes"),
         *[money.fine_total(_c(c)).alias(CATEGORY_COLUMNS[c]) for c in rules.CATEGORIES],
-    ).select(*DASHBOARD_COLUMNS)
+    ).select(*apart, *DASHBOARD_COLUMNS)
 
 
 def session_bundle_ratio(raw: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Reports around the invoice dashboard: checks, breakdowns and reconciliations.
 
 Breakdowns of allocated revenue (per store and month, per seller, per month)
-never join raw lines to session ratios. Lines are first summed per session and
-report key, split into component (``P``) and ordinary revenue; only those small
-rows meet the per-session ratio, since a session's allocated component revenue
-is its ratio times its component revenue. Money sums are exact (integer micro-units).
+read the lines once. Lines are first summed per session and report key, split into
+bundle, component (``P``) and ordinary revenue; the ratio of a session comes from a window
+over those few rows, since a session's allocated component revenue is its ratio times its
+component revenue. Money sums are exact (integer micro-units).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import codes, money, rules
@@ -37,34 +37,33 @@ def _lines(raw: DataFrame) -> DataFrame:
     return invoice.with_line_flags(invoice.typed_lines(raw)).withColumn("month", _month(_c("enter_date")))
 
 
-def _session_ratio(lines: DataFrame) -> DataFrame:
-    """Per session of a known customer: the allocation ratio (null if none applies)."""
-    rev = F.coalesce(_c("revenue"), F.lit(0.0))
-    return (
-        lines.where(_c("customerno").isNotNull())
-        .groupBy("customerno", "date_tag")
-        .agg(
-            money.exact_sum(F.when(_c("is_bundle"), rev)).alias("b"),
-            money.exact_sum(F.when(_c("is_component"), rev)).alias("p"),
-        )
-        .select("customerno", "date_tag", money.ratio(_c("b"), _c("p")).alias("ratio"))
-    )
+def _with_session_ratio(parts: DataFrame) -> DataFrame:
+    """Add the allocation ratio of each row's session (null if none applies).
+
+    ``parts`` are sums per session and report key, with the revenue of bundle lines in
+    ``bundle_revenue`` and of component lines in ``component_revenue``.
+    """
+    session = Window.partitionBy("customerno", "date_tag")
+    return parts.withColumn("ratio", money.ratio(
+        F.sum("bundle_revenue").over(session), F.sum("component_revenue").over(session)))
 
 
 def _allocated(lines: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Per session and ``keys``: eligible component/ordinary sums plus extra ``measures``,
-    joined to the session ratio. Adds ``allocated`` (eligible allocated revenue,
-    nulls as 0) and ``lost`` (eligible component revenue whose ratio is null)."""
-    rev = F.coalesce(_c("revenue"), F.lit(0.0))
+    """Per session and ``keys``: bundle, component and eligible sums plus extra ``measures``.
+
+    Adds ``allocated`` (eligible allocated revenue, nulls as 0) and ``lost`` (eligible
+    component revenue whose ratio is null)."""
+    rev = money.exact(F.coalesce(_c("revenue"), F.lit(0.0)))
     elig = _c("is_eligible")
-    part = lines.groupBy("customerno", "date_tag", *keys).agg(
-        F.sum(F.when(elig & _c("is_component"), money.exact(rev))).alias("__ep"),
-        F.sum(F.when(elig & ~_c("is_component"), money.exact(rev))).alias("__eo"),
+    parts = _with_session_ratio(lines.groupBy("customerno", "date_tag", *keys).agg(
+        F.sum(F.when(_c("is_bundle"), rev)).alias("bundle_revenue"),
+        F.sum(F.when(_c("is_component"), rev)).alias("component_revenue"),
+        F.sum(F.when(elig & _c("is_component"), rev)).alias("__ep"),
+        F.sum(F.when(elig & ~_c("is_component"), rev)).alias("__eo"),
         *[expr.alias(name) for name, expr in measures.items()],
-    )
-    joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
+    ))
     comp = money.as_double(_c("__ep"))
-    return joined.withColumns({
+    return parts.withColumns({
         "allocated": F.coalesce(_c("ratio") * comp, F.lit(0.0)) + F.coalesce(money.as_double(_c("__eo")), F.lit(0.0)),
         "lost": F.when(_c("ratio").isNull(), F.coalesce(_c("__ep"), _zero())).otherwise(_zero()),
     })
@@ -222,7 +221,6 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
     part = _allocated(lines, ["month"], {
         "raw": F.sum(rev),
         "dropped": F.sum(F.when(~known, rev)),
-        "bundle": F.sum(F.when(known & _c("is_bundle"), rev)),
         "excluded": F.sum(F.when(known & ~_c("is_bundle") & codes.is_excluded_tag(_c("payment_tag")), rev)),
     })
     known_part = _c("customerno").isNotNull()
@@ -230,7 +228,7 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
         money.as_double(F.coalesce(F.sum(expr), _zero())).alias(name) for name, expr in {
             "raw_revenue": _c("raw"),
             "dropped_revenue": _c("dropped"),
-            "bundle_revenue": _c("bundle"),
+            "bundle_revenue": F.when(known_part, _c("bundle_revenue")),
             "excluded_revenue": _c("excluded"),
             "lost_revenue": F.when(known_part, _c("lost")),
         }.items()
@@ -248,9 +246,8 @@ def bundle_uptake_by_store_month(raw: DataFrame) -> DataFrame:
         F.count_if(_c("is_component")).alias("component_lines"),
         F.sum(F.when(_c("is_component"), rev)).alias("component_revenue"),
     ).where((_c("bundle_lines") > 0) | (_c("component_lines") > 0))
-    joined = part.join(_session_ratio(lines), ["customerno", "date_tag"], "left")
     allocated = F.coalesce(_c("ratio") * money.as_double(_c("component_revenue")), F.lit(0.0))
-    return joined.groupBy(*keys).agg(
+    return _with_session_ratio(part).groupBy(*keys).agg(
         F.sum("bundle_lines").alias("bundle_lines"),
         money.as_double(F.coalesce(F.sum("bundle_revenue"), _zero())).alias("bundle_revenue"),
         F.sum("component_lines").alias("component_lines"),
@@ -265,30 +262,29 @@ def dashboard_changes_since(raw: DataFrame, cutoff: str, rel_tol: float = 1e-9)
     """Customers whose dashboard row is new or different once lines extracted at or
     after ``cutoff`` (``yyyy-MM-dd HH:mm:ss``) are included.
 
-    Only customers with such lines can change, so both dashboards are built
-    over those customers' lines alone (a semi join; adaptive execution splits a
-    hot customer's partition).
+    Lines are summed once per session, apart for both sides of the cut-off. The earlier
+    sums then count towards both dashboards, the later ones only towards the new one.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    touched = raw.where((_c("extracted_at") >= cut) & _c("customerno").isNotNull()).select("customerno").distinct()
-    scope = raw.join(touched, "customerno", "left_semi")
-    before = invoice.customer_dashboard(scope.where(_c("extracted_at") < cut))
-    after = invoice.customer_dashboard(scope)
-    amounts = set(invoice.CATEGORY_COLUMNS.values())
+    lines = invoice.customer_lines(raw, rules.OPERATION).withColumn(
+        "is_new", ~F.coalesce(_c("extracted_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False)))
+    parts = lines.groupBy("customerno", "date_tag", "is_new").agg(
+        *invoice.session_measures(), *invoice.session_profile())
+    versions = F.when(_c("is_new"), F.array(F.lit("after"))).otherwise(F.array(F.lit("before"), F.lit("after")))
+    sessions = parts.withColumn("version", F.explode(versions)).groupBy("customerno", "date_tag", "version").agg(
+        *invoice.merged_sessions(parts.columns[3:]))
+    row = F.struct(*invoice.DASHBOARD_COLUMNS[1:])
+    both = invoice.dashboard_from_sessions(sessions, ["version"]).groupBy("customerno").agg(
+        F.max(F.when(_c("version") == "before", row)).alias("before"),
+        F.max(F.when(_c("version") == "after", row)).alias("after"))
     same = F.lit(True)
     for col in invoice.DASHBOARD_COLUMNS[1:]:
-        a, b = F.col(f"a.{col}"), F.col(f"b.{col}")
-        if col in amounts:
-            close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
-            equal = (a.isNull() & b.isNull()) | F.coalesce(close, F.lit(False))
-        else:
-            equal = a.eqNullSafe(b)
-        same = same & equal
-    joined = after.alias("a").join(before.alias("b"), "customerno", "left")
-    return joined.select(
-        "customerno",
-        F.when(F.col("b.seller_fee_includes").isNull(), F.lit("added"))
-        .when(~same, F.lit("changed")).alias("change"),
+        a, b = F.col(f"after.{col}"), F.col(f"before.{col}")
+        equal = a.eqNullSafe(b)
+        if col in invoice.CATEGORY_COLUMNS.values():
+            equal |= F.coalesce(F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        same &= equal
+    return both.select(
+        "customerno", F.when(_c("before").isNull(), F.lit("added")).when(~same, F.lit("changed")).alias("change"),
     ).where(_c("change").isNotNull())
 
 
@@ -303,10 +299,10 @@ def current_lines_table(spark, root: str) -> LatestRowsTable:
 
 
 def merge_latest_lines(table: LatestRowsTable, batch: DataFrame, batch_id: int | None = None,
-                       writer: str = "") -> int:
+                       writer: str = "") -> None:
     """Upsert a batch of extracted lines into the current-lines table.
 
     A stored line is replaced only by a later extraction; re-applying a batch,
     or an older one, leaves the same rows. The merge writes only the batch.
     """
-    return table.merge(batch, batch_id, writer)
+    table.merge(batch, batch_id, writer)
