@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulon.functions import rules
+from tabulon.functions.timeparse import parse_each_day_first
 
 
 def lab_value(history: Column, label: str) -> Column:
@@ -28,6 +29,34 @@ def history_time_text(history: Column) -> Column:
     return F.nullif(F.regexp_extract(history, rules.HISTORY_TIME_PATTERN, 0), F.lit(""))
 
 
+def newest_reading(history: Column, label: str, until: Column, hours: int) -> Column:
+    """The latest reading of ``label`` in the ``hours`` up to ``until``: a struct of ``time`` and ``value``.
+
+    A reading's time is the nearest one written before it; readings without a time, or with
+    an impossible one, are left out. Among equal times the last in the text counts. Both
+    fields are null if no reading is left.
+    """
+    # A label is matched without using up its text, as its number may belong to the next time.
+    pattern = F.lit(f"({rules.ENTRY_TIME_PATTERN})|(?={rules.LAB_VALUE_PATTERN.format(label=re.escape(label))})")
+    steps = F.arrays_zip(
+        parse_each_day_first(F.regexp_extract_all(history, pattern, F.lit(1))).alias("time"),
+        F.regexp_extract_all(history, pattern, F.lit(2)).alias("number"))
+    no_time = F.lit(None).cast("timestamp_ntz")
+    start = F.struct(no_time.alias("near"), no_time.alias("time"), F.lit(None).cast("double").alias("value"))
+
+    def step(best: Column, found: Column) -> Column:
+        near, time = best["near"], best["time"]
+        is_reading = found["number"] != F.lit("")
+        recent = (near <= until) & (near >= until - F.make_dt_interval(hours=F.lit(hours)))
+        better = is_reading & F.coalesce(recent & (time.isNull() | (near >= time)), F.lit(False))
+        return F.struct(
+            F.when(is_reading, near).otherwise(found["time"]).alias("near"),
+            F.when(better, near).otherwise(time).alias("time"),
+            F.when(better, found["number"].try_cast("double")).otherwise(best["value"]).alias("value"))
+
+    return F.aggregate(steps, start, step, lambda best: F.struct(best["time"].alias("time"), best["value"].alias("value")))
+
+
 def mentions(text: Column, needle: str) -> Column:
     """Case-sensitive literal containment; false for null text."""
     return F.coalesce(text.contains(F.lit(needle)), F.lit(False))

@@ -66,6 +66,8 @@ LAB_VALUE_PATTERN = "{label} = ([0-9]+(?:[.][0-9]+)?)"
 # The first date and time in a history: digits, dot, digits, any character,
 # digits, space, digits, colon, digits.
 HISTORY_TIME_PATTERN = r"[0-9]+\.[0-9]+.[0-9]+ [0-9]+:[0-9]+"
+# The time that heads an entry of a history, with literal dots.
+ENTRY_TIME_PATTERN = r"[0-9]+[.][0-9]+[.][0-9]+ [0-9]+:[0-9]+"
 # Evidence older than this many hours is stale.
 STALE_AFTER_HOURS = 24
 

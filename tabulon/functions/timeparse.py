@@ -60,3 +60,10 @@ def with_day_first(df: DataFrame, text: Column, name: str) -> DataFrame:
         .withColumn(name, _build(F.col(tagged), F.col(parts)))
         .drop(tagged, parts)
     )
+
+
+def parse_each_day_first(texts: Column) -> Column:
+    """An array of ``d.M.yyyy H:m`` texts as timestamps; null where a text is anything else."""
+    parts = F.transform(texts, lambda text: F.when(text.rlike(DAY_FIRST), F.split(text, _SEPARATORS).cast("array<int>")))
+    return F.transform(parts, lambda p: F.try_make_timestamp_ntz(
+        F.get(p, F.lit(2)), F.get(p, F.lit(1)), F.get(p, F.lit(0)), F.get(p, F.lit(3)), F.get(p, F.lit(4)), F.lit(0)))

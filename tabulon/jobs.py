@@ -18,6 +18,7 @@ from tabulon.plans import (
     invoice,
     invoice_reports,
     pipelines,
+    shopping,
     suggestion,
     transfusion,
 )
@@ -149,6 +150,11 @@ def stale_transfusions(spark: SparkSession, folder: str) -> DataFrame:
     return transfusion.stale_transfusions(_transfusions(spark, folder))
 
 
+def transfusion_indication_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transfusion judged by the newest matching lab value of the 24 hours before issue."""
+    return transfusion.indication_check(_transfusions(spark, folder))
+
+
 def product_class_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per product text: the product classes it falls in, its rows and hospitals."""
     return transfusion.product_class_map(_transfusions(spark, folder))
@@ -289,6 +295,21 @@ def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes bought together on one invoice, compared with chance."""
+    return shopping.bundle_candidates(invoice_reports.latest_lines(_invoice_lines(spark, folder)))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first visit: the customers who come back in each later month."""
+    return shopping.customer_retention(invoice_reports.latest_lines(_invoice_lines(spark, folder)))
+
+
+def price_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current invoice line with the price-list entry in force at its store."""
+    return shopping.price_at_visit(invoice_reports.latest_lines(_invoice_lines(spark, folder)), _prices(spark, folder))
+
+
 # --- estimates --------------------------------------------------------------------
 
 def approx_patients_per_hospital(spark: SparkSession, folder: str) -> DataFrame:

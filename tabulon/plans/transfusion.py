@@ -218,6 +218,29 @@ def stale_transfusions(transfusions: DataFrame) -> DataFrame:
     )
 
 
+def indication_check(transfusions: DataFrame) -> DataFrame:
+    """One row per transfusion and product class, judged by the newest value of the class's
+    lab from the 24 hours before issue, whichever history entry holds it.
+
+    Exact repeats count once. ``verdict`` is ``off_indication``, ``indicated`` or
+    ``no_recent_value``.
+    """
+    rows = with_day_first(with_hospital(transfusion_row_dedup(transfusions)), _c("issued_at"), "issued")
+    judged = []
+    for pc in PRODUCT_CLASSES:
+        reading = labs.newest_reading(_c("history"), pc.lab_label, _c("issued"), rules.STALE_AFTER_HOURS)
+        judged.append(F.when(labs.matches_any(_c("product"), pc.product_texts),
+                             F.struct(F.lit(pc.name).alias("class"), reading.alias("reading"))))
+    found = rows.select("hospital", "unit_no", "issued", F.explode(F.array_compact(F.array(*judged))).alias("judged"))
+    value, verdict = _c("lab_value"), F.when(_c("lab_value").isNull(), F.lit("no_recent_value"))
+    for pc in PRODUCT_CLASSES:
+        verdict = verdict.when((_c("class") == pc.name) & pc.off_indication(value), F.lit("off_indication"))
+    return found.select(
+        "hospital", "unit_no", "judged.class", "issued",
+        _c("judged.reading.time").alias("lab_time"), _c("judged.reading.value").alias("lab_value"),
+    ).withColumn("verdict", verdict.otherwise(F.lit("indicated")))
+
+
 def issued_at_parse_report(transfusions: DataFrame) -> DataFrame:
     """Per hospital: rows, missing and unreadable issue times, histories without a time."""
     return parse_report_of(audit_rows(transfusions))

@@ -7,6 +7,7 @@ from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import invoice, invoice_reports, transfusion
+from tabulon.sources.versioned import LatestRowsTable
 from tabulon.streaming import invoices, transfusions
 
 
@@ -107,3 +108,34 @@ def test_two_writers_and_replays_share_a_table(spark):
     assert len(os.listdir(f"{work}/current/deltas")) == 3
     latest = invoice_reports.latest_lines(rows)
     assert table.read().exceptAll(latest).count() == 0 and latest.exceptAll(table.read()).count() == 0
+
+
+def test_batch_replayed_after_a_compaction_is_kept(spark):
+    # Made-up versions of three keys.
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c")], "id int, version int, v string")
+    root = tempfile.mkdtemp(prefix="table-")
+    first, second = (LatestRowsTable(spark, root, ["id"], "version") for _ in range(2))
+    first.merge(rows.where("id = 1"), 0, "first")
+    os.remove(f"{root}/deltas/first-b0/_SUCCESS")  # as if the writer had stopped half-way
+    second.merge(rows.where("id = 2"), 0, "second")
+    second.compact()
+    first.merge(rows.where("id = 1"), 0, "first")
+    second.merge(rows.where("id = 3"), 1, "second")
+    assert sorted(r["id"] for r in first.read().collect()) == [1, 2, 3]
+    first.compact()
+    assert sorted(r["id"] for r in second.read().collect()) == [1, 2, 3]
+
+
+def test_bases_written_at_the_same_time_lose_no_rows(spark):
+    rows = spark.range(4).selectExpr("id", "1 AS version")
+    root = tempfile.mkdtemp(prefix="table-")
+    table = LatestRowsTable(spark, root, ["id"], "version")
+    table.merge(rows.where("id = 0"), 0, "first")
+    seen = table._parts()
+    table.merge(rows.where("id = 1"), 0, "second")
+    table.compact()
+    late = LatestRowsTable(spark, root, ["id"], "version")
+    late._parts = lambda: seen  # this writer listed the table before the second merge
+    late.compact()
+    table.merge(rows.where("id > 1"), 1, "first")
+    assert sorted(r["id"] for r in table.read().collect()) == [0, 1, 2, 3]
