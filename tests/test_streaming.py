@@ -35,7 +35,7 @@ def test_transfusion_summary_stream_restarts(spark):
     got = {r["hospital"]: r.asDict() for r in transfusions.summary_from_state(spark, f"{work}/state").collect()}
     want = {r["hospital"]: r.asDict() for r in transfusion.hospital_summary(rows).collect()}
     assert got == want
-    assert len([d for d in os.listdir(f"{work}/state/deltas") if d.startswith("id=")]) == 4
+    assert len(os.listdir(f"{work}/state/deltas")) == 4  # one per file, none from the restart
 
 
 def test_dashboard_stream_with_late_lines(spark):
