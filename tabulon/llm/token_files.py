@@ -40,9 +40,10 @@ def write_documents(
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    ids = staged(_encoded(rows, tokenizer), "token-ids")
-    counts = ids.select("ids").mapInArrow(_count_ids, "id int, uses bigint").groupBy("id").agg(F.sum("uses").alias("uses"))
-    used = counts.toPandas()
+    encoded = staged(_encoded(rows, tokenizer), "token-ids")
+    ids = encoded.where("ids is not null").select("doc_id", "ids")
+    counts = encoded.where("uses is not null").select(F.explode("uses").alias("id", "uses"))
+    used = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toPandas()
     totals = np.zeros(int(used["id"].max()) + 1 if len(used) else 1, np.int64)
     totals[used["id"]] = used["uses"]
     lengths = code_lengths(totals)
@@ -71,18 +72,31 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         _decoder(lengths), "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+_ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("uses", pa.map_(pa.int32(), pa.int64()))])
+
+
 def _encoded(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """The ids of every document, and one more row per task that says how often it used each id."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
+        totals = np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), _BATCH_TEXTS):
                 part = batch.slice(at, _BATCH_TEXTS)
-                ids = [_narrow(found + end) for found in encoder.encode(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids = [found + end for found in encoder.encode(part["text"].to_pylist())]
+                uses = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(totals))
+                uses[:len(totals)] += totals
+                totals = uses
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(map(_narrow, ids), pa.binary()), pa.nulls(len(ids), _ENCODED.field("uses").type)],
+                    schema=_ENCODED)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pylist(
+            [{"doc_id": None, "ids": None, "uses": list(zip(used.tolist(), totals[used].tolist()))}], _ENCODED)
 
-    return rows.mapInArrow(encode, "doc_id bigint, ids binary")
+    return rows.mapInArrow(encode, "doc_id bigint, ids binary, uses map<int, bigint>")
 
 
 def _narrow(ids: bytes) -> bytes:
@@ -98,17 +112,6 @@ def _wide(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes[:half], "<u2") + (np.frombuffer(planes[half + 1:], "<u2").astype(np.int64) << 16)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1, np.int64)
-    for batch in batches:
-        for at in range(0, len(batch), _BATCH_TEXTS):
-            found = np.bincount(np.concatenate([_wide(ids) for ids in batch["ids"].slice(at, _BATCH_TEXTS).to_pylist()]))
-            totals = np.pad(totals, (0, max(0, len(found) - len(totals))))
-            totals[:len(found)] += found
-    used = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int32()), "uses": pa.array(totals[used])})
-
-
 def _range_bounds(rows: DataFrame) -> list[int]:
     """Document ids that cut the table into ranges of about ``PART_DOCUMENTS``."""
     parts = -(-rows.count() // PART_DOCUMENTS)
@@ -126,6 +129,7 @@ _BLOCKS = ("part int, block int, tokens bigint, doc_ids array<bigint>, sizes arr
 
 def _coder(book: Codebook, bounds: list[int]):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_encoder.cache_clear()  # all texts are encoded; the words' memory is free for what follows
         for batch in batches:
             for at in range(0, len(batch), _BATCH_TEXTS):
                 part = batch.slice(at, _BATCH_TEXTS)

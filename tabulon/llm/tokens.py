@@ -15,7 +15,7 @@ import numpy as np
 
 END_ID = 1
 
-_KEPT_WORDS = 700_000
+_KEPT_WORDS = 500_000
 #: Code points of plain Latin text. Lower case and white space mean the same to Python and
 #: the library there, and no composed form exists. The rest of texts are encoded whole.
 _PLAIN = [(0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)]
@@ -24,6 +24,18 @@ _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _WORD_END = "</w>"
 
 
+class _WordIds(dict):
+    """Ids by word. A word asked for the first time gets an empty place, to be filled with the batch's other ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        self[word] = self.new[word] = place = bytearray()
+        return place
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -31,7 +43,7 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_file(path)
-        self._words: dict[str, bytes] = {}
+        self._words = _WordIds()
         self._pattern = None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -43,8 +55,7 @@ class TextEncoder:
             import regex
 
             self._pattern = regex.compile(steps[0]["pattern"]["Regex"])
-            self._split = Tokenizer.from_file(path)
-            self._split.normalizer = None
+            self._split = Tokenizer(self._whole.model)  # shares the model's memory
             self._split.pre_tokenizer = pre_tokenizers.Sequence([
                 pre_tokenizers.WhitespaceSplit(),
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
@@ -58,17 +69,17 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text without special tokens; a null text has none."""
         out: list[bytes] = [b""] * len(texts)
-        words, whole = {}, []
+        found, whole = {}, []
+        if len(self._words) > _KEPT_WORDS:
+            self._words.clear()
         for i, text in enumerate(texts):
             if text and self._is_plain(text):
-                words[i] = text.lower().split()
+                found[i] = [*map(self._words.__getitem__, text.lower().split())]
             elif text:
                 whole.append(i)
-        if len(self._words) > _KEPT_WORDS:
-            self._words.clear()
-        self._learn(set().union(*words.values()).difference(self._words))
-        for i, found in words.items():
-            out[i] = b"".join(map(self._words.__getitem__, found))
+        self._learn()
+        for i, ids in found.items():
+            out[i] = b"".join(ids)
         for i, ids in zip(whole, self._whole.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)):
             out[i] = np.array(ids.ids, "<u4").tobytes()
         return out
@@ -78,13 +89,21 @@ class TextEncoder:
             return False
         return bool(self._plain[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].all())
 
-    def _learn(self, words: set[str]) -> None:
-        """Keep the ids of new words; those with punctuation are cut into the parts the tokenizer sees."""
-        known = self._words
-        parts = {word: self._pattern.findall(word) for word in words if not word.isalpha()}
-        new = list(words.difference(parts).union(*parts.values()).difference(known))
-        known.update(zip(new, self._encode_words(new)))
-        known.update({word: b"".join([known[part] for part in found]) for word, found in parts.items()})
+    def _learn(self) -> None:
+        """Fill the places of new words; those with punctuation are cut into the parts the tokenizer sees."""
+        known, new = self._words, self._words.new
+        parts = {word: found for word in new if not word.isalpha() and len(found := self._pattern.findall(word)) > 1}
+        single = [word for word in new if word not in parts]
+        known.new = {}
+        joined = {word: [*map(known.__getitem__, found)] for word, found in parts.items()}
+        new.update(known.new)
+        single += known.new
+        known.new = {}
+        for word, ids in zip(single, self._encode_words(single), strict=True):
+            new[word] += ids
+        for word, ids in joined.items():
+            new[word] += b"".join(ids)
+        known.update(zip(new, map(bytes, new.values())))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if not words:
