@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.functions import codes
 from tabulon.plans import invoice, invoice_reports
 
 COLUMNS = "line_id bigint, customerno string, date_tag string, main_category_code string, price_tag int, " \
@@ -179,3 +180,43 @@ def test_bundle_flag_edge_codes(spark):
              *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("enter_date", "leave_date", "birth_date")])
     got = {r["line_id"]: r["is_bundle"] for r in invoice.bundle_flag(rows).collect()}
     assert got == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: False}
+
+
+def test_seller_revenue_by_category(lines):
+    got = {r["category"]: (r["seller_name"], r["customers"], r["lines"], round(r["revenue"], 9))
+           for r in invoice_reports.seller_category_revenue(lines).collect()}
+    assert got == {
+        "SUPPLEMENT": ("Seller", 1, 1, 60.0), "CONSUMABLES": ("Seller", 1, 1, 30.0), "PROFESSIONAL": ("Seller", 2, 2, 20.0),
+        "HOMEBUILD": ("Seller", 3, 3, 24.0), "Other": ("Seller", 1, 3, 19.0)}
+
+
+def test_uncategorised_codes_keep_their_exact_text(lines):
+    got = {tuple(r) for r in invoice_reports.uncategorised_codes(lines).collect()}
+    assert got == {("04", 1, 1, 1, 7.0), ("45", 1, 1, 1, 5.0), ("44", 2, 2, 2, 91.0), ("4", 1, 1, 1, 3.0), ("147", 1, 1, 1, 30.0)}
+
+
+def test_bundle_uptake_sets_bundles_against_components(lines):
+    (row,) = invoice_reports.bundle_uptake_by_store_month(lines).collect()
+    assert tuple(row)[:2] == ("S1", dt.date(2021, 3, 1))
+    # Seven component lines; the bundle that is also a component gets its own share, 36 of 60.
+    assert tuple(row)[2:] == pytest.approx((4, 260.0, 7, 290.0, 60 + 30 + 36 + 24))
+
+
+def test_only_exact_repeats_of_lines_are_removed(lines):
+    corrected = lines.where("line_id = 1").withColumn("revenue", F.lit(91.0))
+    got = invoice_reports.invoice_line_dedup(lines.unionByName(lines).unionByName(corrected)).collect()
+    assert sorted((r["line_id"], r["revenue"]) for r in got) == sorted([*((r[0], r[6]) for r in ROWS), (1, 91.0)])
+
+
+def test_category_of_every_listed_code(spark):
+    expected = {
+        "SUPPLEMENT": "102 108 109 110 111 112 114 115 116 117 120 121 123 124 125 129 132 133 134 136 141 149 150 157 166 175 179 182",
+        "CONSUMABLES": "113 122 128 145 163", "HOMEBUILD": "103 118 135", "PROFESSIONAL": "106 107 131 154 181",
+    }
+    listed = {code: category for category, text in expected.items() for code in text.split()}
+    tiers = {9: "Other", 10: "PROFESSIONAL", 60: "PROFESSIONAL", 61: "Other", 70: "HOMEBUILD", 100: "HOMEBUILD", None: "Other"}
+    cases = [(str(n), 70, listed.get(str(n), "Other")) for n in range(1, 200)] + [("04", tag, want) for tag, want in tiers.items()]
+    cases += [(" 102", 1, "Other"), ("102 ", 1, "Other"), (None, 70, "Other")]
+    rows = spark.createDataFrame(cases, "code string, price_tag int, want string")
+    wrong = rows.where(codes.category(F.col("code"), F.col("price_tag")) != F.col("want")).collect()
+    assert wrong == []

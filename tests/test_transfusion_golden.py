@@ -1,5 +1,7 @@
 """Hand-worked transfusion cases: thresholds, first matches, stale evidence and classes."""
 
+import datetime as dt
+
 import pytest
 from frames import data_dir
 
@@ -94,3 +96,30 @@ def test_summary_labels_follow_the_summary(spark):
     headers = {r["position"]: r["label"] for r in rows}
     assert (headers[1], headers[5], headers[15], headers[17]) == (
         "HGB > 10", "PLT > 100.000", " Toplam Son 24s Kanıtsız", "Toplam Hasta Sayısı")
+
+
+def test_month_summary_adds_up_and_keeps_unreadable_times_apart(spark, rows):
+    unreadable = spark.createDataFrame([("A.xlsx", "9", "Havuz PLT", "-", None, None, "U99")], COLUMNS)
+    got = {(r["hospital"], r["month"]): r for r in transfusion.hospital_month_summary(rows.unionByName(unreadable)).collect()}
+    april = dt.date(2021, 4, 1)
+    assert set(got) == {("A", april), ("B", april), ("A", None)}
+    assert [got["A", april][f"all_{m}"] for m in ("off_indication", "no_evidence", "stale", "total")] == [4, 2, 2, 8]
+    assert (got["A", None]["platelet_total"], got["A", None]["all_total"], got["A", None]["patients"]) == (1, 1, 1)
+
+
+def test_stale_transfusions_are_listed_per_class(rows):
+    got = sorted((r["hospital"], r["class"], r["unit_no"]) for r in transfusion.stale_transfusions(rows.unionByName(rows)).collect())
+    assert got == sorted([("A", "red_cell", "U2"), ("A", "platelet", "U4"), ("B", "plasma", "U9")] * 2)
+
+
+def test_product_classes_by_exact_text(rows):
+    got = {tuple(r) for r in transfusion.product_class_map(rows).collect()}
+    assert got == {
+        ("Eritrosit Süspansiyonu", True, False, False, 4, 1), ("Aferez Trombosit", False, True, False, 2, 2),
+        ("Havuz PLT", False, True, False, 1, 1), ("Taze Donmuş Plazma", False, False, True, 3, 2),
+        ("Kriyopresipitat", False, False, False, 1, 1), ("ERİTROSİT", False, False, False, 1, 1)}
+
+
+def test_repeated_transfusion_rows_are_removed(rows):
+    got = transfusion.transfusion_row_dedup(rows.unionByName(rows)).collect()
+    assert sorted(map(str, got)) == sorted(map(str, rows.collect()))
