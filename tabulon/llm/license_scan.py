@@ -1,11 +1,12 @@
 """Find licence notices in texts by the Dice coefficient of word bigrams.
 
-A text is compared as a whole, by paragraph and by line. Texts and notices are
-normalised to lower-case words; two of them match when twice their common bigrams
-reach ``LEAST_DICE`` of the bigrams of both. Sizes alone rule out most comparisons: with
-``n`` bigrams on one side, only ``n * d / (2 - d)`` to ``n * (2 - d) / d`` on the other can
-reach a coefficient of ``d``. The rest meet through the bigrams they share, so no text is
-held against every notice.
+Texts and notices are normalised to lower-case words, so line ends and comment marks do not
+matter, and a notice may stand anywhere in a text. Windows of the text are held against the
+notices they share bigrams with. A window starts and ends with a shared bigram and is at most
+``(2 - d) / d`` times as long as the notice, for a least coefficient of ``d``; it matches when
+twice the common bigrams reach ``d`` of the bigrams of both. A shared bigram counts once,
+every other one each time it occurs. A notice needs ``d / (2 - d)`` of its bigrams
+within that length, which rules out most places before any window is cut.
 
 Everything is plain DataFrame functions. Defined results: null and empty texts, and
 texts of one word, have no notice. Repeated rows give the same notices once.
@@ -21,12 +22,12 @@ LEAST_DICE = 0.8
 MOST_NOTICE_BIGRAMS = 200_000
 
 
-def bigrams(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
+def with_bigrams(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``pairs``, the hashes of all pairs of neighbouring words in the order of the text."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(
-        b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    pairs = F.zip_with("words", following, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return rows.withColumn("words", words).withColumn("pairs", F.array_compact(pairs)).drop("words")
 
 
 def scan(
@@ -35,32 +36,47 @@ def scan(
 ) -> DataFrame:
     """One row per document and licence: the best ``dice`` and the ``notice`` it belongs to."""
     rows = [(name, notice) for name, texts in notices.items() for notice in texts]
-    known = documents.sparkSession.createDataFrame(rows, "license string, notice string")
-    known = known.withColumn("pairs", bigrams(F.col("notice"))).withColumn("notice_size", F.size("pairs"))
-    limits = known.agg(F.min("notice_size"), F.max("notice_size"), F.sum("notice_size")).first()
-    if not rows or limits[2] > MOST_NOTICE_BIGRAMS:
+    known = with_bigrams(documents.sparkSession.createDataFrame(rows, "license string, notice string"), "notice")
+    total = known.agg(F.sum(F.size("pairs"))).first()[0]
+    if not rows or not 0 < total <= MOST_NOTICE_BIGRAMS:
         raise ValueError(f"notices need between 1 and {MOST_NOTICE_BIGRAMS} word bigrams")
-    known = known.select("license", "notice", "notice_size", F.explode("pairs").alias("pair"))
 
     shrink = least_dice / (2 - least_dice)
-    whole = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(whole), F.split(whole, r"\n\s*\n"), F.split(whole, r"\n")))
-    found = (
-        documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        .select("doc_id", F.explode(passages).alias("passage"))
-        .select("doc_id", F.xxhash64("passage").alias("passage"), bigrams(F.col("passage")).alias("pairs"))
-        .withColumn("size", F.size("pairs"))
-        .where((F.col("size") >= limits[0] * shrink) & (F.col("size") <= limits[1] / shrink))
-        .select("doc_id", "passage", "size", F.explode("pairs").alias("pair"))
-        .join(F.broadcast(known), "pair")
-        .where((F.col("size") >= F.col("notice_size") * shrink) & (F.col("size") <= F.col("notice_size") / shrink))
-        .groupBy("doc_id", "passage", "size", "license", "notice", "notice_size", "pair").agg(F.lit(1).alias("one"))
-        .groupBy("doc_id", "passage", "size", "license", "notice", "notice_size").agg(F.count("one").alias("common"))
+    notice_size = F.size(F.array_distinct("pairs"))
+    known = known.select(
+        "license", "notice", notice_size.alias("notice_size"), F.ceil(notice_size * shrink - 1e-9).cast("int").alias("fewest"),
+        F.floor(F.size("pairs") / shrink + 1e-9).cast("int").alias("longest"), F.array_distinct("pairs").alias("pairs"))
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    shared = (
+        with_bigrams(texts.withColumn("text_hash", F.xxhash64("text")), "text")
+        .select("doc_id", "text_hash", F.posexplode("pairs").alias("place", "pair"))
+        .join(F.broadcast(known.select("notice", F.explode("pairs").alias("pair"))), "pair")
+        .groupBy("doc_id", "text_hash", "notice").agg(F.array_sort(F.collect_set(F.struct("place", "pair"))).alias("shared"))
+        .join(F.broadcast(known.drop("pairs")), "notice")
     )
-    dice = F.col("common") * 2 / (F.col("size") + F.col("notice_size"))
     return (
-        found.withColumn("dice", dice).where(F.col("dice") >= least_dice)
+        _windows(shared).where(F.col("dice") >= least_dice)
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("dice", "notice")).alias("best"))
         .select("doc_id", "license", "best.dice", "best.notice")
     )
+
+
+def _windows(shared: DataFrame) -> DataFrame:
+    """All windows that hold enough shared bigrams, each with its ``dice``."""
+    def is_dense(near: Column) -> Column:
+        return F.get(near, F.col("fewest") - 1)["place"] - near[0]["place"] < F.col("longest")
+
+    starts = F.transform("shared", lambda _, i: F.slice("shared", i + 1, F.col("longest")))
+    ends = F.sequence("fewest", F.size("near"))
+    length = F.get("near", F.col("count") - 1)["place"] - F.col("near")[0]["place"] + 1
+    common = F.size(F.array_distinct(F.slice("near.pair", 1, F.col("count"))))
+    size = F.col("length") - F.col("count") + F.col("common")
+    return (
+        shared.where(F.size("shared") >= F.col("fewest"))
+        .withColumn("near", F.explode(F.filter(starts, is_dense))).drop("shared")
+        .withColumn("count", F.explode(ends))
+        .withColumn("length", length).where("length <= longest")
+        .withColumn("common", common)
+        .withColumn("dice", F.col("common") * 2 / (size + F.col("notice_size")))
+    )

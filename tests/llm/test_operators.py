@@ -175,6 +175,15 @@ def test_license_notices_by_line_and_paragraph(spark):
     assert all(r["dice"] == 1 for r in found)
 
 
+def test_license_notices_anywhere_in_a_text(spark):
+    header = "\n".join(["#!/bin/sh", "# Copyright (c) Example Authors", "#"] + [
+        "# " + " ".join(NOTICES["MIT"][2].split()[i:i + 9]) for i in range(0, 70, 9)] + ["#", "echo some code that goes on"])
+    rows = [(1, "This made-up tool reads tables and is fast. It was written in spring. Released under the MIT License. Have fun with it."),
+            (2, header), (3, "The tree under the hill was released. The licence of the poet is another matter, and MIT is a school.")]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id int, text string"), NOTICES).collect()
+    assert sorted((r["doc_id"], r["license"], r["dice"]) for r in found) == [(1, "MIT", 1), (2, "MIT", 1)]
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>T</title><script>var p='<p>';</script></head><body><div class='top nav'><a href='/'>Home</a></div>"
             "<div class='post-{0}'><h1>Title {0}</h1><p>First  &amp; long paragraph of this made-up article, number {0}.<p>Second one,"
