@@ -184,6 +184,26 @@ def test_license_notices_anywhere_in_a_text(spark):
     assert sorted((r["doc_id"], r["license"], r["dice"]) for r in found) == [(1, "MIT", 1), (2, "MIT", 1)]
 
 
+def test_only_the_best_licence_of_a_passage_counts(spark):
+    bsd2, bsd3 = NOTICES["BSD-2-Clause"][-1], NOTICES["BSD-3-Clause"][-1]
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"CC-BY-NC-4.0"},
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": {"CC-BY-3.0"},
+        "Released under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "Released under the GNU General Public License, version 9 of a made-up series.": {"GPL-1.0-or-later"},
+        "Released under the GNU Lesser General Public License, version 2.1. Some parts: Released under the MIT License.":
+            {"LGPL-2.1", "MIT"},
+        "Released under the Apache License 1.1.": set(),
+        bsd2 + ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS"': {"BSD-2-Clause"},
+        bsd3.replace("the copyright holder nor", "Example Authors nor"): {"BSD-3-Clause"},
+    }
+    texts |= {notice: {name} for name, notices in NOTICES.items() for notice in notices}
+    rows = list(enumerate(texts))
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id int, text string"), NOTICES).collect()
+    got = {text: {r["license"] for r in found if r["doc_id"] == i} for i, text in rows}
+    assert got == texts
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>T</title><script>var p='<p>';</script></head><body><div class='top nav'><a href='/'>Home</a></div>"
             "<div class='post-{0}'><h1>Title {0}</h1><p>First  &amp; long paragraph of this made-up article, number {0}.<p>Second one,"
