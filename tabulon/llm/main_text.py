@@ -1,8 +1,7 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one host share a template. Each page is parsed on its own first: every
-container gets a score for the running text it holds, less links and scraps, and the best
-few are put forward under a generalised path of tags and classes. Spark adds up the
+container gets a score for the running text it holds. The best few are put forward under a generalised path of tags and classes. Spark adds up the
 scores per host and path. In a second pass the winning path of the host decides which
 container is the article; a page without it falls back to its own best container.
 
@@ -45,6 +44,9 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _STARTS_BLOCK_IN_P = BLOCK_TAGS
 _CLOSES_LIKE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+#: Tags that can hold a whole article; all others hold a single text, list or table.
+_CONTAINERS = frozenset("article body center div html main section".split())
+_ARTICLES = frozenset(("article", "main"))
 _SCRAP = 25
 _PUT_FORWARD = 3
 
@@ -65,7 +67,8 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
-        self.paths: list[str] = []
+        self.paths: list[str] = [""]
+        self.tags: list[str] = [""]
         self._open: list[tuple[str, int, bool]] = []  # tag, container number, dropped
         self._links = 0
         self._current: _Block | None = None
@@ -89,6 +92,7 @@ class PageParser(HTMLParser):
         dropped = (self._open[-1][2] if self._open else False) or self._is_dropped(tag, attrs)
         parent = self.paths[self._open[-1][1]] if self._open else ""
         self.paths.append(f"{parent}>{_general_name(tag, attrs)}")
+        self.tags.append("" if dropped else tag)
         self._open.append((tag, len(self.paths) - 1, dropped))
 
     def handle_startendtag(self, tag, attrs):
@@ -118,7 +122,7 @@ class PageParser(HTMLParser):
         if self._current is None:
             if not data.strip():
                 return
-            self._current = _Block(tuple(number for _, number, _ in self._open),
+            self._current = _Block((0, *(number for _, number, _ in self._open)),
                                    any(tag in _HEADINGS for tag, _, _ in self._open))
             self.blocks.append(self._current)
         self._current.parts.append(data)
@@ -146,27 +150,36 @@ def _general_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
     return ".".join([tag, *classes])
 
 
-def parse(html: str | None) -> tuple[list[str], list[_Block], list[str]]:
-    """The container paths of a page, its text blocks and their texts."""
+def parse(html: str | None) -> tuple[PageParser, list[_Block], list[str]]:
+    """The parsed page, its text blocks and their texts."""
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
     texts = [" ".join("".join(block.parts).split()) for block in parser.blocks]
-    kept = [i for i, text in enumerate(texts) if text]
-    return parser.paths, [parser.blocks[i] for i in kept], [texts[i] for i in kept]
+    kept = [(block, text) for block, text in zip(parser.blocks, texts) if text]
+    return parser, [block for block, _ in kept], [text for _, text in kept]
 
 
-def container_scores(paths: list[str], blocks: list[_Block], texts: list[str]) -> dict[str, float]:
-    """Score of each path: running text counts for it, links and scraps against it."""
-    scores: dict[str, float] = {}
+def _running_text(page: PageParser, block: _Block, text: str) -> int:
+    """Characters of running text: none for headings, links and scraps outside paragraphs."""
+    if block.heading or len(text) < _SCRAP and page.tags[block.within[-1]] != "p":
+        return 0
+    return max(0, len(text) - 3 * block.linked)
+
+
+def container_scores(page: PageParser, blocks: list[_Block], texts: list[str]) -> dict[str, float]:
+    """Score of each path: that of its best container."""
+    held: dict[int, float] = {}
     for block, text in zip(blocks, texts):
-        if block.heading:
-            continue
-        value = len(text) - 3 * min(len(text), block.linked)
-        if value > 0 and len(text) < _SCRAP and paths[block.within[-1] if block.within else -1].rsplit(">", 1)[-1][:1] != "p":
-            value = -_SCRAP
-        for path in {paths[number] for number in block.within}:
-            scores[path] = scores.get(path, 0) + value
+        value = _running_text(page, block, text)
+        for number in reversed(block.within):
+            tag = page.tags[number]
+            if number and tag not in _CONTAINERS:
+                continue
+            held[number] = held.get(number, 0) + value
+    scores: dict[str, float] = {}
+    for number, score in held.items():
+        scores[page.paths[number]] = max(score, scores.get(page.paths[number], 0))
     return scores
 
 
@@ -174,19 +187,20 @@ def _preference(item: tuple[str, float]) -> tuple:
     """Order of containers: by score, then articles, then the inner one if both hold the same text."""
     path, score = item
     tag = path.rsplit(">", 1)[-1].split(".")[0]
-    return score, tag in ("article", "main"), tag not in ("p", *_HEADINGS), path.count(">"), path
+    return score, tag in _ARTICLES, path.count(">") if score else -path.count(">"), path
 
 
 def article_text(html: str | None, path: str | None) -> str:
     """The text below ``path``, or below the page's own best container if it has no such path."""
-    paths, blocks, texts = parse(html)
-    chosen = {number for number, name in enumerate(paths) if name == path}
-    inside = [text for block, text in zip(blocks, texts) if not chosen.isdisjoint(block.within)]
-    if not inside:
-        scores = container_scores(paths, blocks, texts)
-        best = max(scores.items(), key=_preference)[0] if scores else None
-        inside = [text for block, text in zip(blocks, texts)
-                  if best is None or any(paths[number] == best for number in block.within)]
+    page, blocks, texts = parse(html)
+
+    def below(path: str | None) -> list[str]:
+        chosen = {number for number, name in enumerate(page.paths) if name == path}
+        return [text for block, text in zip(blocks, texts) if not chosen.isdisjoint(block.within)]
+
+    inside = below(path)
+    if not inside and texts:
+        inside = below(max(container_scores(page, blocks, texts).items(), key=_preference)[0])
     return "\n".join(inside)
 
 

@@ -218,6 +218,17 @@ def test_main_text_follows_the_host(spark):
     assert texts[8] == "" and texts[9] == "Only this paragraph, on no host."
 
 
+LONG = "This made-up paragraph has enough words to count as the running text of an article, and then some more."
+
+
+def test_articles_keep_lists_tables_and_bylines(spark):
+    page = (f"<html><body><article><h1>Title</h1><div>By Ann Lee</div><p>{LONG}</p><ul><li>One<li>Two</ul>"
+            f"<table><tr><td>Cell<td>7</table><p>{LONG}</p></article></body></html>")
+    rows = [(i, url, page) for i, url in enumerate(["http://a.example/1", "http://a.example/2", None])]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r["text"] for r in found] == ["\n".join(["Title", "By Ann Lee", LONG, "One", "Two", "Cell", "7", LONG])] * 3
+
+
 def made_up_vectors(count, width=8):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(count // 10, width))
