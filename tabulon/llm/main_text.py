@@ -1,7 +1,9 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one host share a template. Each page is parsed on its own first: every
-container gets a score for the running text it holds. The best few are put forward under a generalised path of tags and classes. Spark adds up the
+container gets a score for the running text it holds, which counts less with every level
+further out, so that the smallest container with nearly all of it wins. The best few are
+put forward under a generalised path of tags and classes. Spark adds up the
 scores per host and path. In a second pass the winning path of the host decides which
 container is the article; a page without it falls back to its own best container.
 
@@ -48,6 +50,9 @@ _CLOSES_LIKE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("t
 _CONTAINERS = frozenset("article body center div html main section".split())
 _ARTICLES = frozenset(("article", "main"))
 _SCRAP = 25
+#: What running text counts for the next container outwards, and for one around an article.
+_OUTWARDS = 0.8
+_AROUND_ARTICLE = 0.5
 _PUT_FORWARD = 3
 
 
@@ -172,11 +177,18 @@ def container_scores(page: PageParser, blocks: list[_Block], texts: list[str]) -
     held: dict[int, float] = {}
     for block, text in zip(blocks, texts):
         value = _running_text(page, block, text)
+        # Parts of an article count no more than the article.
+        within_article = any(page.tags[number] in _ARTICLES for number in block.within)
         for number in reversed(block.within):
             tag = page.tags[number]
             if number and tag not in _CONTAINERS:
                 continue
             held[number] = held.get(number, 0) + value
+            if tag in _ARTICLES:
+                value *= _AROUND_ARTICLE
+                within_article = False
+            elif not within_article:
+                value *= _OUTWARDS
     scores: dict[str, float] = {}
     for number, score in held.items():
         scores[page.paths[number]] = max(score, scores.get(page.paths[number], 0))

@@ -229,6 +229,15 @@ def test_articles_keep_lists_tables_and_bylines(spark):
     assert [r["text"] for r in found] == ["\n".join(["Title", "By Ann Lee", LONG, "One", "Two", "Cell", "7", LONG])] * 3
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_boilerplate_of_any_class_is_left_out(spark, tag):
+    box = "<div class='box'><p>Our offer of the week is a made-up one.</p></div>"
+    rows = [(i, f"http://a.example/{i}", f"<body>{box if i < 3 else ''}<{tag} class='x'><h1>T</h1><p>{LONG}</p><p>{LONG}</p></{tag}></body>")
+            for i in range(4)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r["text"] for r in found] == [f"T\n{LONG}\n{LONG}"] * 4
+
+
 def made_up_vectors(count, width=8):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(count // 10, width))
