@@ -8,7 +8,8 @@ scores per host and path. In a second pass the winning path of the host decides
 container is the article; a page without it falls back to its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are recognised by tag, role or class and never count as text.
+comments are recognised by tag, role or class and never count as text. A class can mislead:
+a container with the page's articles or most of its running text is kept whatever its class.
 
 Defined results: a null or empty page, or one without text, gives an empty text. A
 page without a host is judged by itself. Rows may repeat.
@@ -41,7 +42,7 @@ DROPPED_WORDS = frozenset(
     "popup promo promoted related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
 #: Class names that say what a container has or lacks, not what it is.
-_ABOUT = re.compile(r"(has|with|no|without|is)[-_]", re.I)
+_ABOUT = re.compile(r"(.*[-_])?(has|with|no|without|is)[-_]", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _STARTS_BLOCK_IN_P = BLOCK_TAGS
@@ -49,6 +50,9 @@ _CLOSES_LIKE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("t
 #: Tags that can hold a whole article; all others hold a single text, list or table.
 _CONTAINERS = frozenset("article body center div html main section".split())
 _ARTICLES = frozenset(("article", "main"))
+_IN_HEAD = frozenset("base head link meta noscript script style template title".split())
+#: Readers may write more than the author did.
+_READERS = frozenset("comment comments disqus replies respond".split())
 _SCRAP = 25
 #: What running text counts for the next container outwards, and for one around an article.
 _OUTWARDS = 0.8
@@ -74,11 +78,14 @@ class PageParser(HTMLParser):
         self.blocks: list[_Block] = []
         self.paths: list[str] = [""]
         self.tags: list[str] = [""]
+        self.doubtful: dict[int, bool] = {}  # containers to drop unless they hold the article; whether readers write there
         self._open: list[tuple[str, int, bool]] = []  # tag, container number, dropped
         self._links = 0
         self._current: _Block | None = None
 
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag == "a":
             self._links += 1
         if tag == "br":
@@ -94,7 +101,12 @@ class PageParser(HTMLParser):
                 self._open.pop()
             if self._open and self._open[-1][0] in _CLOSES_LIKE.get(tag, ()):
                 self._open.pop()
-        dropped = (self._open[-1][2] if self._open else False) or self._is_dropped(tag, attrs)
+        dropped = self._open[-1][2] if self._open else False
+        if not dropped and self._is_dropped(tag, attrs):
+            words = self._dropped_words(tag, attrs)
+            dropped = tag not in BLOCK_TAGS or self._is_dropped_for_sure(tag, attrs)
+            if not dropped:
+                self.doubtful[len(self.paths)] = not words.isdisjoint(_READERS)
         parent = self.paths[self._open[-1][1]] if self._open else ""
         self.paths.append(f"{parent}>{_general_name(tag, attrs)}")
         self.tags.append("" if dropped else tag)
@@ -121,7 +133,14 @@ class PageParser(HTMLParser):
     def unknown_decl(self, data):
         pass
 
+    def _leave_head(self) -> None:
+        """The end tag of the head may be missing; anything that cannot stand in it ends it."""
+        if self._open and self._open[-1][0] == "head":
+            self._open.pop()
+
     def _add(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if self._open and self._open[-1][2]:
             return
         if self._current is None:
@@ -135,18 +154,26 @@ class PageParser(HTMLParser):
             self._current.linked += len(data)
 
     def _is_dropped(self, tag, attrs) -> bool:
-        inside = any(name in ("article", "main") for name, _, _ in self._open)
-        if tag in DROPPED_TAGS or tag == "header" and not inside:
+        return self._is_dropped_for_sure(tag, attrs) or tag == "form" or bool(self._dropped_words(tag, attrs))
+
+    def _is_dropped_for_sure(self, tag, attrs) -> bool:
+        inside = any(name in _ARTICLES for name, _, _ in self._open)
+        if tag != "form" and tag in DROPPED_TAGS or tag == "header" and not inside:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true" or (values.get("role") or "") in DROPPED_ROLES:
             return True
-        if "display:none" in (values.get("style") or "").replace(" ", ""):
-            return True
+        return "display:none" in (values.get("style") or "").replace(" ", "")
+
+    def _dropped_words(self, tag, attrs) -> set[str]:
+        """Words in the class and id that tell of something other than the article."""
+        if not attrs or tag in ("html", "body", "article", "main"):
+            return set()
+        values = dict(attrs)
         names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
-        return any(word.lower() in DROPPED_WORDS for name in names if not _ABOUT.match(name) for word in _WORDS.findall(name))
+        return {word.lower() for name in names if not _ABOUT.match(name) for word in _WORDS.findall(name)} & DROPPED_WORDS
 
 
 def _general_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -162,9 +189,25 @@ def parse(html: str | None) -> tuple[PageParser, list[_Block], list[str]]:
     parser.close()
     texts = [" ".join("".join(block.parts).split()) for block in parser.blocks]
     kept = [(block, text) for block, text in zip(parser.blocks, texts) if text]
+    if parser.doubtful:
+        dropped = _without_article(parser, kept)
+        kept = [(block, text) for block, text in kept if dropped.isdisjoint(block.within)]
     return parser, [block for block, _ in kept], [text for _, text in kept]
 
 
+def _without_article(page: PageParser, blocks: list[tuple[_Block, str]]) -> set[int]:
+    """The doubtful containers that do not hold most of what is likely to be the article."""
+    readers = {number for number, theirs in page.doubtful.items() if theirs}
+    texts = [(_running_text(page, block, text), block.within) for block, text in blocks]
+    authors = [(value, within) for value, within in texts if readers.isdisjoint(within)]
+    articles = [(value, within) for value, within in authors if any(page.tags[number] in _ARTICLES for number in within)]
+    total = sum(value for value, _ in texts)
+    # Articles count first, but a page may use them for teasers, or have all its text where readers seem to write.
+    likely = next(part for part in (articles, authors, texts) if 5 * sum(value for value, _ in part) >= total)
+    most = sum(value for value, _ in likely) / 2
+    return {number for number in page.doubtful if sum(value for value, within in likely if number in within) <= most}
+
+
 def _running_text(page: PageParser, block: _Block, text: str) -> int:
     """Characters of running text: none for headings, links and scraps outside paragraphs."""
     if block.heading or len(text) < _SCRAP and page.tags[block.within[-1]] != "p":

@@ -238,6 +238,19 @@ def test_boilerplate_of_any_class_is_left_out(spark, tag):
     assert [r["text"] for r in found] == [f"T\n{LONG}\n{LONG}"] * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><p>{}</p></body></html>",
+    "<html><head><title>T</title><meta charset='utf-8'><p>{}</p></html>",
+    "<body><div class='content sidebar-right'><article><p>{}</p></article></div><div class='sidebar'><p>A made-up text at the side.</p></div></body>",
+    "<body><div class='content-with-sidebar'><p>{}</p></div></body>",
+    "<body><form id='page'><div class='main-menu-left'><p>{}</p></div></form></body>",
+    "<body><div class='content sidebar-right'><article><p>{}</p></article></div><div class='comments'><article><p>A comment. {}</p></article></div></body>",
+    "<body><article><p>{}</p></article><div class='comments'><article><p>A made-up comment. {}</p></article></div></body>",
+])
+def test_articles_in_misleading_containers_are_kept(page):
+    assert main_text.article_text(page.replace("{}", LONG), None) == LONG
+
+
 def made_up_vectors(count, width=8):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(count // 10, width))
