@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm import jobs, language_id, mixing, near_duplicates
 from tabulon.llm.staging import staged
+from tabulon.operators.row_index import with_row_index
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,15 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat both id and text count as one document; rows that share only an id do not.
     """
-    found = near_duplicates.near_duplicates(docs)
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = staged(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if not repeated.take(1):
-        return kept
-    again = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    once = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
-    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
+    key, rows = "doc_id", docs
+    if docs.groupBy("doc_id").count().where("count > 1").take(1):
+        # The ids do not tell the rows apart, so places in the order of the ids stand in for them.
+        key = "place_by_id"
+        once = staged(docs.dropDuplicates(["doc_id", "text"]), "documents-once")
+        rows, _ = with_row_index(once, [F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")], name=key)
+    found = near_duplicates.near_duplicates(rows, doc_id=key)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm import (
-    jobs, language_id, license_scan, main_text, mixing, near_duplicates, packing, sharding, token_files, top_scores,
+    jobs, language_id, license_scan, main_text, mixing, near_duplicates, packing, sharding, stages, token_files, top_scores,
     vector_duplicates,
 )
 from tabulon.llm.huffman import Codebook, code_lengths
@@ -53,6 +53,14 @@ def test_near_duplicates_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_the_near_copy_among_rows_with_one_id_is_dropped(spark):
+    rng = random.Random(6)
+    first, other, third = (made_up_text(rng, 60) for _ in range(3))
+    rows = [(1, first), (5, first + " end"), (5, other), (5, other), (7, other + " end"), (None, third), (None, third + " end")]
+    kept = stages.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert len(kept) == 3 and {(1, first), (5, other)} < {tuple(r) for r in kept}
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
