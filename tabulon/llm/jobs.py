@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm import (
     language_id, license_scan, main_text, mixing, near_duplicates, packing, sharding, token_files, top_scores,
-    vector_duplicates,
+    vector_duplicates, web_archives, whitening,
 )
 from tabulon.llm.license_notices import NOTICES
 from tabulon.llm.staging import staged
@@ -131,3 +131,17 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many near duplicates each vector has, and the group it belongs to."""
     found = vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every vector, in steps of a 256th."""
+    rows = read_table(spark, folder, "embeddings").where(top_scores.usable("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("bigint"))
+    return whitening.whiten(rows.select("vec_id", steps.alias("vector")))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every web page to web archives and describe the records read back from them."""
+    packages = web_archives.write_packages(read_table(spark, folder, "pages"), scratch_path(spark, "web-archives"))
+    return web_archives.read_packages(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
