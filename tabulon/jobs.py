@@ -7,6 +7,7 @@ put them under a fresh folder in the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,16 @@ from tabulon.plans import (
 )
 from tabulon.functions import rules
 from tabulon.session import scratch_path
+from tabulon.sources import workbooks
+from tabulon.sources.batches import read_batches, write_batch
 from tabulon.sources.csv_io import read_csv_strings
 from tabulon.sources.tables import read_table
 from tabulon.streaming import invoices as invoice_streams
 from tabulon.streaming import transfusions as transfusion_streams
 from tabulon.streaming.common import table_stream
 
+log = logging.getLogger(__name__)
+
 
 def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "invoice_lines")
@@ -216,9 +221,11 @@ def global_row_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """The hospital workbooks directly in the incoming folder; fails on a legacy .xls."""
+    """The hospital workbooks directly in the incoming folder; warns of every legacy .xls, which no job can read."""
     found = extracts.file_discovery(read_table(spark, folder, "workbook_files"))
-    return extracts.require_no_legacy_workbooks(found)
+    for name in workbooks.legacy_workbooks(found):
+        log.warning("legacy workbook, convert it to .xlsx: %s", name)
+    return found
 
 
 # --- invoice reports ------------------------------------------------------------
@@ -289,10 +296,17 @@ def dashboard_changes_since(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every extracted line into a new current-lines table and read it back."""
-    table = invoice_reports.current_lines_table(spark, scratch_path(spark, "current-lines"))
-    invoice_reports.merge_latest_lines(table, _invoice_lines(spark, folder))
-    return table.read()
+    """Merge every extracted line into a new table of extracts and read the current lines from it."""
+    path = scratch_path(spark, "line-extracts")
+    write_batch(_invoice_lines(spark, folder), path)
+    return invoice_reports.current_lines(spark, path)
+
+
+def invoice_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every extracted line into a new table of extracts; return all versions with the time they were current."""
+    path = scratch_path(spark, "line-extracts")
+    write_batch(_invoice_lines(spark, folder), path)
+    return invoice_reports.line_history(read_batches(spark, path))
 
 
 def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +374,7 @@ def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfusion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit over the listed workbooks, whose rows are the transfusions table."""
-    listed = extracts.require_no_legacy_workbooks(
+    listed = workbooks.require_xlsx(
         extracts.file_discovery(read_table(spark, folder, "workbook_files")))
     return audit.run_transfusion_audit(
         _transfusions(spark, folder), listed.where("format = 'xlsx'"), scratch_path(spark, "transfusion-audit"))
@@ -385,11 +399,10 @@ def customer_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream invoice lines into the table of current lines; return the table."""
+    """Stream invoice lines into a table of extracts; return the current lines."""
     root = scratch_path(spark, "upsert-stream")
-    table = invoice_reports.current_lines_table(spark, f"{root}/current-lines")
-    invoice_streams.upsert_stream(table_stream(spark, folder, "invoice_lines"), table, f"{root}/checkpoint")
-    return table.read()
+    invoice_streams.upsert_stream(table_stream(spark, folder, "invoice_lines"), f"{root}/extracts", f"{root}/checkpoint")
+    return invoice_reports.current_lines(spark, f"{root}/extracts")
 
 
 def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +410,7 @@ def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
     root = scratch_path(spark, "daily-revenue-stream")
     lines = table_stream(spark, folder, "invoice_lines")
     invoice_streams.daily_revenue_stream(lines, f"{root}/closed", f"{root}/snapshots", f"{root}/checkpoint")
+    invoice_streams.close_open_days(spark, f"{root}/closed", f"{root}/snapshots")
     return invoice_streams.daily_revenue_result(spark, f"{root}/snapshots")
 
 

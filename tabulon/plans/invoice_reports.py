@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import codes, money, rules
 from tabulon.operators.latest import latest_per_key
 from tabulon.plans import invoice
-from tabulon.sources.versioned import LatestRowsTable
+from tabulon.sources.batches import read_batches
 
 
 def _c(name: str) -> Column:
@@ -293,16 +293,25 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["line_id"], "extracted_at")
 
 
-def current_lines_table(spark, root: str) -> LatestRowsTable:
-    """The table of current invoice lines: the latest extraction of each ``line_id``."""
-    return LatestRowsTable(spark, root, ["line_id"], "extracted_at")
+def current_lines(spark: SparkSession, extracts_path: str) -> DataFrame:
+    """The current lines from a table of extracts (``sources.batches``), merged in any order."""
+    return latest_lines(read_batches(spark, extracts_path))
 
 
-def merge_latest_lines(table: LatestRowsTable, batch: DataFrame, batch_id: int | None = None,
-                       writer: str = "") -> None:
-    """Upsert a batch of extracted lines into the current-lines table.
+def line_history(extracts: DataFrame) -> DataFrame:
+    """Every version of each line, with the time from which and the time until which it was current.
 
-    A stored line is replaced only by a later extraction; re-applying a batch,
-    or an older one, leaves the same rows. The merge writes only the batch.
+    ``extracts`` may repeat and come in any order. Extractions in a row that agree in all other
+    columns are one version, so a late one can split a version that was read before.
     """
-    table.merge(batch, batch_id, writer)
+    by_time = Window.partitionBy("line_id").orderBy("extracted_at")
+    values = F.struct(*[c for c in extracts.columns if c not in ("line_id", "extracted_at")])
+    changed = F.lag("extracted_at").over(by_time).isNull() | ~F.lag(values).over(by_time).eqNullSafe(values)
+    versions = extracts.withColumn("__changed", changed).where("__changed").drop("__changed")
+    return versions.withColumn("valid_to", F.lead("extracted_at").over(by_time)).withColumnRenamed("extracted_at", "valid_from").select(
+        *[c for c in extracts.columns if c != "extracted_at"], "valid_from", "valid_to")
+
+
+def lines_known_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The lines of ``line_history`` as they were known at ``moment``."""
+    return history.where((_c("valid_from") <= moment) & (_c("valid_to").isNull() | (_c("valid_to") > moment))).drop("valid_from", "valid_to")

@@ -73,6 +73,12 @@ def filesystem(uri: str):
     return pafs.LocalFileSystem(), uri[len("file:"):] if uri.startswith("file:") else uri
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its file system, to look at folders as Spark sees them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_bytes(uri: str, data: bytes) -> None:
     """Write a small file to a local or cluster file system path."""
     filesystem_, path = filesystem(uri)

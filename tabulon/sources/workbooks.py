@@ -6,10 +6,9 @@ Scanning lists the workbooks directly inside a folder (exact, case-sensitive
 with ``mapInArrow``. Decoding is the expensive step, so the decoded rows are
 checkpointed once and every later output reads the checkpoint.
 
-Exporting writes one workbook per group and page with ``applyInArrow``: a
-task holds one page (at most a sheet's worth of rows), writes it under a
-temporary name and renames it into place, so a retried task never leaves a
-half-written workbook.
+Exporting writes one workbook per group and page: a task writes the sorted rows
+of a page as they come, under a temporary name, and renames the file into place, so a
+retried task never leaves a half-written workbook.
 
 Executors must be able to import this package.
 """
@@ -17,13 +16,16 @@ Executors must be able to import this package.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions import labs, rules
+from tabulon.session import filesystem as open_filesystem
 from tabulon.session import scratch_path, ship_package
 from tabulon.sources import xlsx
 
@@ -67,13 +69,16 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def require_xlsx(workbooks: DataFrame) -> DataFrame:
-    """Fail clearly when a listing holds a legacy ``.xls`` workbook; otherwise return it."""
-    found = workbooks.where(F.col("format") == "xls")
-    legacy = [r["path"] for r in found.select("path").limit(5).collect()]
-    if legacy:
-        raise ValueError(f"{found.count()} legacy .xls workbooks cannot be read, convert them to .xlsx: {legacy}")
-    return workbooks
+def legacy_workbooks(listing: DataFrame) -> list[str]:
+    """Names of all legacy ``.xls`` workbooks in a listing."""
+    return [row["file_name"] for row in listing.where("format = 'xls'").select("file_name").orderBy("file_name").collect()]
+
+
+def require_xlsx(listing: DataFrame) -> DataFrame:
+    """Fail and name every legacy ``.xls`` workbook when a listing holds any; otherwise return it."""
+    if legacy := legacy_workbooks(listing):
+        raise ValueError(f"{len(legacy)} legacy .xls workbooks cannot be read, convert them to .xlsx: {', '.join(legacy)}")
+    return listing
 
 
 def _decoder(columns: Sequence[str]):
@@ -123,23 +128,21 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         conf.set("spark.sql.files.openCostInBytes", saved)
 
 
-def _writer(out_dir: str, group: str, header: Sequence[str], labels: dict[str, str]):
-    def write(table: pa.Table) -> pa.Table:
-        from tabulon.session import filesystem as open_filesystem
-
-        table = table.sort_by("row_index")
-        key = table.column(group)[0].as_py()
-        page = table.column("page")[0].as_py()
+def _writer(out_dir: str, header: Sequence[str], labels: dict[str, str]):
+    """Writes each run of rows with the same group and page as a workbook, while the rows pass by."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_filesystem(out_dir)
-        folder = f"{root}/{str(key).replace('/', '_')}"
-        filesystem.create_dir(folder, recursive=True)
-        final = f"{folder}/{page}.xlsx"
-        temporary = f"{folder}/.{page}.{uuid.uuid4().hex}.tmp"
-        columns = [table.column(c).to_pylist() for c in header]
-        with filesystem.open_output_stream(temporary) as stream:
-            written = xlsx.write_workbook(stream, page, [labels.get(c, c) for c in header], zip(*columns))
-        filesystem.move(temporary, final)
-        return pa.table({group: [key], "page": [page], "row_count": [written], "path": [final]})
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        for (key, page), cells in groupby(rows, key=itemgetter(0, 1)):
+            folder = f"{root}/{str(key).replace('/', '_')}"
+            filesystem.create_dir(folder, recursive=True)
+            final = f"{folder}/{page}.xlsx"
+            temporary = f"{folder}/.{page}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(temporary) as stream:
+                written = xlsx.write_workbook(stream, page, [labels.get(c, c) for c in header], map(itemgetter(slice(2, None)), cells))
+            filesystem.move(temporary, final)
+            yield pa.RecordBatch.from_pydict(
+                {"group": pa.array([key], pa.string()), "page": [page], "row_count": [written], "path": [final]})
 
     return write
 
@@ -149,15 +152,17 @@ def export_workbooks(rows: DataFrame, group: str, out_dir: str, columns: Sequenc
     """Write one workbook per ``group`` value and ``page`` under ``out_dir/<group>/<page>.xlsx``.
 
     ``rows`` must carry ``group``, ``page`` and ``row_index``; each workbook
-    holds ``row_index`` then ``columns``, headed by ``labels`` where given.
+    holds ``row_index`` then ``columns``, headed by ``labels`` where given. Spark sorts the rows
+    and a task writes them as they come, so its memory does not grow with the sheet.
     Returns the manifest: group, page, row count and path of every workbook. The files are
     written once, before this returns; reading the manifest does not write them again.
     """
     ship_package(rows.sparkSession)
     header = ["row_index", *columns]
     manifest = f"`{group}` string, page string, row_count bigint, path string"
-    written = rows.select(group, "page", *header).groupBy(group, "page").applyInArrow(
-        _writer(out_dir, group, header, dict(labels or {})), manifest)
+    ordered = rows.select(F.col(group).cast("string").alias("group"), "page", *header) \
+        .repartition("group", "page").sortWithinPartitions("group", "page", "row_index")
+    written = ordered.mapInArrow(_writer(out_dir, header, dict(labels or {})), "group string, page string, row_count bigint, path string")
     path = scratch_path(rows.sparkSession, "workbook-manifest")
-    written.write.parquet(path)
+    written.withColumnRenamed("group", group).write.parquet(path)
     return rows.sparkSession.read.schema(manifest).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.plans import transfusion
-from tabulon.streaming.common import latest_state, run_until_caught_up, state_table, write_state
+from tabulon.streaming.common import latest_state, run_until_caught_up, write_state
 
 PATIENT_KEYS = ["hospital", "patient_id"]
 
@@ -19,14 +19,13 @@ def summary_stream(rows: DataFrame, state_path: str, checkpoint: str) -> None:
     """
     per_patient = transfusion.audit_rows(rows).groupBy("hospital", "patient_id").agg(
         *transfusion.class_count_aggs())
-    table = state_table(rows.sparkSession, state_path, PATIENT_KEYS)
-    writer = per_patient.writeStream.outputMode("update").foreachBatch(write_state(table, checkpoint))
+    writer = per_patient.writeStream.outputMode("update").foreachBatch(write_state(state_path, checkpoint))
     run_until_caught_up(writer, checkpoint)
 
 
 def summary_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The hospital summary from the latest counts of every (hospital, patient)."""
-    state = latest_state(state_table(spark, state_path, PATIENT_KEYS))
+    state = latest_state(spark, state_path, PATIENT_KEYS)
     counts = [c for c in transfusion.SUMMARY_COLUMNS[1:-1] if not c.startswith("all_")]
     summary = state.groupBy("hospital").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts],

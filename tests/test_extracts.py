@@ -4,11 +4,14 @@ import os
 import tempfile
 
 import pytest
+from frames import data_dir
 from pyspark.sql import functions as F
 
+from tabulon import jobs
 from tabulon.functions import rules
 from tabulon.operators.row_index import with_row_index
 from tabulon.plans import extracts
+from tabulon.sources import workbooks
 from tabulon.sources.csv_io import read_csv_strings, write_csv_extract
 
 # Made-up text values that are hard to carry through CSV.
@@ -103,9 +106,21 @@ def test_file_discovery_rules(spark):
     ], "file_path string, file_name string")
     found = {r["file_name"]: (r["format"], r["hospital"]) for r in extracts.file_discovery(listing).collect()}
     assert found == {"Şişli Etfal.xlsx": ("xlsx", "Şişli Etfal"), "selvili devlet.xlsx": ("xlsx", "selvili devlet")}
-    extracts.require_no_legacy_workbooks(extracts.file_discovery(listing))
+    workbooks.require_xlsx(extracts.file_discovery(listing))
     legacy = listing.unionByName(spark.createDataFrame([("incoming/eski.xls", "eski.xls")], listing.schema))
     rows = {r["file_name"]: r["format"] for r in extracts.file_discovery(legacy).collect()}
     assert rows["eski.xls"] == "xls"
-    with pytest.raises(ValueError, match="legacy .xls"):
-        extracts.require_no_legacy_workbooks(extracts.file_discovery(legacy))
+
+
+def test_legacy_workbooks_are_listed_but_not_read(spark, tmp_path, caplog):
+    names = ["Merkez.xlsx", *(f"eski {i}.xls" for i in range(7))]  # made-up folder listing
+    spark.createDataFrame([(f"incoming/{name}", name) for name in names], "file_path string, file_name string") \
+        .write.parquet(str(tmp_path / "workbook_files.parquet"))
+    spark.read.parquet(f"{data_dir('odd')}/transfusions.parquet").limit(3).write.parquet(str(tmp_path / "transfusions.parquet"))
+    found = jobs.file_discovery(spark, str(tmp_path))
+    assert sorted((r["file_name"], r["format"], r["hospital"]) for r in found.collect()) == sorted(
+        (name, name.rsplit(".")[-1], name.rsplit(".")[0]) for name in names)
+    assert all(name in caplog.text for name in names[1:])
+    with pytest.raises(ValueError) as error:
+        jobs.transfusion_audit(spark, str(tmp_path))
+    assert all(name in str(error.value) for name in names[1:])

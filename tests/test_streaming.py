@@ -2,12 +2,13 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.plans import invoice, invoice_reports, transfusion
-from tabulon.sources.versioned import LatestRowsTable
+from tabulon.sources.batches import read_batches, write_batch
 from tabulon.streaming import invoices, transfusions
 
 
@@ -35,7 +36,7 @@ def test_transfusion_summary_stream_restarts(spark):
     got = {r["hospital"]: r.asDict() for r in transfusions.summary_from_state(spark, f"{work}/state").collect()}
     want = {r["hospital"]: r.asDict() for r in transfusion.hospital_summary(rows).collect()}
     assert got == want
-    assert len(os.listdir(f"{work}/state/deltas")) == 4  # one per file, none from the restart
+    assert len(os.listdir(f"{work}/state")) == 4  # one per file, none from the restart
 
 
 def test_dashboard_stream_with_late_lines(spark):
@@ -65,77 +66,79 @@ def test_upsert_stream_and_replayed_batches(spark):
     for i, name in enumerate(reversed(files)):
         os.link(f"{staged}/{name}", f"{inbox}/part-{i}.parquet")
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-    table = invoice_reports.current_lines_table(spark, f"{work}/current")
-    table.compact_after = 2
-    invoices.upsert_stream(stream, table, f"{work}/ck")
+    invoices.upsert_stream(stream, f"{work}/extracts", f"{work}/ck")
     latest = invoice_reports.latest_lines(rows)
-    assert table.read().exceptAll(latest).count() == 0 and latest.exceptAll(table.read()).count() == 0
-    invoice_reports.merge_latest_lines(table, rows.where(F.col("line_id") % 2 == 0))  # replay an old batch
-    assert table.read().exceptAll(latest).count() == 0 and table.read().count() == latest.count()
-    table.compact()
-    assert table.read().exceptAll(latest).count() == 0 and table.read().count() == latest.count()
+
+    def current():
+        return invoice_reports.current_lines(spark, f"{work}/extracts")
+
+    assert current().exceptAll(latest).count() == 0 and latest.exceptAll(current()).count() == 0
+    write_batch(rows.where(F.col("line_id") % 2 == 0), f"{work}/extracts")  # an old batch again
+    assert current().exceptAll(latest).count() == 0 and current().count() == latest.count()
 
 
 def test_daily_revenue_counts_and_drops(spark):
-    folder = data_dir("odd")
     work = tempfile.mkdtemp(prefix="stream-")
     rows, staged, files = _split_into_files(spark, "invoice_lines", 4, "extracted_at")
     inbox = tempfile.mkdtemp(prefix="inbox-")
-    for i, name in enumerate(files):
+    for i, name in enumerate(files[:3]):  # without the last lines some days stay open
         os.link(f"{staged}/{name}", f"{inbox}/part-{i}.parquet")
+        os.utime(f"{inbox}/part-{i}.parquet", (i, i))  # files arrive in the order of extraction
     lines = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
     invoices.daily_revenue_stream(lines, f"{work}/closed", f"{work}/snap", f"{work}/ck")
     result = invoices.daily_revenue_result(spark, f"{work}/snap")
-    raw = spark.read.parquet(f"{folder}/invoice_lines.parquet")
+    raw = spark.read.parquet(inbox)
     total = result.agg(F.sum("lines"), F.sum("late_dropped")).collect()[0]
     late = raw.where(F.col("extracted_at") >= F.date_add(F.to_date("enter_date"), 8).cast("timestamp_ntz")).count()
     assert total[0] == raw.count() - late
     assert total[1] <= late
-    closed = spark.read.parquet(f"{work}/closed")
-    assert closed.count() > 0
-    assert closed.groupBy("day", "category").count().where("count > 1").count() == 0  # each closes once
-
+    closed_before = read_batches(spark, f"{work}/closed").count()
+    for _ in range(2):  # ending the stream twice changes nothing
+        invoices.close_open_days(spark, f"{work}/closed", f"{work}/snap")
+        closed = read_batches(spark, f"{work}/closed")
+        assert 0 < closed_before < closed.count()
+        # Each day closes once, with what the final result holds.
+        fixed = ["day", "category", "lines", "revenue"]
+        assert closed.select(fixed).exceptAll(result.select(fixed)).count() == 0 and closed.count() == result.count()
 
-def test_two_writers_and_replays_share_a_table(spark):
-    rows = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
-    work = tempfile.mkdtemp(prefix="table-")
-    table = invoice_reports.current_lines_table(spark, f"{work}/current")
-    evens, odds = rows.where(F.col("line_id") % 2 == 0), rows.where(F.col("line_id") % 2 == 1)
-    invoice_reports.merge_latest_lines(table, evens, 0, "first")
-    invoice_reports.merge_latest_lines(table, odds, 0, "second")      # same batch id, other writer
-    invoice_reports.merge_latest_lines(table, evens, 0, "first")      # replay overwrites its own delta
-    invoice_reports.merge_latest_lines(table, rows.limit(10))         # a plain merge adds a delta
-    assert len(os.listdir(f"{work}/current/deltas")) == 3
-    latest = invoice_reports.latest_lines(rows)
-    assert table.read().exceptAll(latest).count() == 0 and latest.exceptAll(table.read()).count() == 0
 
-
-def test_batch_replayed_after_a_compaction_is_kept(spark):
+def test_a_replayed_batch_replaces_itself(spark):
     # Made-up versions of three keys.
     rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c")], "id int, version int, v string")
     root = tempfile.mkdtemp(prefix="table-")
-    first, second = (LatestRowsTable(spark, root, ["id"], "version") for _ in range(2))
-    first.merge(rows.where("id = 1"), 0, "first")
-    os.remove(f"{root}/deltas/first-b0/_SUCCESS")  # as if the writer had stopped half-way
-    second.merge(rows.where("id = 2"), 0, "second")
-    second.compact()
-    first.merge(rows.where("id = 1"), 0, "first")
-    second.merge(rows.where("id = 3"), 1, "second")
-    assert sorted(r["id"] for r in first.read().collect()) == [1, 2, 3]
-    first.compact()
-    assert sorted(r["id"] for r in second.read().collect()) == [1, 2, 3]
-
-
-def test_bases_written_at_the_same_time_lose_no_rows(spark):
-    rows = spark.range(4).selectExpr("id", "1 AS version")
+    write_batch(rows, root, "first-0")
+    os.remove(next(f"{root}/batch=first-0/{name}" for name in os.listdir(f"{root}/batch=first-0") if name.endswith(".parquet")))
+    write_batch(rows.where("id = 2"), root, "second-0")
+    write_batch(rows, root, "first-0")  # the writer had stopped half-way
+    assert sorted(r["id"] for r in read_batches(spark, root).collect()) == [1, 2, 2, 3]
+
+
+def test_history_places_late_extracts(spark):
+    # Made-up extracts of two lines: (line, value, day of extraction).
+    schema = "line_id bigint, revenue double, extracted_at timestamp_ntz"
     root = tempfile.mkdtemp(prefix="table-")
-    table = LatestRowsTable(spark, root, ["id"], "version")
-    table.merge(rows.where("id = 0"), 0, "first")
-    seen = table._parts()
-    table.merge(rows.where("id = 1"), 0, "second")
-    table.compact()
-    late = LatestRowsTable(spark, root, ["id"], "version")
-    late._parts = lambda: seen  # this writer listed the table before the second merge
-    late.compact()
-    table.merge(rows.where("id > 1"), 1, "first")
-    assert sorted(r["id"] for r in table.read().collect()) == [0, 1, 2, 3]
+
+    def merge(name, *rows):
+        write_batch(spark.createDataFrame([(i, v, datetime(2024, 1, day)) for i, v, day in rows], schema), root, name)
+
+    def history():
+        found = invoice_reports.line_history(read_batches(spark, root)).collect()
+        return sorted((r["line_id"], r["revenue"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in found)
+
+    merge("a", (1, 5.0, 2), (1, 5.0, 6), (2, None, 3), (2, None, 3))
+    assert history() == [(1, 5.0, 2, None), (2, None, 3, None)]
+    for _ in range(2):  # the late batch splits the version, also if it is merged again
+        merge("b", (1, 7.0, 4), (2, None, 9))
+        assert history() == [(1, 5.0, 2, 4), (1, 5.0, 6, None), (1, 7.0, 4, 6), (2, None, 3, None)]
+    merge("c", (1, 5.0, 1))
+    assert history()[0] == (1, 5.0, 1, 4)
+
+
+def test_history_restates_any_moment(spark):
+    rows = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
+    history = invoice_reports.line_history(rows)
+    for moment in ("2021-06-01 00:00:00", "2023-02-03 04:05:06", "2030-01-01 00:00:00"):
+        at = F.lit(moment).cast("timestamp_ntz")
+        want = invoice_reports.latest_lines(rows.where(F.col("extracted_at") <= at)).drop("extracted_at")
+        got = invoice_reports.lines_known_at(history, at)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()
