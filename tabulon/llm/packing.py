@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.staging import staged
-from tabulon.llm.tokens import END_ID, text_encoder
+from tabulon.llm.tokens import END_ID, text_batches, text_encoder
 from tabulon.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 PARTITION_PIECES = 50_000
 
 _ROUNDS = 8
-_BATCH_TEXTS = 500
 
 
 def token_pieces(
@@ -43,19 +42,17 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, len(batch), _BATCH_TEXTS):
-                part = batch.slice(at, _BATCH_TEXTS)
-                found = []
-                for key, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    ids += end
-                    for piece, first in enumerate(range(0, len(ids), tokens * 4)):
-                        data = ids[first:first + tokens * 4]
-                        found.append((key, piece, first // 4, len(data) // 4, zlib.crc32(data)))
-                columns = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for part in text_batches(batches):
+            found = []
+            for key, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                ids += end
+                for piece, first in enumerate(range(0, len(ids), tokens * 4)):
+                    data = ids[first:first + tokens * 4]
+                    found.append((key, piece, first // 4, len(data) // 4, zlib.crc32(data)))
+            columns = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return rows.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 

@@ -18,20 +18,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.huffman import Codebook, code_lengths
 from tabulon.llm.staging import staged
-from tabulon.llm.tokens import END_ID, text_encoder
+from tabulon.llm.tokens import END_ID, text_batches, text_encoder
 from tabulon.session import ship_package
 
 BLOCK_TOKENS = 1 << 18
 #: Documents in one range of ids, which one task sorts.
 PART_DOCUMENTS = 20_000
 
-_BATCH_TEXTS = 500
-
 
 def write_documents(
     documents: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
@@ -82,16 +81,14 @@ def _encoded(rows: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         totals = np.zeros(1, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), _BATCH_TEXTS):
-                part = batch.slice(at, _BATCH_TEXTS)
-                ids = [found + end for found in encoder.encode(part["text"].to_pylist())]
-                uses = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(totals))
-                uses[:len(totals)] += totals
-                totals = uses
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(map(_narrow, ids), pa.binary()), pa.nulls(len(ids), _ENCODED.field("uses").type)],
-                    schema=_ENCODED)
+        for part in text_batches(batches):
+            ids = [found + end for found in encoder.encode(part["text"].to_pylist())]
+            uses = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(totals))
+            uses[:len(totals)] += totals
+            totals = uses
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array(map(_narrow, ids), pa.binary()), pa.nulls(len(ids), _ENCODED.field("uses").type)],
+                schema=_ENCODED)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pylist(
             [{"doc_id": None, "ids": None, "uses": list(zip(used.tolist(), totals[used].tolist()))}], _ENCODED)
@@ -128,19 +125,19 @@ _BLOCKS = ("part int, block int, tokens bigint, doc_ids array<bigint>, sizes arr
 
 
 def _coder(book: Codebook, bounds: list[int]):
+    edges = np.array(bounds, np.int64)
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder.cache_clear()  # all texts are encoded; the words' memory is free for what follows
-        for batch in batches:
-            for at in range(0, len(batch), _BATCH_TEXTS):
-                part = batch.slice(at, _BATCH_TEXTS)
-                ids = [_wide(planes) for planes in part["ids"].to_pylist()]
-                sizes = np.array([len(found) for found in ids])
-                bits, marks = book.encode(np.concatenate(ids), sizes)
-                ranges = [0 if key is None else int(np.searchsorted(bounds, key)) for key in part["doc_id"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranges, pa.int32()), part["doc_id"], pa.array(sizes, pa.int64()),
-                     pa.array(bits, pa.binary()), pa.array(marks, pa.binary())],
-                    names=["part", "doc_id", "size", "bits", "marks"])
+        for part in text_batches(batches, "ids"):
+            ids = [_wide(planes) for planes in part["ids"].to_pylist()]
+            sizes = np.array([len(found) for found in ids])
+            bits, marks = book.encode(np.concatenate(ids), sizes)
+            keys = pc.fill_null(part["doc_id"], np.iinfo(np.int64).min).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.searchsorted(edges, keys), pa.int32()), part["doc_id"], pa.array(sizes, pa.int64()),
+                 pa.array(bits, pa.binary()), pa.array(marks, pa.binary())],
+                names=["part", "doc_id", "size", "bits", "marks"])
     return code
 
 

@@ -1,41 +1,40 @@
-"""Token ids of whole texts, with the ids of each word looked up once per worker.
+"""Token ids of whole texts, with the ids of common words kept by the worker.
 
 A tokenizer whose file splits text at word borders before merging gives a word the
-same ids wherever it stands. For such files each word of a plain Latin text is
-encoded once, cut by the file's own pattern; every other text, and every other kind
-of tokenizer, is encoded as a whole by the library.
+same ids wherever it stands. For such files the different words of a batch of plain Latin
+texts are encoded once, cut by the file's own pattern; every other text, and every other
+kind of tokenizer, is encoded as a whole by the library. Long texts are cut at white space,
+so that a worker's memory depends neither on the length of a text nor on its words.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 1
+#: Characters of one piece of a text, and of the pieces whose words are looked up together.
+PIECE_CHARS, BATCH_CHARS = 1 << 20, 1 << 21
 
-_KEPT_WORDS = 500_000
+#: Words whose ids are kept, some 50 MB. The common ones come first; once full, others are encoded in each batch.
+_KEPT_WORDS = 250_000
+_KEPT_CHARS = 40
+_POINTS = frozenset(".,;:!?)")
 #: Code points of plain Latin text. Lower case and white space mean the same to Python and
 #: the library there, and no composed form exists. The rest of texts are encoded whole.
 _PLAIN = [(0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)]
 _SPECIAL_MARK = "<|"
+_GAP = re.compile("[ \n]")
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _WORD_END = "</w>"
 
 
-class _WordIds(dict):
-    """Ids by word. A word asked for the first time gets an empty place, to be filled with the batch's other ones."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: dict[str, bytearray] = {}
-
-    def __missing__(self, word: str) -> bytearray:
-        self[word] = self.new[word] = place = bytearray()
-        return place
-
-
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -43,7 +42,7 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_file(path)
-        self._words = _WordIds()
+        self._known: dict[str, bytes] = {}
         self._pattern = None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -60,6 +59,8 @@ class TextEncoder:
                 pre_tokenizers.WhitespaceSplit(),
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ])
+            self._split_ascii = Tokenizer(self._whole.model)  # its bytes stand for themselves
+            self._split_ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             self._plain = np.zeros(0x110000, bool)
             for first, last in _PLAIN:
                 self._plain[first:last + 1] = True
@@ -68,52 +69,106 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text without special tokens; a null text has none."""
-        out: list[bytes] = [b""] * len(texts)
-        found, whole = {}, []
-        if len(self._words) > _KEPT_WORDS:
-            self._words.clear()
+        out: list[list[bytes]] = [[] for _ in texts]
+        held: list[tuple[int, str]] = []
+        chars = 0
         for i, text in enumerate(texts):
-            if text and self._is_plain(text):
-                found[i] = [*map(self._words.__getitem__, text.lower().split())]
-            elif text:
-                whole.append(i)
-        self._learn()
-        for i, ids in found.items():
-            out[i] = b"".join(ids)
-        for i, ids in zip(whole, self._whole.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)):
-            out[i] = np.array(ids.ids, "<u4").tobytes()
-        return out
+            for piece in self._pieces(text or ""):
+                if chars + len(piece) > BATCH_CHARS:
+                    self._encode_pieces(held, out)
+                    held, chars = [], 0
+                held.append((i, piece))
+                chars += len(piece)
+        self._encode_pieces(held, out)
+        return [b"".join(ids) for ids in out]
+
+    def _pieces(self, text: str) -> Iterator[str]:
+        """The text, cut before white space where it is long and the tokenizer does not look across that."""
+        at = 0
+        while self._pattern is not None and len(text) - at > PIECE_CHARS and (gap := _GAP.search(text, at + PIECE_CHARS)):
+            yield text[at:gap.start()]
+            at = gap.start()
+        yield text[at:]
+
+    def _encode_pieces(self, pieces: list[tuple[int, str]], out: list[list[bytes]]) -> None:
+        plain = [bool(piece) and self._is_plain(piece) for _, piece in pieces]
+        words = iter(self._encode_plain([piece for (_, piece), is_plain in zip(pieces, plain) if is_plain]))
+        for (i, piece), is_plain in zip(pieces, plain):
+            out[i].append(next(words) if is_plain else self._encode_whole(piece))
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _is_plain(self, text: str) -> bool:
         if self._pattern is None or _SPECIAL_MARK in text:
             return False
         return bool(self._plain[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].all())
 
-    def _learn(self) -> None:
-        """Fill the places of new words; those with punctuation are cut into the parts the tokenizer sees."""
-        known, new = self._words, self._words.new
-        parts = {word: found for word in new if not word.isalpha() and len(found := self._pattern.findall(word)) > 1}
-        single = [word for word in new if word not in parts]
-        known.new = {}
-        joined = {word: [*map(known.__getitem__, found)] for word, found in parts.items()}
-        new.update(known.new)
-        single += known.new
-        known.new = {}
-        for word, ids in zip(single, self._encode_words(single), strict=True):
-            new[word] += ids
-        for word, ids in joined.items():
-            new[word] += b"".join(ids)
-        known.update(zip(new, map(bytes, new.values())))
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Look up every different word once and lay out the ids by the places of the words."""
+        if not texts:
+            return []
+        words = pc.utf8_split_whitespace(pa.array([text.lower() for text in texts]))
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary.to_pylist())
+        sizes = np.array([len(word) // 4 for word in ids], np.int64)
+        starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.cumsum(counts)
+        places = np.repeat(starts[at] - (ends - counts), counts) + np.arange(counts.sum())
+        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        borders = (4 * np.concatenate([[0], ends])[words.offsets.to_numpy()]).tolist()
+        return [data[a:b] for a, b in zip(borders, borders[1:])]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of different words. Those with punctuation are cut into the parts the tokenizer sees."""
+        known = self._known
+        ids = [*map(known.get, words)]
+        missing = [i for i, found in enumerate(ids) if found is None]
+        parts: list[list[str]] = []
+        new: dict[str, bytes | None] = {}
+        for i in missing:
+            word = words[i]
+            stem = word[:-1]
+            if word.isalpha():
+                found = [word]
+            elif stem.isalpha() and word[-1] in _POINTS:
+                found = [stem, word[-1]]
+            else:
+                found = self._pattern.findall(word)
+            parts.append(found)
+            for part in found:
+                new[part] = known.get(part)
+        for split, ascii_ in ((self._split_ascii, True), (self._split, False)):
+            kind = [word for word, found in new.items() if found is None and word.isascii() == ascii_]
+            new.update(zip(kind, self._encode_words(split, kind), strict=True))
+        for i, found in zip(missing, parts):
+            ids[i] = new[found[0]] if len(found) == 1 else b"".join([new[part] for part in found])
+        if len(known) < _KEPT_WORDS:
+            known.update(item for item in new.items() if len(item[0]) <= _KEPT_CHARS)
+        return ids
+
+    def _encode_words(self, split, words: list[str]) -> list[bytes]:
         if not words:
             return []
-        ids = np.array(self._split.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(split.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self._ends[ids]) + 1
         data, starts = ids.tobytes(), [0, *(ends[:-1] * 4).tolist()]
         return [data[a:b] for a, b in zip(starts, (ends * 4).tolist(), strict=True)]
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_CHARS`` bytes of text; a longer text is a batch of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(sizes + 1)
+        at = 0
+        while at < len(batch):
+            end = int(np.searchsorted(ends, ends[at] - sizes[at] + BATCH_CHARS))
+            yield batch.slice(at, max(1, end - at))
+            at = max(at + 1, end)
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file; kept for its next tasks."""
