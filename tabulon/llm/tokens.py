@@ -22,10 +22,9 @@ END_ID = 1
 #: Characters of one piece of a text, and of the pieces whose words are looked up together.
 PIECE_CHARS, BATCH_CHARS = 1 << 20, 1 << 21
 
-#: Words whose ids are kept, some 50 MB. The common ones come first; once full, others are encoded in each batch.
-_KEPT_WORDS = 250_000
-_KEPT_CHARS = 40
-_POINTS = frozenset(".,;:!?)")
+#: Bytes of words whose ids are kept. The common ones come first; once full, others are encoded in each batch.
+_KEPT_BYTES = 6 << 20
+_POINTS = pa.array([".", ",", ";", ":", "!", "?", ")"])
 #: Code points of plain Latin text. Lower case and white space mean the same to Python and
 #: the library there, and no composed form exists. The rest of texts are encoded whole.
 _PLAIN = [(0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)]
@@ -42,7 +41,7 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self._known = _WordIds(pa.array([""]), np.zeros(0, np.uint32), np.zeros(1, np.int64))
         self._pattern = None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -105,56 +104,59 @@ class TextEncoder:
         return bool(self._plain[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].all())
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        """Look up every different word once and lay out the ids by the places of the words."""
+        """Encode every different part of every different word once and lay out the ids by the places of the words."""
         if not texts:
             return []
         words = pc.utf8_split_whitespace(pa.array([text.lower() for text in texts]))
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        sizes = np.array([len(word) // 4 for word in ids], np.int64)
-        starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        counts = sizes[at]
-        ends = np.cumsum(counts)
-        places = np.repeat(starts[at] - (ends - counts), counts) + np.arange(counts.sum())
-        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
-        borders = (4 * np.concatenate([[0], ends])[words.offsets.to_numpy()]).tolist()
+        parts = self._parts(coded.dictionary)
+        coded_parts = parts.flatten().dictionary_encode()
+        ids, ends = self._part_ids(coded_parts.dictionary).of(coded_parts.indices.to_numpy())
+        by_word = _WordIds(coded.dictionary, ids, np.diff(ends[parts.offsets.to_numpy()]))
+        ids, ends = by_word.of(coded.indices.to_numpy())
+        data, borders = ids.tobytes(), (4 * ends[words.offsets.to_numpy()]).tolist()
         return [data[a:b] for a, b in zip(borders, borders[1:])]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of different words. Those with punctuation are cut into the parts the tokenizer sees."""
+    def _parts(self, words: pa.StringArray) -> pa.ListArray:
+        """Each word as the parts that the tokenizer sees: most are letters alone, or letters and a point."""
+        stem, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+        letters = pc.utf8_is_alpha(words)
+        pointed = pc.and_(pc.utf8_is_alpha(stem), pc.is_in(last, _POINTS))
+        spaced = pc.if_else(letters, words, pc.binary_join_element_wise(stem, last, " "))
+        others = pc.invert(pc.or_(letters, pointed))
+        cut = [" ".join(self._pattern.findall(word)) for word in words.filter(others).to_pylist()]
+        return pc.split_pattern(pc.replace_with_mask(spaced, others, pa.array(cut, pa.string())), " ")
+
+    def _part_ids(self, parts: pa.StringArray) -> _WordIds:
         known = self._known
-        ids = [*map(known.get, words)]
-        missing = [i for i, found in enumerate(ids) if found is None]
-        parts: list[list[str]] = []
-        new: dict[str, bytes | None] = {}
-        for i in missing:
-            word = words[i]
-            stem = word[:-1]
-            if word.isalpha():
-                found = [word]
-            elif stem.isalpha() and word[-1] in _POINTS:
-                found = [stem, word[-1]]
-            else:
-                found = self._pattern.findall(word)
-            parts.append(found)
-            for part in found:
-                new[part] = known.get(part)
-        for split, ascii_ in ((self._split_ascii, True), (self._split, False)):
-            kind = [word for word, found in new.items() if found is None and word.isascii() == ascii_]
-            new.update(zip(kind, self._encode_words(split, kind), strict=True))
-        for i, found in zip(missing, parts):
-            ids[i] = new[found[0]] if len(found) == 1 else b"".join([new[part] for part in found])
-        if len(known) < _KEPT_WORDS:
-            known.update(item for item in new.items() if len(item[0]) <= _KEPT_CHARS)
-        return ids
-
-    def _encode_words(self, split, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        ids = np.array(split.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self._ends[ids]) + 1
-        data, starts = ids.tobytes(), [0, *(ends[:-1] * 4).tolist()]
-        return [data[a:b] for a, b in zip(starts, (ends * 4).tolist(), strict=True)]
+        at = pc.fill_null(pc.index_in(parts, known.words), -1).to_numpy().copy()
+        is_ascii = pc.string_is_ascii(parts).to_numpy(zero_copy_only=False)
+        for split, kind in ((self._split_ascii, is_ascii), (self._split, ~is_ascii)):
+            places = np.flatnonzero((at < 0) & kind)
+            if len(places):
+                new = parts.take(pa.array(places))
+                ids = np.array(split.encode_batch_fast([" ".join(new.to_pylist())], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.flatnonzero(self._ends[ids]) + 1
+                at[places] = len(known.words) + np.arange(len(places))
+                known = _WordIds(pa.concat_arrays([known.words, new]), np.concatenate([known.ids, ids]),
+                                 np.concatenate([known.sizes, np.diff(ends, prepend=0)]))
+        if known.words.nbytes <= _KEPT_BYTES:
+            self._known = known
+        return _WordIds(parts, known.ids, known.sizes[at], known.starts[at])
+
+
+class _WordIds:
+    """The ids of words one after the other, with the number of ids that each word has."""
+
+    def __init__(self, words: pa.StringArray, ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray | None = None):
+        self.words, self.ids, self.sizes = words, ids, sizes
+        self.starts = np.cumsum(sizes) - sizes if starts is None else starts
+
+    def of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places``, and the borders between them."""
+        sizes = self.sizes[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.starts[places] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
