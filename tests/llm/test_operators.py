@@ -4,6 +4,7 @@ import itertools
 import json
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -259,6 +260,29 @@ def test_articles_in_misleading_containers_are_kept(page):
     assert main_text.article_text(page.replace("{}", LONG), None) == LONG
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<body><div class='post'><h1>Title</h1><div class='body'><p>{0}</p><p>{0}</p></div></div></body>", "Title\n{0}\n{0}"),
+    ("<body><div class='post'><p>A lead paragraph.</p><div class='inner'>" + "<p>{0}</p>" * 8 + "</div></div></body>",
+     "A lead paragraph." + "\n{0}" * 8),
+    ("<body><h1>Title</h1><div class='x'><p>{0}</p><p>{0}</p><p>{0}</p></div><p>Some made-up rights are reserved by nobody.</p></body>",
+     "Title\n{0}\n{0}\n{0}"),
+    ("<body><article><p>{0}</p><section class='social-impact'><h2>Impact</h2><p>{0}</p></section>"
+     "<div class='related-stories'><a href='/'>Another made-up story that is worth reading</a></div>"
+     "<div class='newsletter-box'><p>Get our made-up newsletter each week.</p></div></article></body>", "{0}\nImpact\n{0}"),
+])
+def test_articles_come_back_whole(spark, page, want):
+    rows = [(i, f"http://a.example/{i}", page.replace("{0}", LONG)) for i in range(3)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r["text"] for r in found] == [want.replace("{0}", LONG)] * 3
+
+
+def test_deeply_nested_pages_come_back_whole_in_time():
+    page = "".join(f"<div>{LONG} {i} " for i in range(20_000))
+    started = time.process_time()
+    assert main_text.article_text(page, None) == "\n".join(f"{LONG} {i}" for i in range(20_000))
+    assert time.process_time() - started < 10  # by the square of the depth it would take minutes
+
+
 def made_up_vectors(count, width=8):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(count // 10, width))
