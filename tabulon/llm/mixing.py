@@ -5,7 +5,8 @@ Every source gets a share of the words in proportion to its weight, at most
 of all its documents and one more copy of the documents whose hash lies under a
 threshold. The threshold comes from histograms: words are summed per source and
 hash bucket, the bucket where the budget runs out is found, and only that bucket
-is split further, so no document is ever sorted.
+is split further, so no document is ever sorted. A long document at the threshold may leave a
+gap; it is filled with the longest documents that fit, until none does.
 
 Defined results: a null text has no words; a null source is a source of its own;
 an empty table gives an empty mix. Rows that are equal in id and text are taken or
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from tabulon.llm.staging import staged
 
 MAX_REPEATS = 3
-#: Thresholds per source: one for all documents, the others for what fits into the gap it leaves.
-RULES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 _HASH_BITS = 60
 _LEVEL_BITS = 12
+_ANY_SIZE = (1 << 63) - 1
+_RULES = "array<struct<least:bigint,most:bigint,low:bigint,high:bigint>>"
 
 
 def word_count(text: Column) -> Column:
@@ -66,36 +67,58 @@ def mixing_plan(documents: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``documents`` has ``source``, ``size`` and ``hash``; ``sources`` has ``source``,
     ``source_size`` and ``target``. The first rule is a hash threshold for all documents of
-    a source. A long document at the threshold may leave a gap in the budget; the next rules
-    are thresholds for documents that fit into that gap.
+    a source, the others stand for single documents that fill the gap it leaves.
     """
     repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     # Written out first, so that Spark knows how small it is and can send it to the documents.
     state = staged(sources.withColumn("repeats", repeats.cast("bigint")).select(
         "source", "source_size", "target", "repeats",
         (F.col("target") - F.col("repeats") * F.col("source_size")).alias("missing"),
-        F.array().cast("array<struct<most:bigint,threshold:bigint>>").alias("rules"),
+        F.lit(0).cast("bigint").alias("low"), F.lit(True).alias("open"),
     ), "mix-sources")
-    for _ in range(RULES):
-        state = _add_rule(documents, state)
-    return state.select("source", "source_size", "target", "repeats", "rules")
-
-
-def _add_rule(documents: DataFrame, state: DataFrame) -> DataFrame:
-    """Find each source's threshold among the documents that still fit, and what is then missing."""
-    state = state.withColumns({
-        "most": F.floor("missing").cast("bigint"), "low": F.lit(0).cast("bigint"), "open": F.lit(True)})
-    limits = state.select("source", "most", "rules").alias("l")
-    fitting = documents.alias("d").join(limits, F.col("d.source").eqNullSafe(F.col("l.source"))).where(
-        (F.col("size") > 0) & (F.col("size") <= F.col("most"))
-        & ~taken_once_more(F.col("size"), F.col("hash"), F.col("rules"))
-    ).select("d.source", "size", "hash")
     for rest in range(_HASH_BITS - _LEVEL_BITS, -1, -_LEVEL_BITS):
-        state = staged(_split_bucket(fitting, state, rest), "mix-thresholds")
+        state = staged(_split_bucket(documents.where("size > 0"), state, rest), "mix-thresholds")
         if not state.where("open").take(1):
             break
-    rule = F.struct("most", F.col("low").alias("threshold"))
-    return state.withColumn("rules", F.concat("rules", F.array(rule))).drop("most", "low", "open")
+    state = state.withColumn("rules", F.array(_rule(F.lit(0), F.lit(_ANY_SIZE), F.lit(0), F.col("low")))).drop("low", "open")
+    while True:
+        found = staged(_gap_fillers(documents, state), "mix-gaps")
+        if not found.take(1):
+            return state.select("source", "source_size", "target", "repeats", "rules")
+        state = staged(state.alias("s").join(found.alias("f"), F.col("s.source").eqNullSafe(F.col("f.source")), "left").select(
+            "s.source", "source_size", "target", "repeats", F.coalesce("f.left", "missing").alias("missing"),
+            F.concat("rules", F.coalesce("f.more", F.array())).alias("rules")), "mix-sources")
+
+
+def _rule(least: Column, most: Column, low: Column, high: Column) -> Column:
+    """Documents with ``least`` to ``most`` words and a hash from ``low`` to below ``high``."""
+    named = {"least": least, "most": most, "low": low, "high": high}
+    return F.struct(*[value.cast("bigint").alias(name) for name, value in named.items()])
+
+
+def _gap_fillers(documents: DataFrame, state: DataFrame) -> DataFrame:
+    """Per source with documents that still fit: rules for some of them, longest first, and what is then missing.
+
+    One document of each length is looked at, so a source's list is no longer than its gap.
+    """
+    limits = state.select("source", "missing", "rules").alias("l")
+    fitting = documents.alias("d").join(limits, F.col("d.source").eqNullSafe(F.col("l.source"))).where(
+        (F.col("size") > 0) & (F.col("size") <= F.col("missing")) & ~taken_once_more(F.col("size"), F.col("hash"), F.col("rules")))
+    # Rows that repeat are taken together.
+    together = fitting.groupBy("d.source", "size", "hash").agg(F.sum("size").alias("words"), F.max("missing").alias("missing"))
+    one_each = together.where("words <= missing").groupBy("source", "words").agg(
+        F.min(F.struct("size", "hash")).alias("one"), F.max("missing").alias("missing"))
+    longest_first = F.sort_array(F.collect_list(F.struct("words", "one")), asc=False)
+    start = F.struct(F.max("missing").alias("left"), F.array().cast(_RULES).alias("more"))
+
+    def take(held: Column, next_: Column) -> Column:
+        one = next_["one"]
+        rule = _rule(one["size"], one["size"], one["hash"], one["hash"] + 1)
+        return F.when(next_["words"] <= held["left"], F.struct(
+            (held["left"] - next_["words"]).alias("left"), F.concat(held["more"], F.array(rule)).alias("more"))).otherwise(held)
+
+    by_source = one_each.groupBy("source").agg(longest_first.alias("found"), start.alias("start"))
+    return by_source.select("source", F.aggregate("found", F.col("start"), take).alias("taken")).select("source", "taken.*")
 
 
 def _split_bucket(documents: DataFrame, state: DataFrame, rest: int) -> DataFrame:
@@ -122,7 +145,7 @@ def _split_bucket(documents: DataFrame, state: DataFrame, rest: int) -> DataFram
     found = F.col("edge").isNotNull()
     return state.alias("s").join(edges, F.col("s.source").eqNullSafe(F.col("e.source")), "left").select(
         "s.source", "source_size", "target", "repeats",
-        F.when(found, missing).otherwise(F.col("missing")).alias("missing"), "rules", "most",
+        F.when(found, missing).otherwise(F.col("missing")).alias("missing"),
         F.when(found, low).otherwise(F.col("low")).cast("bigint").alias("low"),
         F.coalesce(~fits & F.col("edge.several"), F.lit(False)).alias("open"),
     )
@@ -130,7 +153,7 @@ def _split_bucket(documents: DataFrame, state: DataFrame, rest: int) -> DataFram
 
 def taken_once_more(size: Column, hash_: Column, rules: Column) -> Column:
     """Whether a rule takes one more copy of a document."""
-    return F.exists(rules, lambda rule: (size <= rule["most"]) & (hash_ < rule["threshold"]))
+    return F.exists(rules, lambda rule: size.between(rule["least"], rule["most"]) & (hash_ >= rule["low"]) & (hash_ < rule["high"]))
 
 
 def copies(size: Column, hash_: Column, repeats: Column, rules: Column) -> Column:

@@ -156,13 +156,35 @@ def test_mix_reaches_targets_without_exceeding_repeats(documents):
     joined = sized.collect()
     total = sum(r["size"] for r in joined)
     assert abs(sum(p["target"] for p in plan.values()) - total) < 1e-6 * total
+    assert {source: round(p["target"], 6) for source, p in plan.items()} == plain_targets(joined)
     for source, p in plan.items():
-        assert p["target"] <= 3 * p["source_size"] + 1e-6
-        taken = sum(r["size"] * (p["repeats"] + any(r["size"] <= rule["most"] and r["hash"] < rule["threshold"] for rule in p["rules"]))
-                    for r in joined if r["source"] == source)
-        smallest_left = min([r["size"] for r in joined if r["source"] == source and r["size"]])
+        taken, left = 0, []
+        for r in joined:
+            if r["source"] == source:
+                once_more = any(
+                    rule["least"] <= r["size"] <= rule["most"] and rule["low"] <= r["hash"] < rule["high"] for rule in p["rules"])
+                taken += r["size"] * (p["repeats"] + once_more)
+                left += [r["size"]] if r["size"] and not once_more else []
+                assert p["repeats"] + once_more <= 3
         assert taken <= p["target"] + 1e-6
-        assert p["target"] - taken <= max(0.1 * p["target"], smallest_left, 0.5 * max(r["size"] for r in joined if r["source"] == source))
+        assert p["target"] - taken < min(left, default=1) or not left  # nothing that fits is left out
+
+
+def plain_targets(documents):
+    """Shares of all words by weights 5, 2, 1 in the order of the sources, at most three times a source's words."""
+    sizes = {}
+    for r in documents:
+        sizes[r["source"]] = sizes.get(r["source"], 0) + r["size"]
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+    full: set = set()
+    while True:
+        rest = sum(sizes.values()) - sum(3 * sizes[name] for name in full)
+        share = rest / sum(weights[name] for name in names if name not in full)
+        above = {name for name in names if name not in full and share * weights[name] > 3 * sizes[name]}
+        if not above:
+            return {name: round(float(3 * sizes[name] if name in full else share * weights[name]), 6) for name in names}
+        full |= above
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
