@@ -116,7 +116,7 @@ def learn_prototypes(
         return {}
     shares = rows.sparkSession.createDataFrame(
         [(name, min(1.0, texts_per_language / size)) for name, size in sizes.items()], "lang string, share double")
-    place = F.xxhash64(F.lit("learn"), "doc_id")
+    place = F.xxhash64(F.lit("learn"), "doc_id", "text")
     chosen = rows.join(F.broadcast(shares), "lang").where(
         F.shiftrightunsigned(place, 11).cast("double") / float(1 << 53) <= F.col("share"))
 

@@ -1,6 +1,7 @@
 """The operators as stages of a corpus pipeline.
 
-A stage takes ``(spark, docs, folder)``. All but the last return the columns they got.
+A stage takes ``(spark, docs, folder)``. All but the last return the columns they got, whatever
+their names are.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes:
         return docs
-    found = language_id.predict_language(docs, prototypes, keep={name: F.col(f"`{name}`") for name in docs.columns})
-    found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*[f"`{name}`" for name in docs.columns])
+    # Numbered names, so that none is the same as that of a result.
+    names = {f"column_{i}": name for i, name in enumerate(docs.columns)}
+    found = language_id.predict_language(docs, prototypes, keep={at: F.col(f"`{name}`") for at, name in names.items()})
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(
+        *[F.col("lang_pred" if name == "lang" else at).alias(name) for at, name in names.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,22 +38,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key, rows = "doc_id", docs
     if docs.groupBy("doc_id").count().where("count > 1").take(1):
         # The ids do not tell the rows apart, so places in the order of the ids stand in for them.
-        key = "place_by_id"
+        key = "_".join(["place", *docs.columns])
         once = staged(docs.dropDuplicates(["doc_id", "text"]), "documents-once")
         rows, _ = with_row_index(once, [F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")], name=key)
     found = near_duplicates.near_duplicates(rows, doc_id=key)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
-    return rows.join(dropped, key, "left_anti").select(*docs.columns)
+    return rows.join(dropped, key, "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that the sources' words come near their target weights."""
     sized = jobs.sized_documents(docs)
-    plan = mixing.mixing_plan(sized, jobs.weighted_sources(sized)).select(F.col("source").alias("of"), "repeats", "rules")
-    size, place = mixing.word_count(F.col("text")), mixing.document_hash(F.col("doc_id"), F.col("text"))
+    plan = mixing.mixing_plan(sized, jobs.weighted_sources(sized)).select("source", "repeats", "rules")
+    size, place = mixing.word_count(F.col("doc.text")), mixing.document_hash(F.col("doc.doc_id"), F.col("doc.text"))
     copies = mixing.copies(size, place, F.col("repeats"), F.col("rules"))
-    taken = docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.source").eqNullSafe(F.col("source")))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
