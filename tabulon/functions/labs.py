@@ -57,6 +57,29 @@ def newest_reading(history: Column, label: str, until: Column, hours: int) -> Co
     return F.aggregate(steps, start, step, lambda best: F.struct(best["time"].alias("time"), best["value"].alias("value")))
 
 
+def timed_readings(history: Column, label: str, number: str) -> Column:
+    """All readings in ``history`` as an array of ``lab``, ``time`` and ``number`` text.
+
+    ``label`` and ``number`` are patterns. A reading's time is the nearest one written before it, or
+    null if that is impossible or missing.
+    """
+    # A number is matched without using up its text, as it may belong to the next time.
+    pattern = F.lit(f"({rules.ENTRY_TIME_PATTERN})|({label}) = (?=({number}))")
+    steps = F.arrays_zip(
+        parse_each_day_first(F.regexp_extract_all(history, pattern, F.lit(1))).alias("time"),
+        F.regexp_extract_all(history, pattern, F.lit(2)).alias("lab"),
+        F.regexp_extract_all(history, pattern, F.lit(3)).alias("number"))
+    start = F.struct(F.lit(None).cast("timestamp_ntz").alias("near"),
+                     F.array().cast("array<struct<lab:string,time:timestamp_ntz,number:string>>").alias("found"))
+
+    def step(held: Column, next_: Column) -> Column:
+        reading = F.struct(next_["lab"].alias("lab"), held["near"].alias("time"), next_["number"].alias("number"))
+        return F.when(next_["lab"] == "", F.struct(next_["time"].alias("near"), held["found"].alias("found"))).otherwise(
+            F.struct(held["near"].alias("near"), F.concat(held["found"], F.array(reading)).alias("found")))
+
+    return F.aggregate(steps, start, step, lambda held: held["found"])
+
+
 def mentions(text: Column, needle: str) -> Column:
     """Case-sensitive literal containment; false for null text."""
     return F.coalesce(text.contains(F.lit(needle)), F.lit(False))

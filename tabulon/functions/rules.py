@@ -68,6 +68,9 @@ LAB_VALUE_PATTERN = "{label} = ([0-9]+(?:[.][0-9]+)?)"
 HISTORY_TIME_PATTERN = r"[0-9]+\.[0-9]+.[0-9]+ [0-9]+:[0-9]+"
 # The time that heads an entry of a history, with literal dots.
 ENTRY_TIME_PATTERN = r"[0-9]+[.][0-9]+[.][0-9]+ [0-9]+:[0-9]+"
+# Any lab in a history: letters and digits from a letter on, and a number with a dot or comma.
+ANY_LAB_PATTERN = r"\p{L}[\p{L}\p{Nd}]*"
+LAB_NUMBER_PATTERN = "[0-9]+(?:[.,][0-9]+)?"
 # Evidence older than this many hours is stale.
 STALE_AFTER_HOURS = 24
 

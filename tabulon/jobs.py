@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulon.plans import (
     audit,
+    customers,
     estimates,
     extracts,
     invoice,
     invoice_reports,
     pipelines,
     shopping,
+    stores,
     suggestion,
     transfusion,
 )
@@ -160,6 +162,16 @@ def transfusion_indication_check(spark: SparkSession, folder: str) -> DataFrame:
     return transfusion.indication_check(_transfusions(spark, folder))
 
 
+def lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The lab results in all histories as one table per patient, lab and time."""
+    return transfusion.lab_results(_transfusions(spark, folder))
+
+
+def repeat_transfusion_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated transfusions, and whether a new lab value was read since the one before."""
+    return transfusion.repeat_transfusion_check(_transfusions(spark, folder))
+
+
 def product_class_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per product text: the product classes it falls in, its rows and hospitals."""
     return transfusion.product_class_map(_transfusions(spark, folder))
@@ -324,6 +336,31 @@ def price_at_visit(spark: SparkSession, folder: str) -> DataFrame:
     return shopping.price_at_visit(invoice_reports.latest_lines(_invoice_lines(spark, folder)), _prices(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they buy."""
+    return customers.customer_segments(_invoice_lines(spark, folder))
+
+
+def customer_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer numbers that likely belong to one person despite typing differences."""
+    return customers.customer_duplicates(_invoice_lines(spark, folder))
+
+
+def category_follow_on(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of one category buy from another within 30 days."""
+    return customers.category_follow_on(invoice_reports.latest_lines(_invoice_lines(spark, folder)))
+
+
+def store_unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every store's revenue per day, against the same weekday of the 12 weeks before."""
+    return stores.store_unusual_days(_invoice_lines(spark, folder))
+
+
+def store_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and day: how many orders wait for delivery at once."""
+    return stores.store_open_orders(invoice_reports.latest_lines(_invoice_lines(spark, folder)))
+
+
 # --- estimates --------------------------------------------------------------------
 
 def approx_patients_per_hospital(spark: SparkSession, folder: str) -> DataFrame:

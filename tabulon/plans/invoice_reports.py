@@ -179,6 +179,14 @@ def store_month_category_revenue(raw: DataFrame) -> DataFrame:
     )
 
 
+def store_day_revenue(raw: DataFrame) -> DataFrame:
+    """Eligible allocated revenue per known store and visit day, all categories together."""
+    lines = _lines(raw).where(_c("customerno").isNotNull()).withColumn("day", _c("enter_date"))
+    part = _allocated(lines, ["store_code", "day"], {"n": F.count_if(_c("is_eligible"))})
+    return part.where((_c("n") > 0) & _c("store_code").isNotNull()).groupBy("store_code", "day").agg(
+        money.fine_total(_c("allocated")).alias("revenue"))
+
+
 def seller_category_revenue(raw: DataFrame) -> DataFrame:
     """Eligible allocated revenue, lines and customers per sales person and category."""
     lines = _lines(raw).where(_c("customerno").isNotNull())

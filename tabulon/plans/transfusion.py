@@ -26,11 +26,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import labs, rules
 from tabulon.functions.timeparse import with_day_first
+from tabulon.operators.as_of import latest_entry
 
 
 @dataclass(frozen=True)
@@ -241,6 +242,40 @@ def indication_check(transfusions: DataFrame) -> DataFrame:
     ).withColumn("verdict", verdict.otherwise(F.lit("indicated")))
 
 
+def lab_results(transfusions: DataFrame) -> DataFrame:
+    """Every lab result of every patient, with the number of transfusions whose history holds it.
+
+    Any label counts, and unlike in the audit a comma is a decimal mark.
+    """
+    found = F.explode(labs.timed_readings(_c("history"), rules.ANY_LAB_PATTERN, rules.LAB_NUMBER_PATTERN)).alias("r")
+    rows = with_hospital(transfusions).where(_c("patient_id").isNotNull()).select("hospital", "patient_id", "unit_no", found)
+    return rows.where("r.time is not null").groupBy(
+        "hospital", "patient_id", _c("r.lab").alias("lab"), _c("r.time").alias("taken_at"),
+        F.replace("r.number", F.lit(","), F.lit(".")).cast("double").alias("value"),
+    ).agg(F.count_distinct("unit_no").alias("transfusions"))
+
+
+def repeat_transfusion_check(transfusions: DataFrame) -> DataFrame:
+    """Each transfusion after a patient's first of its class, and whether the class's lab was read since the one before."""
+    rows = with_day_first(with_hospital(transfusion_row_dedup(transfusions)), _c("issued_at"), "issued").where(_c("patient_id").isNotNull())
+    patient = ["hospital", "patient_id", "class"]
+    classes = F.array_compact(F.array(*[F.when(labs.matches_any(_c("product"), pc.product_texts), F.lit(pc.name)) for pc in PRODUCT_CLASSES]))
+    order = Window.partitionBy(*patient).orderBy("issued", "unit_no")
+    given = rows.where(_c("issued").isNotNull()).select("hospital", "patient_id", F.explode(classes).alias("class"), "unit_no", "issued")
+    repeats = given.select("*", F.lag("unit_no").over(order).alias("previous_unit_no"), F.lag("issued").over(order).alias("previous_issued")) \
+        .where(_c("previous_issued").isNotNull())
+    by_class = F.array(*[
+        F.struct(F.lit(pc.name).alias("class"), F.array_distinct(
+            F.transform(labs.timed_readings(_c("history"), pc.lab_label, "[0-9]"), lambda r: r["time"])).alias("times"))
+        for pc in PRODUCT_CLASSES])
+    readings = rows.select("hospital", "patient_id", F.explode(by_class).alias("c")).select(
+        "hospital", "patient_id", "c.class", F.explode("c.times").alias("read_at")).distinct()
+    newest = latest_entry(repeats, readings, patient, "issued", ["read_at"])
+    return newest.select(
+        *patient, "unit_no", "issued", "previous_unit_no", "previous_issued",
+        F.coalesce(_c("entry.read_at") > _c("previous_issued"), F.lit(False)).alias("rechecked"))
+
+
 def issued_at_parse_report(transfusions: DataFrame) -> DataFrame:
     """Per hospital: rows, missing and unreadable issue times, histories without a time."""
     return parse_report_of(audit_rows(transfusions))
