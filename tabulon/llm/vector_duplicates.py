@@ -4,8 +4,8 @@ Vectors with the same label are compared. Equal vectors are one from the start.
 others are dealt to shards of bounded size, and each shard builds a navigable
 small-world graph once. All vectors of a label search every shard of it. A beam is
 widened while it is filled with links only, and for all queries of a block until an audit
-passes: some of them are compared with the whole shard, and the search has to find what
-the comparison finds. Every link is confirmed by its cosine in double precision. Links
+passes: some of them are compared with the whole shard, and the search has to find their
+nearest vectors, linked or not, and their links. Every link is confirmed by its cosine in double precision. Links
 are counted where they are found; only those that join two groups are passed on.
 
 Defined results: vectors that are null, zero, or hold a null or non-finite component, and
@@ -32,6 +32,8 @@ BEAM = 64
 
 _AUDITED = 128
 _LEAST_RECALL = 0.995
+#: Share of the audited queries whose nearest vector must be found; it is far harder to find than a link.
+_LEAST_NEAREST = 0.9
 
 
 def near_duplicate_vectors(
@@ -90,7 +92,8 @@ def _searcher(least_cosine: float):
                 ids, copies, vectors, links, asked_ids, asked = (
                     np.frombuffer(part, kind) for part, kind in zip(data, ("<i8", "<i8", "<f8", "<i4", "<i8", "<f8")))
                 graph = NeighborGraph(vectors.reshape(-1, width), links)
-                at, to = shard_links(graph, vectors.reshape(-1, width), asked.reshape(-1, width), least_cosine)
+                at, to = shard_links(graph, vectors.reshape(-1, width), asked.reshape(-1, width), least_cosine,
+                                     own=np.array_equal(ids, asked_ids))
                 total = np.bincount(at, copies[to], len(asked_ids)).astype(np.int64)
                 joins = spanning_pairs(asked_ids[at], ids[to])
                 yield pa.RecordBatch.from_arrays([
@@ -102,11 +105,16 @@ def _searcher(least_cosine: float):
     return search
 
 
-def shard_links(graph: NeighborGraph, vectors: np.ndarray, asked: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a query and a shard's vector that the searches find and the cosine confirms."""
+def shard_links(graph: NeighborGraph, vectors: np.ndarray, asked: np.ndarray, least: float,
+                own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a query and a shard's vector that the searches find and the cosine confirms.
+
+    ``own`` says that the shard asks for its own vectors; each is then linked with itself.
+    """
     audited = np.unique(np.linspace(0, len(asked) - 1, _AUDITED).astype(int))
-    truth = asked[audited] @ vectors.T >= least
-    beam = min(BEAM, len(vectors))
+    cosines = asked[audited] @ vectors.T
+    truth = cosines >= least
+    beam = _beam_for_nearest(graph, asked, audited, cosines, own)
     while True:
         at, to = _search_widening(graph, vectors, asked, least, beam)
         found = np.zeros(truth.shape, bool)
@@ -115,10 +123,23 @@ def shard_links(graph: NeighborGraph, vectors: np.ndarray, asked: np.ndarray, le
         mine = audited[place] == at
         found[place[mine], to[mine]] = True
         if beam == len(vectors) or (found & truth).sum() >= _LEAST_RECALL * truth.sum():
-            return at, to
+            missed = np.setdiff1d(np.arange(len(asked)), at[at == to]) if own else np.zeros(0, int)
+            return np.concatenate([at, missed]), np.concatenate([to, missed])
         beam = min(2 * beam, len(vectors))
 
 
+def _beam_for_nearest(graph: NeighborGraph, asked: np.ndarray, audited: np.ndarray, cosines: np.ndarray, own: bool) -> int:
+    """The first beam that finds the nearest vector, other than itself, of most audited queries."""
+    beam, itself = min(BEAM, len(graph.vectors) - 1), audited[:, None] if own else -1
+    nearest = np.where(np.arange(cosines.shape[1]) == itself, -np.inf, cosines).max(1)
+    while beam < cosines.shape[1]:
+        ids, near = graph.search(asked[audited], beam)
+        if (np.where(ids == itself, -np.inf, near).max(1) >= nearest - 1e-5).mean() >= _LEAST_NEAREST:
+            break
+        beam = min(2 * beam, cosines.shape[1])
+    return beam
+
+
 def _search_widening(graph, vectors, asked, least, beam) -> tuple[np.ndarray, np.ndarray]:
     """Search with a beam that grows for the queries whose beam holds nothing but links."""
     queries, at, to = np.arange(len(asked)), [], []

@@ -17,6 +17,7 @@ from tabulon.llm import (
 )
 from tabulon.llm.huffman import Codebook, code_lengths
 from tabulon.llm.license_notices import NOTICES
+from tabulon.llm.neighbor_graph import NeighborGraph
 from tabulon.llm.tokens import TextEncoder
 
 WORDS = ["sun", "rain", "wind", "Hail", "snow", "fog,", "ice", "dew", "mist.", "storm", "été", "don't"]
@@ -334,6 +335,20 @@ def test_vector_duplicates_match_all_pairs(spark):
     assert all(r["n_links"] <= links[i] for i, r in got.items())
 
 
+def test_rare_links_between_shards_are_found(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors, asked = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 3000, 32)))
+    audited = set(np.linspace(0, 2999, 128).astype(int).tolist())
+    linked = [i for i in range(5, 3000, 97) if i not in audited]  # the audit sees none of them
+    asked[linked] = vectors[::-1][linked]
+    graph = NeighborGraph(vectors)
+    monkeypatch.setattr(vector_duplicates, "BEAM", 1)
+    at, to = vector_duplicates.shard_links(graph, vectors, asked, 0.98)
+    assert sorted(zip(at.tolist(), to.tolist())) == [(i, 2999 - i) for i in linked]
+    at, to = vector_duplicates.shard_links(graph, vectors, vectors, 0.98, own=True)
+    assert sorted(zip(at.tolist(), to.tolist())) == [(i, i) for i in range(3000)]
+
+
 def test_top_scores_are_exact(spark):
     rows = [(r[0], [float(int(x * 8)) for x in r[1]]) for r in made_up_vectors(300) if r[1] and None not in r[1] and np.isfinite(r[1]).all()]
     df = spark.createDataFrame(rows, "id bigint, vector array<double>")
