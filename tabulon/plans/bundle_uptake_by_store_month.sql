@@ -5,18 +5,6 @@ WITH l AS (
          COALESCE(main_category_code IN ('115','129','147','161')
                   OR (main_category_code = '44' AND price_tag >= 25), FALSE) AS is_bundle,
          COALESCE(payment_tag = 'P', FALSE) AS is_p,
-         COALESCE(payment_tag IN ('M', 'S', 'X'), FALSE) AS is_excluded,
-         CASE
-           WHEN main_category_code IN ('102','108','109','110','111','112','114','115','116','117',
-                                       '120','121','123','124','125','129','132','133','134','136',
-                                       '141','149','150','157','166','175','179','182') THEN 'SUPPLEMENT'
-           WHEN main_category_code IN ('113','122','128','145','163') THEN 'CONSUMABLES'
-           WHEN main_category_code IN ('103','118','135') THEN 'HOMEBUILD'
-           WHEN main_category_code IN ('106','107','131','154','181') THEN 'PROFESSIONAL'
-           WHEN main_category_code = '04' AND price_tag IN (70, 100) THEN 'HOMEBUILD'
-           WHEN main_category_code = '04' AND price_tag BETWEEN 10 AND 60 THEN 'PROFESSIONAL'
-           ELSE 'Other'
-         END AS category,
          CAST(date_trunc('month', enter_date) AS DATE) AS month,
          COALESCE(CAST(round_even((revenue) * 1000000, 0) AS BIGINT), 0) AS rev
   FROM invoice_lines

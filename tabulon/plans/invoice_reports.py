@@ -149,6 +149,9 @@ def customer_attribute_conflicts(raw: DataFrame) -> DataFrame:
     """Customers whose lines hold two or more distinct values of an attribute,
     with the value the dashboard profile keeps (as text)."""
     lines = invoice.typed_lines(raw).where(_c("customerno").isNotNull())
+    # Most lines of a customer agree, so few rows are left to be compared one attribute at a time.
+    lines = lines.groupBy("customerno", *CONFLICT_ATTRIBUTES).agg(F.min(F.struct("session_no", "line_id")).alias("first")).select(
+        "customerno", *CONFLICT_ATTRIBUTES, "first.*")
     stacked = lines.select(
         "customerno", "session_no", "line_id",
         F.explode(F.array(*[
