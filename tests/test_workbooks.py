@@ -4,13 +4,14 @@ import io
 import os
 import tempfile
 import zipfile
+from datetime import datetime
 
 import pytest
 from frames import data_dir
 from pyspark.sql import functions as F
 
 from tabulon.functions import rules
-from tabulon.plans import audit, transfusion
+from tabulon.plans import audit, invoice, transfusion
 from tabulon.sources import workbooks, xlsx
 
 SHEET = """<?xml version="1.0" encoding="UTF-8"?>
@@ -222,6 +223,28 @@ def test_summary_workbook_uses_display_labels(spark):
     assert len(sheet) == summary.count() + 1
 
 
+def test_dashboard_workbooks_by_hand(spark):
+    # Made-up lines: a bundle of 100 over components of 40 and 10, an ordinary line, and another customer's seller fee.
+    lines = [(1, "7", "115", 1, "N", 100.0), (2, "7", "113", 1, "P", 40.0), (3, "7", "103", 1, "P", 10.0), (4, "7", "106", 1, None, 5.5),
+             (5, "8", "04", 1, "N", 3.0)]
+    visit = datetime(2024, 1, 5, 9, 30)
+    rows = [(*line, "20240105", visit, None if line[1] == "8" else datetime(1990, 7, 1), "M004", "Aadvark", "Ayşe Öz", None) for line in lines]
+    df = spark.createDataFrame(rows, "line_id bigint, customerno string, main_category_code string, price_tag int, payment_tag string, "
+                               "revenue double, date_tag string, enter_date timestamp_ntz, birth_date timestamp_ntz, store_code string, "
+                               "store_name string, name_surname string, state string")
+    df = df.withColumns({"leave_date": F.col("enter_date"), "gender": F.lit("F"), "seller_name": F.lit("=1+1")})
+    manifest = audit.report_workbooks(invoice.customer_dashboard(df), "customer_dashboard", ["customerno"], tempfile.mkdtemp(prefix="dashboard-"),
+                                      page_rows=1, labels=rules.DASHBOARD_LABELS).orderBy("page").collect()
+    assert [(r["page"], r["row_count"]) for r in manifest] == [("1. page", 1), ("2. page", 1)]
+    sheets = [list(xlsx.read_first_sheet(open(r["path"], "rb").read())) for r in manifest]
+    header = ["row_index", "CUSTOMERNO", "SESSION_NO", "STATE", "GENDER", "AGE", "STORE CODE", "STORE NAME", "OPERATION", "NAME SURNAME",
+              "SELLER NAME", "ENTER DATE", "LEAVE DATE", "SELLER FEE INCLUDES", "DEPOT FEE INCLUDES", "CONSUMABLES", "HOMEBUILD", "Other",
+              "PROFESSIONAL", "SUPPLEMENT"]
+    shared = ["M004", "ADVRK", "DHL", "Ayşe Öz", "=1+1", "2024-01-05", "2024-01-05"]
+    assert sheets[0] == [header, ["0", "7", "720240105", None, "F", "34", *shared, "NO", "NO", "80", "20", None, "5.5"]]
+    assert sheets[1] == [header, ["1", "8", "820240105", None, "F", None, *shared, "YES", "NO", None, None, "3"]]
+
+
 def test_unreadable_issue_times_are_counted_once_during_the_write(spark):
     rows = spark.read.parquet(f"{data_dir('odd')}/transfusions.parquet").repartition(5)
     exact = transfusion.issued_at_parse_report(rows).agg(F.sum("bad_issued")).collect()[0][0]
