@@ -11,7 +11,9 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabulon.operators.differences import differences, store_hashed
 from tabulon.plans import (
     audit,
     customers,
@@ -30,8 +32,11 @@ from tabulon.session import scratch_path
 from tabulon.sources import workbooks
 from tabulon.sources.batches import read_batches, write_batch
 from tabulon.sources.csv_io import read_csv_strings
+from tabulon.sources.staging import staged
 from tabulon.sources.tables import read_table
+from tabulon.streaming import customers as customer_streams
 from tabulon.streaming import invoices as invoice_streams
+from tabulon.streaming import prices as price_streams
 from tabulon.streaming import transfusions as transfusion_streams
 from tabulon.streaming.common import table_stream
 
@@ -321,6 +326,17 @@ def invoice_line_history(spark: SparkSession, folder: str) -> DataFrame:
     return invoice_reports.line_history(read_batches(spark, path))
 
 
+def line_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the current lines as of the cut-off and as of today, and return the lines that differ."""
+    lines = _invoice_lines(spark, folder)
+    known = F.col("extracted_at") <= F.lit(DASHBOARD_CHANGE_CUTOFF).cast("timestamp_ntz")
+    old, new = scratch_path(spark, "lines-before"), scratch_path(spark, "lines-after")
+    for extracts, path in ((lines.where(known), old), (lines, new)):
+        current = invoice_reports.latest_lines(extracts).drop("extracted_at")
+        store_hashed(current, path, "line_id", F.date_format("enter_date", "yyyy-MM"))
+    return differences(spark, old, new, "line_id").withColumn("differing", F.array_join("differing", ","))
+
+
 def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Product codes bought together on one invoice, compared with chance."""
     return shopping.bundle_candidates(invoice_reports.latest_lines(_invoice_lines(spark, folder)))
@@ -373,6 +389,11 @@ def approx_customers_per_store_month(spark: SparkSession, folder: str) -> DataFr
     return estimates.approx_customers_per_store_month(_invoice_lines(spark, folder))
 
 
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store daily customer sketches; per store and month, estimate the customers of the last 1, 3 and 12 months."""
+    return estimates.active_customers(staged(estimates.daily_customer_sketches(_invoice_lines(spark, folder)), "customer-sketches"))
+
+
 def revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: approximate quartiles and 95th percentile of line revenue."""
     return estimates.revenue_quantiles_by_category(_invoice_lines(spark, folder))
@@ -451,6 +472,21 @@ def daily_category_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
     return invoice_streams.daily_revenue_result(spark, f"{root}/snapshots")
 
 
+def lapsed_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream invoice lines and notice customers who stay away for over 180 days."""
+    root = scratch_path(spark, "lapse-stream")
+    customer_streams.lapse_stream(table_stream(spark, folder, "invoice_lines"), f"{root}/lapses", f"{root}/checkpoint")
+    return customer_streams.lapsed_customers(spark, f"{root}/lapses")
+
+
+def fresh_price_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream invoice lines and price changes; return lines billed within 30 days after a change of their price."""
+    root = scratch_path(spark, "price-stream")
+    price_streams.fresh_price_stream(
+        table_stream(spark, folder, "invoice_lines"), table_stream(spark, folder, "prices"), f"{root}/found", f"{root}/checkpoint")
+    return price_streams.freshly_priced_lines(spark, f"{root}/found")
+
+
 # --- suggestions ----------------------------------------------------------------------
 
 def code_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,38 @@ def approx_customers_per_store_month(raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_customer_sketches(raw: DataFrame) -> DataFrame:
+    """Per store and visit day: a sketch of its customers, to be stored once and merged for any period."""
+    lines = invoice.typed_lines(raw).where(_c("customerno").isNotNull())
+    return lines.groupBy("store_code", _c("enter_date").alias("day")).agg(
+        F.hll_sketch_agg("customerno", SKETCH_LG_K).alias("customers"))
+
+
+def customers_between(sketches: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Per store: estimated distinct customers from the ``first`` to the ``last`` day, from daily sketches."""
+    return sketches.where(_c("day").between(first, last)).groupBy("store_code").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"))
+
+
+ACTIVE_MONTHS = (1, 3, 12)
+
+
+def active_customers(sketches: DataFrame) -> DataFrame:
+    """Per store and month: estimated distinct customers of the 1, 3 and 12 months that end with it.
+
+    Customers cannot be added up over months, but their sketches merge. Months after the last
+    visit to any store are left out; at the start of the data a period holds what there is.
+    """
+    months = sketches.groupBy("store_code", F.trunc("day", "month").alias("month")).agg(
+        F.hll_union_agg("customers").alias("customers"))
+    last = months.agg(F.max("month")).scalar()
+    counted = months.select("store_code", "customers", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(max(ACTIVE_MONTHS) - 1)), lambda i: F.add_months("month", i))).alias("age", "month"))
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(F.when(_c("age") < n, _c("customers")))) for n in ACTIVE_MONTHS]
+    return counted.where(_c("month") <= last).groupBy("store_code", "month").agg(*[
+        F.coalesce(estimate, F.lit(0)).alias(f"customers_{n}m") for n, estimate in zip(ACTIVE_MONTHS, merged)])
+
+
 def revenue_quantiles_by_category(raw: DataFrame) -> DataFrame:
     """Per category: line count and approximate quartiles and 95th percentile of revenue."""
     lines = invoice.with_line_flags(invoice.typed_lines(raw)).where(_c("revenue").isNotNull())
