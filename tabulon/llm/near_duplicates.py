@@ -7,7 +7,9 @@ sketch. Two documents that share most shingles share most of their sketches:
 2. Sketch values that occur in one set only link nothing and are dropped. A set keeps
    taking part while enough of its sketch is left to belong to a near duplicate.
 3. Its smallest remaining values put it on inverted lists. Lists with equal members are
-   read once; a long list is cut into blocks, and every two blocks meet.
+   read once. A long list is dealt into blocks, twice, and the sets of a block meet. That joins
+   the copies of one text, however many, to one group. Only sets outside the largest group
+   of a long list then meet the sets of its other blocks.
 4. On a list, the sketch of the union of two sets estimates their similarity and
    dismisses most pairs. What is left is decided by the full sets. Only links that join
    two groups are passed on, so a list of ``n`` copies yields ``n - 1`` links.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators.components import connected_components
@@ -60,9 +62,13 @@ def near_duplicates(
         sketches.where("n_shingles > 0").groupBy("set").agg(
             F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "shingle-sets")
-    members = staged(_list_members(sets), "list-members")
-    links = _links(rows, sets, members, words, least_percent)
-    groups = connected_components(links)
+    lists = staged(_lists(sets), "inverted-lists")
+    full = staged(_full_sets(rows, sets, lists, words), "full-sets")
+    groups = connected_components(_links(_blocks(lists), full, least_percent))
+    if not lists.where("blocks > 1").isEmpty():
+        groups = staged(groups, "groups-within-blocks")
+        across = _links(_blocks_across(lists, groups), full, least_percent)
+        groups = connected_components(across.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     grouped = sets.select("set", "first_id").join(groups.withColumnRenamed("node", "set"), "set")
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("group_id"))
     found = grouped.join(smallest, "component").select("set", "group_id")
@@ -72,8 +78,8 @@ def near_duplicates(
         "doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))
 
 
-def _list_members(sets: DataFrame) -> DataFrame:
-    """Which sets meet on which block of which inverted list: ``value``, ``low``, ``high``, ``set``."""
+def _lists(sets: DataFrame) -> DataFrame:
+    """Which sets are on which inverted list (``value``, ``set``), and the ``blocks`` it needs."""
     retained = sets.select("set", "n_shingles", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1").select("value")
     enough = F.size("values") >= F.ceil(F.least("n_shingles", F.lit(SKETCH)) * _LEAST_SHARED)
@@ -87,20 +93,46 @@ def _list_members(sets: DataFrame) -> DataFrame:
         .where("sets > 1").groupBy("sets", "shingles", "mark", "mark2").agg(F.min("value").alias("value"))
     )
     blocks = F.ceil(F.greatest(F.col("sets") / _BLOCK_SETS, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    return (
-        listed.join(lists.select("value", blocks.alias("blocks")), "value")
-        .select("value", "set", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set")
-    )
+    return listed.join(lists.select("value", blocks.alias("blocks")), "value").select("value", "set", "blocks")
+
+
+def _dealt(blocks: str, turn: Column) -> Column:
+    """A block by the hash of the set; every ``turn`` deals differently."""
+    return F.pmod(F.xxhash64("set", turn), F.col(blocks)).cast("int")
+
+
+def _blocks(lists: DataFrame) -> DataFrame:
+    """Every set in one block of each of its lists, or in two if the list has several."""
+    turns = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
+    dealt = lists.select("value", "set", "blocks", F.explode(turns).alias("part"))
+    return dealt.select("value", "part", _dealt("blocks", F.col("part")).alias("block"), "set", F.col("set").alias("group"))
 
 
-def _links(rows: DataFrame, sets: DataFrame, members: DataFrame, words: int, least_percent: int) -> DataFrame:
-    """Links between sets that are similar enough, as few as join each list's groups."""
-    wanted = sets.join(members.select("set").distinct(), "set").select("set", F.col("first_id").alias("doc_id"))
-    texts = rows.join(wanted.select("doc_id").distinct(), "doc_id")
-    full = staged(texts.mapInArrow(_shingler(words), "set binary, shingles binary").dropDuplicates(["set"]), "full-sets")
-    return members.join(full, "set").groupBy("value", "low", "high").applyInArrow(_linker(least_percent), "a binary, b binary")
+def _blocks_across(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets outside the largest group of a long list, in parts, with every block of that list."""
+    known = groups.select(F.col("node").alias("set"), "component")
+    members = staged(lists.where("blocks > 1").join(known, "set", "left").select(
+        "value", "set", "blocks", F.coalesce("component", "set").alias("group")), "long-lists")
+    largest = members.groupBy("value", "group").count().groupBy("value").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"),
+        (1 - F.max("count") / F.sum("count")).alias("outside")).where("outside > 0")
+    parted = members.join(largest, "value").withColumn("parts", F.ceil(F.col("outside") * F.col("blocks")).cast("int"))
+    own = parted.select("*", _dealt("parts", F.lit(2)).alias("part"), _dealt("blocks", F.lit(3)).alias("block"))
+    key = ["value", "part", "block", "set", "group"]
+    everyone = own.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(key)
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    return everyone.unionByName(own.where(~F.col("group").eqNullSafe(F.col("largest"))).withColumn("block", F.explode(others)).select(key))
+
+
+def _full_sets(rows: DataFrame, sets: DataFrame, lists: DataFrame, words: int) -> DataFrame:
+    """All shingles of every set that is on a list."""
+    wanted = sets.join(lists.select("set").distinct(), "set").select(F.col("first_id").alias("doc_id")).distinct()
+    return rows.join(wanted, "doc_id").mapInArrow(_shingler(words), "set binary, shingles binary").dropDuplicates(["set"])
+
+
+def _links(blocks: DataFrame, full: DataFrame, least_percent: int) -> DataFrame:
+    """Links between similar sets of a block, as few as join its groups."""
+    return blocks.join(full, "set").groupBy("value", "part", "block").applyInArrow(_linker(least_percent), "a binary, b binary")
 
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set binary, sketch array<bigint>"
@@ -191,14 +223,18 @@ def _shingler(words: int):
 def _linker(least_percent: int):
     def link(table: pa.Table) -> pa.Table:
         names = table["set"].to_pylist()
-        pairs = spanning_links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], least_percent)
+        groups = np.array(table["group"].combine_chunks().dictionary_encode().indices)
+        pairs = spanning_links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], least_percent, groups)
         return pa.table({"a": pa.array([names[a] for a, _ in pairs], pa.binary()),
                          "b": pa.array([names[b] for _, b in pairs], pa.binary())})
     return link
 
 
-def spanning_links(sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
-    """Links that join the same groups as all pairs with a similarity of ``least_percent`` or more."""
+def spanning_links(sets: list[np.ndarray], least_percent: int, groups: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that join the same groups as all pairs with a similarity of ``least_percent`` or more.
+
+    Sets of the same number in ``groups`` are known to belong together.
+    """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     kinds, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -208,7 +244,8 @@ def spanning_links(sets: list[np.ndarray], least_percent: int) -> list[tuple[int
     # Beyond a full sketch nothing is known; a set that fits into its sketch is known entirely.
     reach = np.where(sizes > _ESTIMATE, sketch[:, -1], len(kinds) - 1)
     central = np.add.reduceat(uses[codes], starts) / sizes
-    group, waiting, links = np.arange(len(sets)), np.ones(len(sets), bool), []
+    group = np.arange(len(sets)) if groups is None else groups.copy()
+    waiting, links = np.ones(len(sets), bool), []
     marked = np.zeros(len(kinds) + 1, bool)
     for i in np.argsort(-central, kind="stable"):
         waiting[i] = False

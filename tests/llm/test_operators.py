@@ -40,7 +40,10 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, size int")
 
 
-def test_near_duplicates_match_all_pairs(documents):
+@pytest.mark.parametrize("block", [None, 4])
+def test_near_duplicates_match_all_pairs(documents, monkeypatch, block):
+    if block:  # every list with more sets is long
+        monkeypatch.setattr(near_duplicates, "_BLOCK_SETS", block)
     rows = documents.collect()
     sets = {}
     for r in rows:
@@ -55,6 +58,20 @@ def test_near_duplicates_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_copies_on_a_long_list_meet_once_or_twice(spark):
+    # Made-up sets: 500 on one list in 25 blocks, all but 10 of them known to be one group.
+    sets = spark.range(500).select(F.lit(1).alias("value"), F.col("id").cast("string").cast("binary").alias("set"), F.lit(25).alias("blocks"))
+    known = sets.where("int(string(set)) >= 10").select(F.col("set").alias("node"), F.lit(b"10").alias("component"))
+    assert near_duplicates._blocks(sets).count() == 1000
+    met = near_duplicates._blocks_across(sets, known)
+    assert met.count() == 500 + 10 * 24
+    pairs = {(a, b) for row in met.groupBy("part", "block").agg(F.collect_list("set").alias("sets")).collect()
+             for a in row["sets"] if int(a) < 10 for b in row["sets"]}
+    assert len(pairs) == 10 * 500
+    everyone = sets.select(F.col("set").alias("node"), F.lit(b"0").alias("component"))
+    assert near_duplicates._blocks_across(sets, everyone).count() == 0
+
+
 def test_only_the_near_copy_among_rows_with_one_id_is_dropped(spark):
     rng = random.Random(6)
     first, other, third = (made_up_text(rng, 60) for _ in range(3))
