@@ -68,21 +68,24 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ship_package(vectors.sparkSession)
     shards = packed(vectors, SHARD_VECTORS, "score-shards")
     blocks = packed(queries, BLOCK_QUERIES, "score-queries")
-    last = shards.agg(F.max("block")).first()[0]
-    # Each block of queries is sent to every shard.
-    asked = blocks.select(
-        F.explode(F.sequence(F.lit(0), F.lit(last or 0))).alias("block"), "width",
-        F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
-    pairs = asked.join(shards, ["block", "width"]).select("width", "ids", "values", "query_ids", "query_values")
+    last = shards.agg(F.max("block")).first()[0] or 0
+    # Every block of queries passes by every shard; a task holds one shard and a few blocks.
+    asked = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumn("asked", F.lit(True))
+    met = shards.withColumn("asked", F.lit(False)).unionByName(asked).repartitionById(last + 1, F.col("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = None, ()
         for batch in batches:
-            for width, *data in zip(*[column.to_pylist() for column in batch.columns]):
-                ids, values, query_ids, query_values = (
-                    np.frombuffer(part, kind) for part, kind in zip(data, ("<i8", "<f8") * 2))
-                yield from _search_shard(ids, values.reshape(-1, width), query_ids, query_values.reshape(-1, width), k)
-
-    found = pairs.repartition(F.xxhash64("ids", "query_ids")).mapInArrow(search, "query_id bigint, id bigint, score bigint")
+            for row in range(batch.num_rows):
+                width, is_asked, ids, values = (column[row].as_py() for column in batch.columns)
+                vectors = np.frombuffer(ids, "<i8"), np.frombuffer(values, "<f8").reshape(-1, width)
+                if not is_asked:
+                    held, shard = width, vectors
+                elif held == width:
+                    yield from _search_shard(*shard, *vectors, k)
+
+    found = met.sortWithinPartitions("width", "asked").select("width", "asked", "ids", "values").mapInArrow(
+        search, "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")

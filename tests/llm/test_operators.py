@@ -376,6 +376,12 @@ def test_top_scores_are_exact(spark):
             assert [got[query, k + 1] for k in range(5)] == [(i, -s) for s, i in scores]
 
 
+def test_top_scores_send_no_copied_queries_to_all_executors(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "id bigint, vector array<double>")
+    plan = top_scores.top_scores(df, df, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_tokenizer_file_is_found_by_the_environment():
     assert json.load(open(jobs.tokenizer_path(), encoding="utf-8"))["model"]["type"] == "BPE"
     assert jobs.tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
