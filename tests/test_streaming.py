@@ -4,10 +4,12 @@ import os
 import tempfile
 from datetime import datetime
 
-from frames import data_dir
+import pytest
+from frames import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
-from tabulon.plans import invoice, invoice_reports, transfusion
+from tabulon import jobs
+from tabulon.plans import invoice, invoice_reports, result_sql, transfusion
 from tabulon.sources.batches import read_batches, write_batch
 from tabulon.streaming import invoices, transfusions
 
@@ -142,3 +144,18 @@ def test_history_restates_any_moment(spark):
         want = invoice_reports.latest_lines(rows.where(F.col("extracted_at") <= at)).drop("extracted_at")
         got = invoice_reports.lines_known_at(history, at)
         assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+STORED_STREAMS = {
+    "customer_dashboard_stream": "customer_dashboard",
+}
+
+
+@pytest.mark.parametrize("name", STORED_STREAMS)
+def test_streams_read_tables_of_several_files(spark, name):
+    """Tables are folders of files that lie in no order of time."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table in ("invoice_lines", "prices", "transfusions"):
+        spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, folder)),
+                     rows_of_duck(duck_for(data_dir("odd")), result_sql(STORED_STREAMS[name])))
