@@ -148,6 +148,7 @@ def test_history_restates_any_moment(spark):
 
 STORED_STREAMS = {
     "customer_dashboard_stream": "customer_dashboard",
+    "daily_category_revenue_stream": "daily_category_revenue_stream",
 }
 
 
