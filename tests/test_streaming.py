@@ -149,6 +149,7 @@ def test_history_restates_any_moment(spark):
 STORED_STREAMS = {
     "customer_dashboard_stream": "customer_dashboard",
     "daily_category_revenue_stream": "daily_category_revenue_stream",
+    "fresh_price_stream": "fresh_price_stream",
 }
 
 
