@@ -152,6 +152,7 @@ STORED_STREAMS = {
     "fresh_price_stream": "fresh_price_stream",
     "hospital_summary_stream": "hospital_summary",
     "invoice_upsert_stream": "invoice_latest_version",
+    "lapsed_customers_stream": "lapsed_customers_stream",
 }
 
 
