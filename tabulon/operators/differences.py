@@ -2,7 +2,7 @@
 
 A table is stored with a small table of hashes: its rows fall into parts, such as months, and
 each part into leaves by the hash of the key. Two tables are compared by their leaves'
-hashes first. Rows lie in the order of parts, so Parquet skips the parts without a differing
+hashes first. Rows of a file lie in the order of parts, so Parquet skips the parts without a differing
 leaf, and only rows of differing leaves are shuffled and compared. The work grows with
 what changed and not with what is stored.
 
@@ -23,11 +23,11 @@ def store_hashed(rows: DataFrame, path: str, key: str, part: Column, leaves: int
     """Write ``rows`` and their hashes to ``path``.
 
     ``part`` is what changes stay together in, such as a month, with at most some thousands of
-    values. Tables to compare need the same ``leaves``.
+    values. Tables to compare need the same ``leaves``. Rows stay in the partitions they come in.
     """
     placed = rows.withColumn("__part", F.coalesce(part.cast("string"), F.lit("none"))).withColumn(
         "__leaf", F.pmod(F.xxhash64(key), F.lit(leaves)).cast("int"))
-    placed.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE).write.parquet(f"{path}/rows")
+    placed.sortWithinPartitions(*_PLACE).write.parquet(f"{path}/rows")
     # Hashes skip nulls, so which columns are null is hashed too.
     values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
     rows.sparkSession.read.parquet(f"{path}/rows").groupBy(*_PLACE).agg(

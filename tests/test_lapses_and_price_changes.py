@@ -93,3 +93,10 @@ def test_merged_sketches_estimate_any_period(spark):
     for months, begin in ((3, date(2023, 4, 1)), (12, date(2022, 7, 1))):
         found = {r["store_code"]: r[f"customers_{months}m"] for r in active if r[f"customers_{months}m"]}
         assert near(found, counts(begin, date(2023, 6, 30)))
+
+
+def test_storing_hashes_moves_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="hashed-")
+    store_hashed(spark.range(0, 900, 1, 3), root, "id", F.lit("all"))
+    assert len([name for name in os.listdir(f"{root}/rows") if name.endswith(".parquet")]) == 3
+    assert spark.read.parquet(f"{root}/rows").count() == 900
