@@ -8,7 +8,7 @@ list of missing-value tokens also reads as null.
 
 An extract is a folder of part files, each with its own header, written in
 parallel; ``multiLine`` reading cannot split a file, so parallelism comes from
-the number of parts.
+the number of parts, and a part holds at most ``PART_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+PART_ROWS = 200_000
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -63,7 +64,7 @@ def write_csv_extract(df: DataFrame, path: str, mode: str = "overwrite", keep_em
     observation = Observation("csv_extract")
     observed = upper_column_names(df).observe(observation, F.count(F.lit(1)).alias("rows"))
     options = WRITE_OPTIONS | ({"emptyValue": '""'} if keep_empty else {})
-    observed.write.mode(mode).options(**options).csv(path)
+    observed.write.mode(mode).options(**options).option("maxRecordsPerFile", PART_ROWS).csv(path)
     return int(observation.get["rows"])
 
 

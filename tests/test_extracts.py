@@ -11,7 +11,7 @@ from tabulon import jobs
 from tabulon.functions import rules
 from tabulon.operators.row_index import with_row_index
 from tabulon.plans import extracts
-from tabulon.sources import workbooks
+from tabulon.sources import csv_io, workbooks
 from tabulon.sources.csv_io import read_csv_strings, write_csv_extract
 
 # Made-up text values that are hard to carry through CSV.
@@ -124,3 +124,11 @@ def test_legacy_workbooks_are_listed_but_not_read(spark, tmp_path, caplog):
     with pytest.raises(ValueError) as error:
         jobs.transfusion_audit(spark, str(tmp_path))
     assert all(name in str(error.value) for name in names[1:])
+
+
+def test_parts_of_an_extract_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "PART_ROWS", 100)
+    path = tempfile.mkdtemp(prefix="extract-")
+    assert csv_io.write_csv_extract(spark.range(0, 450, 1, 1), path) == 450
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 5
+    assert sorted(int(row["ID"]) for row in csv_io.read_csv_strings(spark, path).collect()) == list(range(450))
