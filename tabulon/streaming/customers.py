@@ -86,7 +86,7 @@ def lapse_stream(lines: DataFrame, lapses_path: str, checkpoint: str, lapse_days
         VisitWatch(lapse_days), "customerno string, last_visit date", outputMode="Append", timeMode="EventTime")
     writer = lapses.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: write_batch(batch, lapses_path, batch_name(checkpoint, batch_id)))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(lines.sparkSession, writer, checkpoint)
 
 
 def lapsed_customers(spark: SparkSession, lapses_path: str) -> DataFrame:

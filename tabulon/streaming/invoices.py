@@ -23,7 +23,7 @@ def upsert_stream(lines: DataFrame, extracts_path: str, checkpoint: str) -> None
     """
     writer = lines.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, extracts_path, batch_name(checkpoint, batch_id)))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(lines.sparkSession, writer, checkpoint)
 
 
 def dashboard_stream(lines: DataFrame, state_path: str, checkpoint: str, operation: str = "DHL") -> None:
@@ -37,7 +37,7 @@ def dashboard_stream(lines: DataFrame, state_path: str, checkpoint: str, operati
     sessions = invoice.customer_lines(lines, operation).groupBy("customerno", "date_tag").agg(
         *invoice.session_measures(), *invoice.session_profile())
     writer = sessions.writeStream.outputMode("update").foreachBatch(write_state(state_path, checkpoint))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(lines.sparkSession, writer, checkpoint)
 
 
 def dashboard_from_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -88,7 +88,7 @@ def daily_revenue_stream(lines: DataFrame, closed_path: str, snapshot_path: str,
             write_batch(_counted_days(snapshot.where(newly)), closed_path, str(batch_id))
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(emit)
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(lines.sparkSession, writer, checkpoint)
 
 
 def close_open_days(spark: SparkSession, closed_path: str, snapshot_path: str) -> None:

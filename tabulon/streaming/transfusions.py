@@ -20,7 +20,7 @@ def summary_stream(rows: DataFrame, state_path: str, checkpoint: str) -> None:
     per_patient = transfusion.audit_rows(rows).groupBy("hospital", "patient_id").agg(
         *transfusion.class_count_aggs())
     writer = per_patient.writeStream.outputMode("update").foreachBatch(write_state(state_path, checkpoint))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(rows.sparkSession, writer, checkpoint)
 
 
 def summary_from_state(spark: SparkSession, state_path: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_lapses_by_hand(spark):
     assert found == [("A", date(2024, 1, 1)), ("B", date(2024, 1, 21)), ("C", date(2024, 1, 1)), ("C", date(2024, 1, 22))]
 
 
+def test_lapses_in_a_session_that_is_not_the_active_one(spark):
+    # Made-up visits: A stays away, B is seen last.
+    own = spark.newSession()
+    visits = [("A", datetime(2024, 1, 1, 9)), ("B", datetime(2024, 6, 1, 9))]
+    rows = spark.createDataFrame(visits, "customerno string, enter_date timestamp_ntz")  # makes the other session the active one
+    work = tempfile.mkdtemp(prefix="stream-")
+    customers.lapse_stream(arriving(own, rows, "enter_date", 1), f"{work}/lapses", f"{work}/ck", lapse_days=20)
+    assert list(map(tuple, customers.lapsed_customers(own, f"{work}/lapses").collect())) == [("A", date(2024, 1, 1))]
+
+
 def test_price_changes_meet_lines_of_other_batches(spark):
     con = duck_for(data_dir("odd"))
     lines, changes = (spark.read.parquet(f"{data_dir('odd')}/{name}.parquet") for name in ("invoice_lines", "prices"))
